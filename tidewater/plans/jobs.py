@@ -30,11 +30,16 @@ PREDICTIONS_SCHEMA = "label double, prediction double"
 
 
 def bucket_root(spark: SparkSession) -> str:
-    """The job's bucket, from the job setting, else from the environment."""
+    """The job's bucket, from the job setting, else from the environment.
+
+    A bare name is an S3 bucket; a URI or an absolute path is used as given.
+    """
     bucket = spark.conf.get(BUCKET_SETTING, None) or os.environ.get(BUCKET_ENV)
     if not bucket:
         raise ValueError(f"set {BUCKET_SETTING} or the {BUCKET_ENV} environment variable")
-    return bucket.rstrip("/") if urlparse(bucket).scheme else f"s3a://{bucket}"
+    if urlparse(bucket).scheme or bucket.startswith("/"):
+        return bucket.rstrip("/")
+    return f"s3a://{bucket}"
 
 
 def export_predictions(spark: SparkSession, predictions: DataFrame, destination: str,
