@@ -156,7 +156,7 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     packed = summed.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("s"))
     s = F.col("s").getField("v")
-    n = s.getItem(0)
+    n = F.get(s, F.lit(0))
     w = width
 
     def mean(off: int, cnt: int) -> Column:
@@ -165,12 +165,12 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     sx = F.slice(s, 4, w)
     sxy = F.slice(s, 4 + w, w)
     sxx = F.slice(s, 4 + 2 * w, w * w)
-    my = s.getItem(1) / n
+    my = F.get(s, F.lit(1)) / n
     return packed.select(
         *by,
         n.cast("bigint").alias("n"),
         my.alias("my"),
-        (s.getItem(2) / n - my * my).alias("vy"),
+        (F.get(s, F.lit(2)) / n - my * my).alias("vy"),
         mean(3, w).alias("mx"),
         F.zip_with(sxy, sx, lambda a, b: a / n - (b / n) * my).alias("cxy"),
         F.transform(sxx, lambda v, i: v / n - F.element_at(sx, (i / w).cast("int") + 1) / n
@@ -202,7 +202,7 @@ def moments_from_row(row, width: int) -> Moments:
 def moments(df: DataFrame, features: str, label: str, width: int) -> Moments:
     """Moments of the whole DataFrame, collected as one small row."""
     row = moments_frame(df, features, label, width).first()
-    if row is None or row["n"] == 0:
+    if row is None or not row["n"]:
         raise ValueError("cannot fit a model on no rows")
     return moments_from_row(row, width)
 
@@ -281,11 +281,42 @@ def solve_elastic_net(m: Moments, reg_param: float = REG_PARAM,
 
 
 def fit(df: DataFrame, width: int, features: str = "features", label: str = "label",
-        reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM) -> LinearFit:
-    """Fit one elastic-net model on a DataFrame of dense feature arrays."""
+        reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM,
+        method: str = "exact") -> LinearFit:
+    """Fit one elastic-net model on a DataFrame of dense feature arrays.
+
+    ``method="exact"`` solves to convergence from the moments. ``"spark-ml"``
+    runs Spark ML's ``LinearRegression`` with the job's iteration limit and
+    tolerance, reproducing that optimizer's stopping point (and its summary)
+    rather than the exact minimizer.
+    """
+    if method == "spark-ml":
+        return fit_spark_ml(df, features, label, reg_param, elastic_net_param)
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
     return solve_elastic_net(moments(df, features, label, width), reg_param, elastic_net_param)
 
 
+def fit_spark_ml(df: DataFrame, features: str = "features", label: str = "label",
+                 reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM,
+                 max_iter: int = MAX_ITER, tol: float = TOL) -> LinearFit:
+    """Spark ML's elastic-net ``LinearRegression`` on an array feature column."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    data = df.select(F.col(label).cast("double").alias("label"),
+                     array_to_vector(features).alias("features"))
+    model = LinearRegression(maxIter=max_iter, regParam=reg_param,
+                             elasticNetParam=elastic_net_param, tol=tol).fit(data)
+    summary = model.summary
+    return LinearFit(intercept=float(model.intercept),
+                     coefficients=[float(w) for w in model.coefficients.toArray()],
+                     iterations=int(summary.totalIterations),
+                     objective_history=[float(v) for v in summary.objectiveHistory],
+                     reg_param=reg_param, elastic_net_param=elastic_net_param,
+                     max_iter=max_iter, tol=tol)
+
+
 TERMS_SCHEMA = "term string, weight double"
 
 
