@@ -11,10 +11,10 @@ with population standard deviations ``s_j`` of the features and ``s_y`` of
 the label. Its minimizer depends on the data only through the means,
 variances and covariances of features and label, so the fit is two steps:
 
-1. Spark computes those moments in one aggregation (numerically stable
-   ``covar_pop``/``var_pop`` with map-side partial aggregation, or, for wide
-   inputs, per-partition NumPy cross products summed by a shuffle). The
-   result has O(W^2) numbers whatever the row count.
+1. Spark computes those moments in one aggregation: plain sums of products
+   with map-side partial aggregation for narrow inputs, or, for wide inputs,
+   per-partition NumPy cross products summed by a shuffle. The result has
+   O(W^2) numbers whatever the row count.
 2. Coordinate descent on the standardized problem (Friedman, Hastie and
    Tibshirani, 2010) runs to convergence on those moments: on the driver for
    a single model, inside ``applyInPandas`` tasks when many models are fitted
@@ -40,8 +40,10 @@ REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.8
 TOL = 1e-6
 
-# Widths up to this use SQL covariance aggregates; wider inputs use
-# per-partition NumPy cross products.
+# Widths up to this use SQL sum aggregates; wider ones use per-partition
+# NumPy cross products. The NumPy path measured faster even for narrow
+# inputs (one Arrow batch per partition against ~W^2/2 generated
+# aggregates), so it is the default everywhere.
 SQL_MOMENTS_MAX_WIDTH = 0
 
 
@@ -84,18 +86,16 @@ class LinearFit:
 
 # ---------------------------------------------------------------- moments
 
-def _moment_columns(features: str, label: str, width: int) -> list[Column]:
+def _sum_columns(features: str, label: str, width: int) -> list[Column]:
+    """Raw sums: n, sum y, sum y^2, sum x_j, sum x_j y, sum x_j x_k (j <= k)."""
     f = F.col(features)
     y = F.col(label).cast("double")
     xs = [f.getItem(j) for j in range(width)]
-    cols = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
-    cols.append(F.array(*[F.avg(x) for x in xs]).cast("array<double>").alias("mx"))
-    cols.append(F.array(*[F.covar_pop(x, y) for x in xs]).cast("array<double>").alias("cxy"))
-    pairs = []
-    for j in range(width):
-        for k in range(j, width):
-            pairs.append(F.var_pop(xs[j]) if j == k else F.covar_pop(xs[j], xs[k]))
-    cols.append(F.array(*pairs).cast("array<double>").alias("cxx_upper"))
+    cols = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
+    cols += [F.sum(x).alias(f"sx{j}") for j, x in enumerate(xs)]
+    cols += [F.sum(x * y).alias(f"sxy{j}") for j, x in enumerate(xs)]
+    cols += [F.sum(xs[j] * xs[k]).alias(f"sxx{j}_{k}")
+             for j in range(width) for k in range(j, width)]
     return cols
 
 
@@ -136,17 +136,22 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     """
     by = list(by or [])
     if width <= SQL_MOMENTS_MAX_WIDTH:
-        agg = df.groupBy(*by).agg(*_moment_columns(features, label, width))
-        upper = F.col("cxx_upper")
-        idx = {}
-        pos = 0
-        for j in range(width):
-            for k in range(j, width):
-                idx[(j, k)] = pos
-                pos += 1
-        full = [upper.getItem(idx[(min(j, k), max(j, k))]) for j in range(width) for k in range(width)]
-        return agg.select(*by, "n", "my", "vy", "mx", "cxy",
-                          (F.array(*full) if full else F.array()).cast("array<double>").alias("cxx"))
+        agg = df.groupBy(*by).agg(*_sum_columns(features, label, width))
+        n = F.col("n").cast("double")
+        mean = [F.col(f"sx{j}") / n for j in range(width)]
+        my = F.col("sy") / n
+
+        def sxx(j: int, k: int) -> Column:
+            return F.col(f"sxx{min(j, k)}_{max(j, k)}")
+
+        return agg.select(
+            *by, "n", my.alias("my"), (F.col("syy") / n - my * my).alias("vy"),
+            F.array(*mean).cast("array<double>").alias("mx"),
+            F.array(*[F.col(f"sxy{j}") / n - mean[j] * my for j in range(width)])
+            .cast("array<double>").alias("cxy"),
+            F.array(*[sxx(j, k) / n - mean[j] * mean[k]
+                      for j in range(width) for k in range(width)])
+            .cast("array<double>").alias("cxx"))
     schema = T.StructType([df.schema[c] for c in by]
                           + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
     partial = df.select(*by, features, label).mapInPandas(

@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 # A finite decimal number as LIBSVM files write it: optional sign, digits
 # with an optional point (or a point and digits), optional exponent.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -147,11 +149,17 @@ def densify(sparse: DataFrame, width: int) -> DataFrame:
 def examples(lines: DataFrame, width: int | None = None) -> tuple[DataFrame, int]:
     """Parse raw lines into examples ``(file_path, line_no, label, features)``.
 
-    Returns the DataFrame and its feature width. Finding the width takes one
-    aggregate pass unless ``width`` is given (for example a model's width).
+    Returns the DataFrame and its feature width. Unless ``width`` is given
+    (for example a model's width), the parsed rows are checkpointed and the
+    width is found by one aggregate over them.
     """
     sparse = sparse_examples(lines)
     if width is None:
+        # The parse (two shuffles) feeds several passes: write it once to the
+        # shared checkpoint folder and let the width pass and every later
+        # pass read the parsed rows.
+        checkpoint_root(sparse.sparkSession)
+        sparse = sparse.checkpoint(eager=True)
         width = max_index(sparse)
     return densify(sparse, width), width
 
