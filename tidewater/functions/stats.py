@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_sf_1df(x: pd.Series) -> pd.Series:
     values = x.to_numpy(dtype="float64", na_value=np.nan)
     out = np.array([math.erfc(math.sqrt(v / 2.0)) if v == v and v >= 0 else np.nan

@@ -12,6 +12,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import splits
 from tidewater.session import read_table, run_folder
@@ -183,7 +184,7 @@ def format_number(x: float) -> str:
     return f"{mantissa}e{int(exponent)}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical_line(label: pd.Series, features: pd.Series) -> pd.Series:
     out = []
     for y, xs in zip(label, features):

@@ -293,3 +293,24 @@ def dosage_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = [r[0] for r in v.collect()]
     d = gx.dosages(calls(spark, tables_dir))
     return d.groupBy("sample_id").pivot("variant_id", ids).agg(F.first("dosage"))
+
+
+# SQL stating the dosage of each sample and variant.
+ALT_ALLELE_COUNTS_SQL = """
+WITH calls AS (
+  SELECT regexp_replace(sample_id, '^\\s+|\\s+$', '', 'g') AS sample_id,
+         regexp_replace(variant_id, '^\\s+|\\s+$', '', 'g') AS variant_id,
+         regexp_replace(gt, '^\\s+|\\s+$', '', 'g') AS g
+  FROM genotype_calls),
+scored AS (
+  SELECT sample_id, variant_id,
+         CASE WHEN regexp_full_match(g, '[0-9]+[|/][0-9]+') THEN
+           (CASE WHEN regexp_full_match(regexp_extract(g, '^([0-9]+)', 1), '0+') THEN 0 ELSE 1 END)
+         + (CASE WHEN regexp_full_match(regexp_extract(g, '([0-9]+)$', 1), '0+') THEN 0 ELSE 1 END)
+         END AS dosage
+  FROM calls)
+SELECT sample_id, variant_id,
+       CAST(CASE WHEN COUNT(*) FILTER (WHERE dosage IS NULL) = 0 AND MIN(dosage) = MAX(dosage)
+                 THEN MIN(dosage) END AS INTEGER) AS dosage
+FROM scored GROUP BY sample_id, variant_id
+"""

@@ -226,3 +226,38 @@ def provider_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per provider: the total over this small table is one cheap window.
     total = F.sum("fixes").over(Window.partitionBy())
     return per.withColumn("share", F.col("fixes") / total)
+
+
+# SQL stating what some of these queries return, over the same tables.
+COUNT_ROWS_SQL = """
+SELECT COUNT(*) AS rows, COUNT(DISTINCT fix_id) AS fixes FROM location_fixes
+"""
+
+SCALED_PROPORTION_SQL = """
+SELECT COUNT(*) FILTER (WHERE accuracy_m < 20) AS matching,
+       COUNT(*) AS total,
+       CASE WHEN COUNT(*) = 0 THEN NULL
+            ELSE 100.0 * COUNT(*) FILTER (WHERE accuracy_m < 20) / COUNT(*) END AS value
+FROM location_fixes
+"""
+
+FILTER_ROWS_SQL = """
+SELECT fix_id, device_id, ts, latitude, longitude
+FROM location_fixes
+WHERE (latitude - 47.3121) * (latitude - 47.3121)
+    + (longitude - 8.5517) * (longitude - 8.5517) < 0.05 * 0.05
+"""
+
+UNIFORM_DRAW_SQL = """
+SELECT DISTINCT fix_id,
+       ('0x' || substr(md5('5043:' || CAST(fix_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0
+         AS draw
+FROM location_fixes
+"""
+
+KEYED_SAMPLE_SQL = """
+SELECT fix_id, device_id, ts, snapshot, latitude, longitude
+FROM location_fixes
+WHERE ('0x' || substr(md5('sample:' || CAST(fix_id AS VARCHAR)), 1, 8))::BIGINT
+      / 4294967296.0 < 0.01
+"""

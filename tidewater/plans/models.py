@@ -157,3 +157,20 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per model: ranking this small table in one window is cheap.
     rank = F.rank().over(Window.orderBy(F.col("rmse").asc_nulls_last()))
     return board.withColumn("rank", rank.cast("int"))
+
+
+# SQL stating which saved models the validation sets aside, and why.
+INVALID_SAVED_MODELS_SQL = """
+SELECT model_id, model_path, reason FROM (
+  SELECT model_id, model_path,
+    CASE
+      WHEN intercept IS NULL OR NOT isfinite(intercept) THEN 'intercept'
+      WHEN coefficients IS NULL
+        OR len(list_filter(coefficients, lambda x: x IS NULL OR NOT isfinite(x))) > 0
+        THEN 'coefficients'
+      WHEN num_features IS NULL OR num_features < 1 OR len(coefficients) <> num_features
+        THEN 'width'
+    END AS reason
+  FROM saved_models)
+WHERE reason IS NOT NULL
+"""
