@@ -129,7 +129,10 @@ IBS_SCHEMA = T.StructType([
 
 
 def _ibs_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({f.name: [] for f in IBS_SCHEMA.fields})
+    empty = pd.DataFrame({
+        "sample_a": pd.Series([], dtype=object), "sample_b": pd.Series([], dtype=object),
+        **{c: pd.Series([], dtype="int64") for c in ("shared", "ibs0", "ibs1", "ibs2")},
+        "ibs_score": pd.Series([], dtype="float64")})
     a = pdf[pdf["side"] == 0]
     b = pdf[pdf["side"] == 1]
     if a.empty or b.empty:

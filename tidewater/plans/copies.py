@@ -23,18 +23,25 @@ def widen_small_ints(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _comparable(field: T.StructField):
+    """A column value Spark can group and compare: maps become sorted entry arrays."""
+    if isinstance(field.dataType, T.MapType):
+        return F.array_sort(F.map_entries(F.col(field.name))).alias(field.name)
+    return F.col(field.name)
+
+
 def verify_copy(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Compare two datasets as multisets of rows.
 
-    Rows are counted per distinct value of all columns (nulls equal) on
+    Rows are counted per distinct value of all columns (nulls equal; maps
+    compared by their sorted entries) on
     each side; a full outer join of those counts gives the rows missing
     from the destination and the extra ones, with multiplicity. Both sides
     are aggregated before the join, so repeated rows never multiply.
     """
     src = widen_small_ints(source)
     dst = widen_small_ints(destination).select(*src.columns)
-    cols = src.columns
-    key = F.struct(*[F.col(c) for c in cols]).alias("row")
+    key = F.struct(*[_comparable(f) for f in src.schema.fields]).alias("row")
     a = src.groupBy(key).agg(F.count(F.lit(1)).alias("a"))
     b = dst.groupBy(key).agg(F.count(F.lit(1)).alias("b"))
     joined = a.join(b, a["row"].eqNullSafe(b["row"]), "full_outer")
