@@ -1,4 +1,4 @@
-"""Elastic-net fit: optimality, degenerate inputs, parity with published predictions."""
+"""Elastic-net fit: optimality, degenerate inputs, parity with known predictions."""
 
 import os
 
@@ -74,7 +74,8 @@ def test_no_rows_fails(spark):
         reg.fit(empty, 3)
 
 
-# Zero-based ranks, in label order, of the rows the published run held out.
+# Zero-based ranks, in label order, of the held-out rows of a known fit of the
+# bundled sample file (maxIter 10, regParam 0.3, elasticNetParam 0.8).
 HELD_OUT_RANKS = [int(v) for v in """
 0 3 6 9 24 38 50 52 53 54 57 58 63 64 69 70 71 73 79 84 87 98 104 105
 108 111 117 122 124 128 135 141 143 154 156 159 166 168 171 175 191 192 193 198
@@ -85,15 +86,15 @@ HELD_OUT_RANKS = [int(v) for v in """
 441 446 447 449 450 456 457 458 461 466 470 471 472 473 477 482 487 489 494 496
 """.split()]
 
-# The first 20 published predictions of the held-out rows, by label.
-PUBLISHED = [-1.533235777251, -3.199063990746, 2.068559275392, 0.596398945622,
+# That fit's first 20 predictions of the held-out rows, by label.
+KNOWN = [-1.533235777251, -3.199063990746, 2.068559275392, 0.596398945622,
              -0.738738718996, -1.985759297598, 0.594205012161, 2.203905559770,
              -2.736222698097, 0.100079732943, -0.902251520137, -1.462182091433,
              -0.312230736400, 0.133881945891, 0.524845773949, 0.154291645626,
              -1.351835351000, 0.403001616829, -1.364529194364, -1.068980736430]
 
 
-def test_parity_with_published_predictions(spark):
+def test_parity_with_known_predictions(spark):
     path = os.path.join(os.path.dirname(pyspark.__file__), "data", "mllib",
                         "sample_linear_regression_data.txt")
     if not os.path.exists(path):
@@ -110,11 +111,11 @@ def test_parity_with_published_predictions(spark):
         return [r["prediction"] for r in
                 reg.score(test_df, model).orderBy("label").limit(20).collect()]
 
-    # Spark ML's optimizer, stopped as the published job stopped it.
+    # Spark ML's optimizer, stopped after the same iteration limit.
     assert np.allclose(first_predictions(reg.fit(train_df, 10, method="spark-ml")),
-                       PUBLISHED, atol=1e-9, rtol=0)
+                       KNOWN, atol=1e-9, rtol=0)
     # The exact minimizer lies within the optimizer's tolerance of it.
-    assert np.allclose(first_predictions(reg.fit(train_df, 10)), PUBLISHED, atol=1e-5, rtol=0)
+    assert np.allclose(first_predictions(reg.fit(train_df, 10)), KNOWN, atol=1e-5, rtol=0)
 
 
 def test_training_queries_on_tables(spark, tables):

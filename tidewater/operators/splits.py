@@ -3,7 +3,7 @@
 A keyed split compares each record's keyed draw with the split fraction, so
 a record's part depends only on the seed and its key: not on partitioning,
 file order, cluster size or Spark version. The unkeyed split follows
-``randomSplit``'s contract (disjoint parts with the given weights) for data
+``randomSplit``'s behaviour (disjoint parts with the given weights) for data
 without a key; its membership may change with partitioning.
 """
 
