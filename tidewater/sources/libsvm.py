@@ -119,10 +119,27 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return classify(latest_lines(lines))
 
 
+def rows_with_status(classified: DataFrame, status: str, columns: list[str]) -> DataFrame:
+    """``file_path, line_no`` and ``columns`` of the rows with the given status.
+
+    Each line yields an array of zero or one row that ``inline`` expands.
+    A ``where`` on the status would be pushed below the projection and
+    evaluate the whole parse a second time inside the filter; the generator
+    evaluates it once per line.
+    """
+    row = F.struct(*[F.col(c).alias(c) for c in columns])
+    keep = (F.col("status") == status).cast("int")
+    return classified.select("file_path", "line_no", F.inline(F.slice(F.array(row), 1, keep)))
+
+
+def only_valid(classified: DataFrame) -> DataFrame:
+    """The valid rows of a classified frame: file_path, line_no, label, indices, vals."""
+    return rows_with_status(classified, VALID, ["label", "indices", "vals"])
+
+
 def sparse_examples(lines: DataFrame) -> DataFrame:
     """Valid examples in sparse form: file_path, line_no, label, indices, vals."""
-    return (classified_lines(lines).where(F.col("status") == VALID)
-            .select("file_path", "line_no", "label", "indices", "vals"))
+    return only_valid(classified_lines(lines))
 
 
 def max_index(sparse: DataFrame) -> int:
@@ -166,8 +183,7 @@ def examples(lines: DataFrame, width: int | None = None) -> tuple[DataFrame, int
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Counted lines that are neither skipped nor valid, with the first reason."""
-    return (classified_lines(lines).where(F.col("status") == INVALID)
-            .select("file_path", "line_no", "line", "reason"))
+    return rows_with_status(classified_lines(lines), INVALID, ["line", "reason"])
 
 
 def file_profile(lines: DataFrame) -> DataFrame:
