@@ -26,7 +26,7 @@ def spark():
 def tables():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     root = os.environ["TEST_DATA_DIR"]
-    return lambda sf: os.path.join(root, f"sf{sf}")
+    return lambda sf: os.path.join(root, sf if sf == "odd" else f"sf{sf}")
 
 
 @pytest.fixture()

@@ -16,6 +16,21 @@ CASES = [
     (locations.keyed_sample, locations.KEYED_SAMPLE_SQL),
     (models.invalid_saved_models, models.INVALID_SAVED_MODELS_SQL),
     (genotypes.alt_allele_counts, genotypes.ALT_ALLELE_COUNTS_SQL),
+    (genotypes.allele_frequency, genotypes.ALLELE_FREQUENCY_SQL),
+    (genotypes.sample_qc, genotypes.SAMPLE_QC_SQL),
+    (genotypes.family_summary, genotypes.FAMILY_SUMMARY_SQL),
+    (genotypes.mendelian_errors, genotypes.MENDELIAN_ERRORS_SQL),
+    (locations.location_dedup, locations.LOCATION_DEDUP_SQL),
+    (locations.invalid_fix_quarantine, locations.INVALID_FIX_QUARANTINE_SQL),
+    (locations.fixes_per_device_day, locations.FIXES_PER_DEVICE_DAY_SQL),
+    (locations.device_latest_fix, locations.DEVICE_LATEST_FIX_SQL),
+    (locations.late_fix_report, locations.LATE_FIX_REPORT_SQL),
+    (locations.location_grid_density, locations.LOCATION_GRID_DENSITY_SQL),
+    (locations.provider_mix, locations.PROVIDER_MIX_SQL),
+    (locations.snapshot_summary, locations.SNAPSHOT_SUMMARY_SQL),
+    (models.latest_model_versions, models.LATEST_MODEL_VERSIONS_SQL),
+    (models.model_coefficients, models.MODEL_COEFFICIENTS_SQL),
+    (models.model_version_diff, models.MODEL_VERSION_DIFF_SQL),
 ]
 
 
@@ -33,13 +48,13 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("sf", ["0.01"])
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, tables, sf, query, sql):
     d = tables(sf)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("location_fixes", "saved_models", "genotype_calls"):
+    for name in ("location_fixes", "saved_models", "genotype_calls", "variants", "pedigree"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(d, name)}.parquet')")
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(tuple(r) for r in query(spark, d).collect())

@@ -295,8 +295,8 @@ def dosage_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.groupBy("sample_id").pivot("variant_id", ids).agg(F.first("dosage"))
 
 
-# SQL stating the dosage of each sample and variant.
-ALT_ALLELE_COUNTS_SQL = """
+# SQL stating the dosage of each sample and variant, and queries built on it.
+DOSAGES_SQL = """
 WITH calls AS (
   SELECT regexp_replace(sample_id, '^\\s+|\\s+$', '', 'g') AS sample_id,
          regexp_replace(variant_id, '^\\s+|\\s+$', '', 'g') AS variant_id,
@@ -308,9 +308,67 @@ scored AS (
            (CASE WHEN regexp_full_match(regexp_extract(g, '^([0-9]+)', 1), '0+') THEN 0 ELSE 1 END)
          + (CASE WHEN regexp_full_match(regexp_extract(g, '([0-9]+)$', 1), '0+') THEN 0 ELSE 1 END)
          END AS dosage
-  FROM calls)
-SELECT sample_id, variant_id,
-       CAST(CASE WHEN COUNT(*) FILTER (WHERE dosage IS NULL) = 0 AND MIN(dosage) = MAX(dosage)
-                 THEN MIN(dosage) END AS INTEGER) AS dosage
-FROM scored GROUP BY sample_id, variant_id
+  FROM calls),
+dosages AS (
+  SELECT sample_id, variant_id,
+         CAST(CASE WHEN COUNT(*) FILTER (WHERE dosage IS NULL) = 0 AND MIN(dosage) = MAX(dosage)
+                   THEN MIN(dosage) END AS INTEGER) AS dosage
+  FROM scored GROUP BY sample_id, variant_id),
+people AS (
+  SELECT DISTINCT regexp_replace(family_id, '^\\s+|\\s+$', '', 'g') AS family_id,
+         regexp_replace(individual_id, '^\\s+|\\s+$', '', 'g') AS individual_id,
+         coalesce(regexp_replace(paternal_id, '^\\s+|\\s+$', '', 'g'), '0') AS paternal_id,
+         coalesce(regexp_replace(maternal_id, '^\\s+|\\s+$', '', 'g'), '0') AS maternal_id,
+         gender, phenotype, population, relationship, comments
+  FROM pedigree)
+"""
+
+ALT_ALLELE_COUNTS_SQL = DOSAGES_SQL + "SELECT sample_id, variant_id, dosage FROM dosages"
+
+ALLELE_FREQUENCY_SQL = DOSAGES_SQL + """
+SELECT v.variant_id, COUNT(d.dosage) AS called, coalesce(SUM(d.dosage), 0) AS alt_alleles,
+       CASE WHEN COUNT(d.dosage) > 0 THEN SUM(d.dosage) / (2.0 * COUNT(d.dosage)) END AS alt_freq,
+       COUNT(d.dosage) / (SELECT COUNT(DISTINCT sample_id) FROM dosages) AS call_rate
+FROM variants v LEFT JOIN dosages d ON v.variant_id = d.variant_id
+GROUP BY v.variant_id
+"""
+
+SAMPLE_QC_SQL = DOSAGES_SQL + """
+SELECT s.sample_id, COUNT(d.dosage) AS called,
+       COUNT(d.dosage) / (SELECT COUNT(*) FROM variants) AS call_rate,
+       COUNT(*) FILTER (WHERE d.dosage = 1) AS het,
+       CASE WHEN COUNT(d.dosage) > 0
+            THEN COUNT(*) FILTER (WHERE d.dosage = 1) / COUNT(d.dosage) END AS het_rate
+FROM (SELECT DISTINCT sample_id FROM dosages) s
+LEFT JOIN (SELECT * FROM dosages WHERE variant_id IN (SELECT variant_id FROM variants)) d
+  ON s.sample_id = d.sample_id
+GROUP BY s.sample_id
+"""
+
+FAMILY_SUMMARY_SQL = DOSAGES_SQL + """
+SELECT family_id, COUNT(*) AS members, COUNT(*) FILTER (WHERE founder) AS founders,
+       COUNT(*) FILTER (WHERE genotyped) AS genotyped, COUNT(*) FILTER (WHERE affected) AS affected
+FROM (
+  SELECT family_id, individual_id,
+         bool_or(paternal_id = '0' AND maternal_id = '0') AS founder,
+         coalesce(bool_or(phenotype = 2), false) AS affected,
+         individual_id IN (SELECT sample_id FROM dosages) AS genotyped
+  FROM people GROUP BY family_id, individual_id)
+GROUP BY family_id
+"""
+
+MENDELIAN_ERRORS_SQL = DOSAGES_SQL + """
+SELECT t.child_id, t.father_id, t.mother_id, COUNT(*) AS checked,
+       COUNT(*) FILTER (WHERE c.dosage < (CASE WHEN f.dosage = 2 THEN 1 ELSE 0 END)
+                                        + (CASE WHEN m.dosage = 2 THEN 1 ELSE 0 END)
+                           OR c.dosage > (CASE WHEN f.dosage = 0 THEN 0 ELSE 1 END)
+                                        + (CASE WHEN m.dosage = 0 THEN 0 ELSE 1 END)) AS errors
+FROM (SELECT DISTINCT individual_id AS child_id, paternal_id AS father_id,
+                      maternal_id AS mother_id
+      FROM people WHERE paternal_id NOT IN ('0', '') AND maternal_id NOT IN ('0', '')) t
+JOIN dosages c ON c.sample_id = t.child_id
+JOIN dosages f ON f.sample_id = t.father_id AND f.variant_id = c.variant_id
+JOIN dosages m ON m.sample_id = t.mother_id AND m.variant_id = c.variant_id
+WHERE c.dosage IS NOT NULL AND f.dosage IS NOT NULL AND m.dosage IS NOT NULL
+GROUP BY ALL
 """

@@ -261,3 +261,79 @@ FROM location_fixes
 WHERE ('0x' || substr(md5('sample:' || CAST(fix_id AS VARCHAR)), 1, 8))::BIGINT
       / 4294967296.0 < 0.01
 """
+
+# One row per fix from its numerically smallest snapshot, with its copies;
+# ties are broken by the remaining columns, as the Spark plan does.
+FIXES_SQL = """
+WITH fixes AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, COUNT(*) OVER (PARTITION BY fix_id) AS copies,
+           ROW_NUMBER() OVER (PARTITION BY fix_id
+                              ORDER BY TRY_CAST(snapshot AS DECIMAL(38, 0)) NULLS FIRST,
+                                       snapshot, device_id NULLS FIRST, ts NULLS FIRST,
+                                       received_at NULLS FIRST, latitude NULLS FIRST,
+                                       longitude NULLS FIRST, accuracy_m NULLS FIRST,
+                                       provider NULLS FIRST) AS rn
+    FROM location_fixes)
+  WHERE rn = 1),
+checked AS (
+  SELECT *, CASE
+      WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+      WHEN latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180 THEN 'range'
+      WHEN latitude = 0 AND longitude = 0 THEN 'zero' END AS reason
+  FROM fixes)
+"""
+
+LOCATION_DEDUP_SQL = FIXES_SQL + """
+SELECT fix_id, snapshot, copies, device_id, ts, latitude, longitude FROM fixes
+"""
+
+INVALID_FIX_QUARANTINE_SQL = FIXES_SQL + """
+SELECT fix_id, device_id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+FIXES_PER_DEVICE_DAY_SQL = FIXES_SQL + """
+SELECT device_id, CAST(timezone('UTC', ts) AS DATE) AS day, COUNT(*) AS fixes,
+       COUNT(*) FILTER (WHERE reason IS NULL) AS usable
+FROM checked GROUP BY ALL
+"""
+
+DEVICE_LATEST_FIX_SQL = FIXES_SQL + """
+SELECT device_id, fix_id, ts, latitude, longitude FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY device_id ORDER BY ts DESC, fix_id DESC) AS k
+  FROM checked WHERE reason IS NULL)
+WHERE k = 1
+"""
+
+LATE_FIX_REPORT_SQL = FIXES_SQL + """
+SELECT device_id, COUNT(*) AS fixes,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS late,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) / COUNT(*)
+         AS late_share,
+       MAX(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_s
+FROM fixes GROUP BY device_id
+"""
+
+LOCATION_GRID_DENSITY_SQL = FIXES_SQL + """
+SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat,
+       CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+       COUNT(*) AS fixes, COUNT(DISTINCT device_id) AS devices
+FROM checked WHERE reason IS NULL GROUP BY ALL
+"""
+
+PROVIDER_MIX_SQL = FIXES_SQL + """
+SELECT provider, COUNT(*) AS fixes, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM (
+  SELECT CASE WHEN p IS NULL OR p = '' THEN 'unknown' ELSE p END AS provider FROM (
+    SELECT lower(regexp_replace(provider, '^\\s+|\\s+$', '', 'g')) AS p FROM fixes))
+GROUP BY provider
+"""
+
+SNAPSHOT_SUMMARY_SQL = """
+WITH distinct_rows AS (
+  SELECT snapshot, COUNT(*) AS d FROM (SELECT DISTINCT * FROM location_fixes) GROUP BY snapshot)
+SELECT s.snapshot, COUNT(*) AS rows, COUNT(DISTINCT fix_id) AS fixes,
+       COUNT(DISTINCT device_id) AS devices, COUNT(*) - ANY_VALUE(d.d) AS repeated_rows,
+       MIN(received_at) AS first_received, MAX(received_at) AS last_received
+FROM location_fixes s JOIN distinct_rows d ON s.snapshot = d.snapshot
+GROUP BY s.snapshot
+"""

@@ -174,3 +174,39 @@ SELECT model_id, model_path, reason FROM (
   FROM saved_models)
 WHERE reason IS NOT NULL
 """
+
+# The current version of each model path and its number of saves.
+CURRENT_VERSIONS_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY model_path ORDER BY saved_at DESC, model_id DESC)
+              AS k,
+            COUNT(*) OVER (PARTITION BY model_path) AS versions
+  FROM saved_models)
+"""
+
+LATEST_MODEL_VERSIONS_SQL = CURRENT_VERSIONS_SQL + """
+SELECT model_path, model_id, saved_at, spark_version, trained_on, reg_param,
+       elastic_net_param, num_features, versions
+FROM ranked WHERE k = 1
+"""
+
+MODEL_COEFFICIENTS_SQL = CURRENT_VERSIONS_SQL + """
+SELECT model_path, model_id, 'intercept' AS term, intercept AS weight FROM ranked WHERE k = 1
+UNION ALL
+SELECT model_path, model_id, CAST(i AS VARCHAR) AS term, coefficients[i] AS weight
+FROM (SELECT *, UNNEST(range(1, len(coefficients) + 1)) AS i FROM ranked
+      WHERE k = 1 AND coefficients IS NOT NULL)
+"""
+
+MODEL_VERSION_DIFF_SQL = """
+SELECT model_path, model_id, prev_model_id, intercept - prev_intercept AS intercept_change,
+       sqrt(coalesce(list_sum(list_transform(
+         range(1, greatest(coalesce(len(coefficients), 0), coalesce(len(prev), 0)) + 1),
+         lambda i: (coalesce(coefficients[i], 0) - coalesce(prev[i], 0)) ** 2)), 0)) AS l2_change
+FROM (
+  SELECT model_path, model_id, intercept, coefficients,
+         LAG(model_id) OVER w AS prev_model_id, LAG(intercept) OVER w AS prev_intercept,
+         LAG(coefficients) OVER w AS prev
+  FROM saved_models WINDOW w AS (PARTITION BY model_path ORDER BY saved_at, model_id))
+WHERE prev_model_id IS NOT NULL
+"""
