@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tidewater.plans import genotypes, locations, models
+from tidewater.plans import examples, genotypes, locations, models
 
 CASES = [
     (locations.count_rows, locations.COUNT_ROWS_SQL),
@@ -31,10 +31,21 @@ CASES = [
     (models.latest_model_versions, models.LATEST_MODEL_VERSIONS_SQL),
     (models.model_coefficients, models.MODEL_COEFFICIENTS_SQL),
     (models.model_version_diff, models.MODEL_VERSION_DIFF_SQL),
+    (examples.libsvm_scan, examples.LIBSVM_SCAN_SQL),
+    (examples.libsvm_quarantine, examples.LIBSVM_QUARANTINE_SQL),
+    (examples.libsvm_file_profile, examples.LIBSVM_FILE_PROFILE_SQL),
+    (examples.keyed_split, examples.KEYED_SPLIT_SQL),
+    (examples.split_sizes_per_file, examples.SPLIT_SIZES_PER_FILE_SQL),
+    (examples.label_summary, examples.LABEL_SUMMARY_SQL),
+    (examples.preview_rows, examples.PREVIEW_ROWS_SQL),
+    (examples.feature_moments, examples.FEATURE_MOMENTS_SQL),
+    (examples.duplicate_examples, examples.DUPLICATE_EXAMPLES_SQL),
 ]
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -54,7 +65,8 @@ def test_query_matches_sql(spark, tables, sf, query, sql):
     d = tables(sf)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("location_fixes", "saved_models", "genotype_calls", "variants", "pedigree"):
+    for name in ("location_fixes", "saved_models", "genotype_calls", "variants", "pedigree",
+                 "svm_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(d, name)}.parquet')")
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(tuple(r) for r in query(spark, d).collect())

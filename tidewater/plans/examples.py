@@ -215,3 +215,99 @@ def canonical_libsvm_export(spark: SparkSession, tables_dir: str,
      .write.mode("overwrite").partitionBy("source_file").text(dest))
     return out
 
+
+
+# SQL stating how raw lines become examples, and queries built on it. The
+# number pattern is NUMBER_PATTERN of the parser, written for DuckDB.
+EXAMPLES_SQL = r"""
+WITH latest AS (
+  SELECT file_path, MAX(landed_at) AS landed_at FROM svm_lines GROUP BY file_path),
+counted AS (
+  SELECT s.file_path, s.line_no, MAX(s.line) AS line, MAX(s.landed_at) AS landed_at
+  FROM svm_lines s JOIN latest l ON s.file_path = l.file_path AND s.landed_at = l.landed_at
+  GROUP BY s.file_path, s.line_no),
+trimmed AS (
+  SELECT *, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS t FROM counted),
+split AS (
+  SELECT *, t = '' OR starts_with(t, '#') AS skipped,
+         regexp_split_to_array(t, '[ \t]+') AS toks FROM trimmed),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(toks[1], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(toks[1] AS DOUBLE) END AS label,
+    list_transform(toks[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx,
+    list_transform(toks[2:], lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS vals,
+    len(list_filter(toks[2:], lambda x: NOT regexp_full_match(x,
+      '[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))) AS bad_shape
+  FROM split),
+judged AS (
+  SELECT *, CASE
+      WHEN skipped THEN NULL
+      WHEN label IS NULL OR NOT isfinite(label) THEN 'label'
+      WHEN bad_shape > 0
+        OR len(list_filter(idx, lambda i: i IS NULL OR i < 1)) > 0
+        OR len(list_filter(vals, lambda v: v IS NULL OR NOT isfinite(v))) > 0 THEN 'token'
+      WHEN idx <> list_sort(list_distinct(idx)) THEN 'order'
+    END AS reason
+  FROM parsed),
+valid AS (
+  SELECT file_path, line_no, label, idx, vals FROM judged WHERE NOT skipped AND reason IS NULL),
+width AS (SELECT coalesce(MAX(idx[-1]), 0) AS w FROM valid),
+examples AS (
+  SELECT file_path, line_no, label,
+         list_transform(range(1, (SELECT w FROM width) + 1),
+                        lambda i: coalesce(vals[list_position(idx, i)], 0.0)) AS features,
+         ('0x' || substr(md5('5043:' || file_path || ':' || CAST(line_no AS VARCHAR)), 1, 8))
+           ::BIGINT / 4294967296.0 AS draw
+  FROM valid)
+"""
+
+LIBSVM_SCAN_SQL = EXAMPLES_SQL + "SELECT file_path, line_no, label, features FROM examples"
+
+LIBSVM_QUARANTINE_SQL = EXAMPLES_SQL + """
+SELECT file_path, line_no, line, reason FROM judged WHERE NOT skipped AND reason IS NOT NULL
+"""
+
+LIBSVM_FILE_PROFILE_SQL = EXAMPLES_SQL + """
+SELECT file_path, MAX(landed_at) AS landed_at, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE skipped) AS skipped,
+       COUNT(*) FILTER (WHERE NOT skipped AND reason IS NULL) AS valid,
+       COUNT(*) FILTER (WHERE reason IS NOT NULL) AS invalid,
+       MAX(CASE WHEN NOT skipped AND reason IS NULL THEN idx[-1] END) AS max_index
+FROM judged GROUP BY file_path
+"""
+
+KEYED_SPLIT_SQL = EXAMPLES_SQL + """
+SELECT file_path, line_no, CASE WHEN draw < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM examples
+"""
+
+SPLIT_SIZES_PER_FILE_SQL = EXAMPLES_SQL + """
+SELECT file_path, COUNT(*) FILTER (WHERE draw < 0.7) AS train,
+       COUNT(*) FILTER (WHERE draw >= 0.7) AS test,
+       COUNT(*) FILTER (WHERE draw < 0.7) / COUNT(*) AS train_share
+FROM examples GROUP BY file_path
+"""
+
+LABEL_SUMMARY_SQL = EXAMPLES_SQL + """
+SELECT file_path, COUNT(*) AS n, AVG(label) AS mean, STDDEV_POP(label) AS std_pop,
+       MIN(label) AS min_label, MAX(label) AS max_label
+FROM examples GROUP BY ROLLUP (file_path)
+HAVING COUNT(*) > 0
+"""
+
+PREVIEW_ROWS_SQL = EXAMPLES_SQL + """
+SELECT file_path, line_no, label, features FROM examples ORDER BY file_path, line_no LIMIT 20
+"""
+
+FEATURE_MOMENTS_SQL = EXAMPLES_SQL + """
+SELECT i AS feature_index, COUNT(*) AS n, COUNT(*) FILTER (WHERE features[i] <> 0) AS nonzero,
+       AVG(features[i]) AS mean, STDDEV_POP(features[i]) AS std_pop
+FROM examples, (SELECT UNNEST(range(1, (SELECT w FROM width) + 1)) AS i) GROUP BY i
+"""
+
+DUPLICATE_EXAMPLES_SQL = EXAMPLES_SQL + """
+SELECT label + 0.0 AS label, list_transform(features, lambda v: v + 0.0) AS features,
+       COUNT(*) AS copies, COUNT(DISTINCT file_path) AS files
+FROM examples GROUP BY ALL HAVING COUNT(*) >= 2
+"""
