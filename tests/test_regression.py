@@ -130,3 +130,36 @@ def test_training_queries_on_tables(spark, tables):
     label_sd = t.train.agg(F.stddev_pop("label")).first()[0]
     assert abs(mean) <= 1e-9 * label_sd
     assert training.holdout_metrics(spark, d).first()["n"] == n_test
+
+
+def _fista(x, y, lam=0.3, alpha=0.8, iters=20000):
+    """Proximal gradient on the raw elastic-net objective, independent of the moments."""
+    xc, yc = x - x.mean(0), y - y.mean()
+    n = len(y)
+    s, sy = x.std(0), y.std()
+    l2 = lam * (1 - alpha) / sy * s * s
+    step = 1.0 / (np.linalg.eigvalsh(xc.T @ xc / n).max() + l2.max())
+    w = np.zeros(x.shape[1])
+    z, t = w.copy(), 1.0
+    for _ in range(iters):
+        g = -xc.T @ (yc - xc @ z) / n + l2 * z
+        u = z - step * g
+        w_new = np.sign(u) * np.maximum(np.abs(u) - step * lam * alpha * s, 0.0)
+        t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        z = w_new + (t - 1) / t_new * (w_new - w)
+        w, t = w_new, t_new
+    return w, y.mean() - x.mean(0) @ w
+
+
+def test_fit_matches_independent_solver_on_tables(spark, tables):
+    from tidewater.plans import training
+
+    t = training.train(spark, tables("0.01"))
+    rows = t.train.select("label", "features").collect()
+    x = np.array([r["features"] for r in rows])
+    y = np.array([r["label"] for r in rows])
+    w, b = _fista(x, y)
+    assert np.allclose(t.model.coefficients, w, atol=1e-7)
+    assert t.model.intercept == pytest.approx(b, abs=1e-7)
+    zeros = [j for j, v in enumerate(w) if v == 0]
+    assert all(abs(t.model.coefficients[j]) <= 1e-6 for j in zeros)
