@@ -372,3 +372,54 @@ JOIN dosages m ON m.sample_id = t.mother_id AND m.variant_id = c.variant_id
 WHERE c.dosage IS NOT NULL AND f.dosage IS NOT NULL AND m.dosage IS NOT NULL
 GROUP BY ALL
 """
+
+PAIRWISE_IBS_SQL = DOSAGES_SQL + """
+SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, COUNT(*) AS shared,
+       COUNT(*) FILTER (WHERE abs(a.dosage - b.dosage) = 2) AS ibs0,
+       COUNT(*) FILTER (WHERE abs(a.dosage - b.dosage) = 1) AS ibs1,
+       COUNT(*) FILTER (WHERE a.dosage = b.dosage) AS ibs2,
+       (COUNT(*) FILTER (WHERE abs(a.dosage - b.dosage) = 1)
+        + 2 * COUNT(*) FILTER (WHERE a.dosage = b.dosage)) / (2.0 * COUNT(*)) AS ibs_score
+FROM dosages a JOIN dosages b
+  ON a.variant_id = b.variant_id AND a.sample_id < b.sample_id
+WHERE a.dosage IS NOT NULL AND b.dosage IS NOT NULL
+GROUP BY ALL
+"""
+
+PEDIGREE_VALIDATION_SQL = DOSAGES_SQL + """,
+ids AS (
+  SELECT individual_id, COUNT(*) AS rows, bool_or(gender = 2) AS female, bool_or(gender = 1) AS male
+  FROM people GROUP BY individual_id),
+reasons AS (
+  SELECT p.family_id, p.individual_id, UNNEST([
+      CASE WHEN i.rows > 1 THEN 'duplicate_id' END,
+      CASE WHEN p.paternal_id = p.individual_id OR p.maternal_id = p.individual_id
+           THEN 'self_parent' END,
+      CASE WHEN p.paternal_id <> '0' AND f.individual_id IS NULL THEN 'missing_father' END,
+      CASE WHEN p.maternal_id <> '0' AND m.individual_id IS NULL THEN 'missing_mother' END,
+      CASE WHEN coalesce(f.female, false) THEN 'father_sex' END,
+      CASE WHEN coalesce(m.male, false) THEN 'mother_sex' END]) AS reason
+  FROM people p JOIN ids i ON p.individual_id = i.individual_id
+  LEFT JOIN ids f ON p.paternal_id = f.individual_id
+  LEFT JOIN ids m ON p.maternal_id = m.individual_id)
+SELECT DISTINCT family_id, individual_id, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+GENOTYPE_TO_LIBSVM_SQL = DOSAGES_SQL + """,
+status AS (
+  SELECT individual_id AS sample_id,
+         CASE WHEN COUNT(*) FILTER (WHERE phenotype = 2) = COUNT(*) THEN 1
+              WHEN COUNT(*) FILTER (WHERE phenotype = 1) = COUNT(*) THEN 0 END AS label
+  FROM people GROUP BY individual_id),
+labeled AS (
+  SELECT * FROM status
+  WHERE label IS NOT NULL AND sample_id IN (SELECT sample_id FROM dosages)),
+idx AS (SELECT variant_id, ROW_NUMBER() OVER (ORDER BY pos, variant_id) AS i FROM variants),
+tokens AS (
+  SELECT d.sample_id, string_agg(CAST(idx.i AS VARCHAR) || ':' || CAST(d.dosage AS VARCHAR), ' '
+                                 ORDER BY idx.i) AS feats
+  FROM dosages d JOIN idx ON d.variant_id = idx.variant_id
+  WHERE d.dosage > 0 GROUP BY d.sample_id)
+SELECT l.sample_id, CAST(l.label AS VARCHAR) || coalesce(' ' || t.feats, '') AS line
+FROM labeled l LEFT JOIN tokens t ON l.sample_id = t.sample_id
+"""

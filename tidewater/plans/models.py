@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import models as mo
 from tidewater.operators import regression as reg
 from tidewater.operators import splits
-from tidewater.plans.examples import lines
+from tidewater.plans.examples import EXAMPLES_SQL, lines
 from tidewater.session import read_table, run_folder
 from tidewater.sources import libsvm
 from tidewater.sources import locations as loc
@@ -210,3 +210,17 @@ FROM (
   FROM saved_models WINDOW w AS (PARTITION BY model_path ORDER BY saved_at, model_id))
 WHERE prev_model_id IS NOT NULL
 """
+
+# Scores of the current version of the training job's model folder.
+MODEL_RELOAD_SCORE_SQL = EXAMPLES_SQL + """,
+model AS (
+  SELECT intercept, coefficients, num_features FROM saved_models
+  WHERE model_path = 's3a://lr-input-0f3c/output/model'
+  ORDER BY saved_at DESC, model_id DESC LIMIT 1)
+SELECT file_path, line_no, label,
+       intercept + coalesce(list_sum(list_transform(
+         range(1, least(len(features), num_features) + 1),
+         lambda i: coefficients[i] * features[i])), 0) AS prediction
+FROM examples, model
+WHERE len(list_filter(features[num_features + 1:], lambda v: v <> 0)) = 0
+"""
