@@ -186,3 +186,32 @@ def test_location_queries_on_tables(spark, tables):
     mix = locations.provider_mix(spark, d).collect()
     assert sum(r["fixes"] for r in mix) == counts["fixes"]
     assert abs(sum(r["share"] for r in mix) - 1.0) < 1e-12
+
+
+def test_leaderboard_matches_direct_scoring(spark, tables):
+    from tidewater.operators import models as mo
+    from tidewater.plans import models as plans_models
+    from tidewater.sources import libsvm as lsv
+
+    d = tables("0.01")
+    board = {r["model_path"]: r for r in plans_models.model_leaderboard(spark, d).collect()}
+    ex, width = lsv.examples(examples.lines(spark, d))
+    _, test = splits.train_test(ex)
+    rows = test.select("label", "features").collect()
+    current = (mo.current_versions(plans_models.saves(spark, d)).where(mo.problem().isNull())
+               .collect())
+    assert len(board) == len(current)
+    for m in current:
+        k = m["num_features"]
+        errs = []
+        for r in rows:
+            f = r["features"]
+            if any(v != 0 for v in f[k:]):
+                continue
+            pred = m["intercept"] + sum(c * x for c, x in zip(m["coefficients"], f))
+            errs.append((r["label"] - pred) ** 2)
+        got = board[m["model_path"]]
+        assert got["n"] == len(errs)
+        assert got["rmse"] == pytest.approx(math.sqrt(sum(errs) / len(errs)), rel=1e-9)
+    ranks = sorted((r["rmse"], r["rank"]) for r in board.values())
+    assert ranks[0][1] == 1
