@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.sources import avro, libsvm
@@ -25,6 +26,8 @@ def _fixes(spark):
         if i % 5 == 0:   # a copy of the fix in the next backup
             rows.append((i, dev, ts, rec, lat, 20.0, "400"))
     rows.append((1000, "d0", t0 + timedelta(days=9), t0 + timedelta(days=9), 0.0, 0.0, "400"))
+    # A copy from an earlier backup that moves fix 3 to another device and hour.
+    rows.append((3, "d9", t0 + timedelta(hours=30), t0 + timedelta(hours=30), 1.0, 1.0, "50"))
     return spark.createDataFrame(rows, FIX_SCHEMA)
 
 
@@ -75,7 +78,9 @@ def test_hourly_counts_stream(spark, scratch):
                                                        counts_t, cp, 1))
     got = {(r["device_id"], r["window_start"]): (r["fixes"], r["late"])
            for r in st.closed_hours(spark, counts_t, final=True).collect()}
-    firsts = df.dropDuplicates(["fix_id"]).collect()
+    order = F.row_number().over(Window.partitionBy("fix_id")
+                                .orderBy(F.col("snapshot").cast("long")))
+    firsts = df.withColumn("k", order).where("k = 1").collect()
     want = {}
     for r in firsts:
         start = r["ts"].replace(minute=0, second=0, microsecond=0)
@@ -97,3 +102,20 @@ def test_file_profile_stream(spark, scratch):
     got = {r["file_path"]: (r["lines"], r["skipped"], r["valid"], r["invalid"])
            for r in st.read_keyed(spark, table).collect()}
     assert got == {"a": (8, 3, 2, 3), "b": (2, 0, 2, 0)}
+
+
+def test_hourly_counts_follow_an_earlier_copy_arriving_last(spark, scratch):
+    t0 = datetime(2026, 3, 1, 10)
+    first = spark.createDataFrame(
+        [(1, "a", t0, t0, 1.0, 1.0, "200"), (2, "a", t0, t0, 1.0, 1.0, "200")], FIX_SCHEMA)
+    # Made-up copy of fix 1 from an earlier backup, placing it on device b.
+    moved = spark.createDataFrame([(1, "b", t0, t0, 1.0, 1.0, "100")], FIX_SCHEMA)
+    landing = os.path.join(scratch, "landing")
+    fixes_t, counts_t = os.path.join(scratch, "fixes"), os.path.join(scratch, "counts")
+    cp = os.path.join(scratch, "cp")
+    for part in (first, moved):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        st.hourly_counts_stream(spark, landing, first.schema, fixes_t, counts_t, cp, 1)
+    got = {(r["device_id"], r["fixes"], r["late"])
+           for r in st.closed_hours(spark, counts_t, final=True).collect()}
+    assert got == {("a", 1, 0), ("b", 1, 0)}

@@ -193,37 +193,52 @@ def hourly_counts_stream(spark: SparkSession, source: str, schema: T.StructType,
     A fix is on time when it reached the backend at most two hours after
     its hour ended; the decision uses ``received_at`` only, never arrival
     order. Each batch keeps, per fix_id, the copy from the smallest
-    snapshot in a keyed table, then upserts the counts of the hours its
-    fixes touch; hours whose close time (end plus two hours) has passed the
-    greatest ``received_at`` seen are emitted as closed.
+    snapshot in a keyed table. The hours a batch can change are those of
+    its own copies and those where its fixes were counted before (a copy
+    from an earlier snapshot may move a fix to another device or hour);
+    their counts are recomputed from the keyed table and upserted, with
+    zero rows for hours left empty.
     """
     rows = _source(spark, source, schema, max_files)
+    start = F.unix_micros(fx.utc_hour_start("ts"))
+    late = F.unix_micros("received_at") > start + F.lit(fx.MICROS_PER_HOUR + HOUR_CLOSE_DELAY_US)
+
+    def hours(df: DataFrame) -> DataFrame:
+        return df.select("device_id", fx.utc_hour_start("ts").alias("window_start"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         firsts = fx.dedup_fixes(batch, ["fix_id", "snapshot", "device_id", "ts", "received_at"])
-        merge_keyed(spark, fixes_table, firsts.drop("copies"), batch_id, ["fix_id"],
+        firsts = firsts.drop("copies")
+        touched = hours(firsts)
+        before = latest_committed(spark, fixes_table, below=batch_id)
+        if before is not None:
+            old = spark.read.parquet(loc.version_folder(fixes_table, before)).select(
+                "fix_id", "_row.*")
+            moved = old.join(firsts.select("fix_id"), "fix_id", "left_semi")
+            touched = touched.unionByName(hours(moved))
+        touched = touched.distinct()
+        merge_keyed(spark, fixes_table, firsts, batch_id, ["fix_id"],
                     F.struct((-fx.snapshot_number("snapshot")).alias("s"),
                              F.col("received_at")))
-        fixes = read_keyed(spark, fixes_table)
-        touched = firsts.select("device_id", fx.utc_hour_start("ts").alias("window_start")) \
-            .distinct()
-        start = F.unix_micros(fx.utc_hour_start("ts"))
-        late = F.unix_micros("received_at") > start + F.lit(fx.MICROS_PER_HOUR
-                                                             + HOUR_CLOSE_DELAY_US)
-        counts = (fixes.withColumn("window_start", fx.utc_hour_start("ts"))
-                  .join(touched, ["device_id", "window_start"], "left_semi")
+        current = (read_keyed(spark, fixes_table)
+                   .withColumn("window_start", fx.utc_hour_start("ts")))
+        counts = (current.join(touched, ["device_id", "window_start"], "left_semi")
                   .groupBy("device_id", "window_start").agg(
                       F.count_if(~late).alias("fixes"), F.count_if(late).alias("late"),
                       F.max("received_at").alias("clock")))
+        counts = touched.join(counts, ["device_id", "window_start"], "left").select(
+            "device_id", "window_start",
+            F.coalesce(F.col("fixes"), F.lit(0)).alias("fixes"),
+            F.coalesce(F.col("late"), F.lit(0)).alias("late"), "clock")
         merge_keyed(spark, counts_table, counts, batch_id, ["device_id", "window_start"],
-                    F.struct(F.col("fixes") + F.col("late"), F.col("late")))
+                    F.lit(batch_id))
 
     _run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
 
 
 def closed_hours(spark: SparkSession, counts_table: str, final: bool = False) -> DataFrame:
     """Hour counts whose window has closed (all of them when the input is final)."""
-    counts = read_keyed(spark, counts_table)
+    counts = read_keyed(spark, counts_table).where(F.col("fixes") + F.col("late") > 0)
     if final:
         return counts.select("device_id", "window_start", "fixes", "late")
     clock = counts.agg(F.max("clock")).first()[0]
