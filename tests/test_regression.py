@@ -163,3 +163,17 @@ def test_fit_matches_independent_solver_on_tables(spark, tables):
     assert t.model.intercept == pytest.approx(b, abs=1e-7)
     zeros = [j for j, v in enumerate(w) if v == 0]
     assert all(abs(t.model.coefficients[j]) <= 1e-6 for j in zeros)
+
+
+def test_holdout_calibration_covers_the_test_part(spark, tables):
+    from tidewater.plans import training
+
+    d = tables("0.01")
+    cal = training.holdout_calibration(spark, d).collect()
+    scored = training.score_holdout(spark, d)
+    assert sum(r["n"] for r in cal) == scored.count()
+    assert len(cal) == 10
+    ordered = sorted(cal, key=lambda r: r["bucket"])
+    assert all(a["max_prediction"] <= b["min_prediction"] for a, b in zip(ordered, ordered[1:]))
+    total = sum(r["n"] * r["mean_label"] for r in cal) / sum(r["n"] for r in cal)
+    assert total == pytest.approx(scored.agg(F.avg("label")).first()[0], rel=1e-12)

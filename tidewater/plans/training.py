@@ -200,3 +200,28 @@ def cross_validated_reg_param(spark: SparkSession, tables_dir: str) -> DataFrame
     best = F.row_number().over(Window.orderBy(
         F.col("mean_rmse").asc_nulls_last(), F.col("reg_param").desc()))
     return per_lam.withColumn("best", best == 1).select("reg_param", "mean_rmse", "best")
+
+
+def holdout_calibration(spark: SparkSession, tables_dir: str, buckets: int = 10,
+                        accuracy: int = 10000) -> DataFrame:
+    """Mean label against mean prediction per decile of predicted value on the test part.
+
+    Decile cut points come from one ``percentile_approx`` aggregate; each
+    example is then bucketed by how many cut points lie below its
+    prediction, so no global sort or single-partition window is needed.
+    A well calibrated model has mean label close to mean prediction in
+    every bucket.
+    """
+    s = score_holdout(spark, tables_dir)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = s.agg(F.percentile_approx("prediction", probs, accuracy).alias("cuts")).first()["cuts"]
+    cut_array = F.array(*[F.lit(float(c)) for c in (cuts or [])]).cast("array<double>")
+    bucket = F.size(F.filter(cut_array, lambda c: c < F.col("prediction"))) + 1
+    return (s.withColumn("bucket", bucket.cast("int"))
+            .groupBy("bucket").agg(
+                F.count(F.lit(1)).alias("n"),
+                F.min("prediction").alias("min_prediction"),
+                F.max("prediction").alias("max_prediction"),
+                F.avg("prediction").alias("mean_prediction"),
+                F.avg("label").alias("mean_label"))
+            .withColumn("bias", F.col("mean_label") - F.col("mean_prediction")))
