@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import regression as reg
 from tidewater.operators import splits
-from tidewater.plans.examples import LINES_TABLE, lines
+from tidewater.plans.examples import LINES_TABLE
 from tidewater.plans.training import train
 from tidewater.session import run_folder
 from tidewater.sources import libsvm, model_store

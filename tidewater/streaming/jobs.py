@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.geo import position_problem
 from tidewater.operators import fixes as fx
-from tidewater.operators.models import beyond_width, predict_with
+from tidewater.operators.models import predict_with
 from tidewater.sources import avro, libsvm
 from tidewater.sources import locations as loc
 
