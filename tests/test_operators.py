@@ -45,6 +45,11 @@ def test_format_number_round_trips():
         assert not s.endswith(".0")
     assert examples.format_number(100.0) == "100"
     assert examples.format_number(-0.0) == "0"
+    assert examples.format_number(0.12345678901234568) == "0.12345678901234568"
+    assert examples.format_number(1e-5) == "0.00001"
+    assert examples.format_number(1.5e-20) == "1.5e-20"
+    assert examples.format_number(-4.2e21) == "-4.2e+21"
+    assert examples.format_number(123456789012345678.0) == "1.2345678901234568e+17"
 
 
 def _fix_rows():

@@ -43,29 +43,33 @@ def test_solution_is_the_minimizer(spark):
     assert all(a >= b - 1e-15 for a, b in zip(fit.objective_history, fit.objective_history[1:]))
 
 
-def test_wide_and_narrow_moments_agree(spark):
+def test_numpy_and_sql_moments_agree(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 4))
     y = x @ [1, 2, 3, 4] + rng.normal(size=300)
     df = _frame(spark, x, y)
-    narrow = reg.moments_frame(df, "features", "label", 4).first()
+    by_numpy = reg.moments_from_row(reg.moments_frame(df, "features", "label", 4).first(), 4)
     old = reg.SQL_MOMENTS_MAX_WIDTH
     reg.SQL_MOMENTS_MAX_WIDTH = 40
     try:
-        wide = reg.moments_frame(df, "features", "label", 4).first()
+        by_sql = reg.moments_from_row(reg.moments_frame(df, "features", "label", 4).first(), 4)
     finally:
         reg.SQL_MOMENTS_MAX_WIDTH = old
-    for key in ("mx", "cxy", "cxx"):
-        assert np.allclose(narrow[key], wide[key], atol=1e-12)
-    assert narrow["n"] == wide["n"] == 300
+    for a, b in ((by_numpy.mean_x, by_sql.mean_x), (by_numpy.cov_xy, by_sql.cov_xy),
+                 (by_numpy.cov_xx, by_sql.cov_xx)):
+        assert np.allclose(a, b, atol=1e-12)
+    assert by_numpy.n == by_sql.n == 300
+    assert np.allclose(by_numpy.cov_xx, np.cov(x.T, bias=True), atol=1e-12)
 
 
 def test_constant_feature_and_constant_label(spark):
-    x = np.column_stack([np.arange(10.0), np.full(10, 3.0)])
-    fit = reg.fit(_frame(spark, x, 2 * np.arange(10.0) + 1), 2)
+    # 0.1 is not exact in binary, so sums of squares alone leave a tiny
+    # nonzero variance for these constant columns.
+    x = np.column_stack([np.arange(37.0), np.full(37, 0.1)])
+    fit = reg.fit(_frame(spark, x, 2 * np.arange(37.0) + 1), 2)
     assert fit.coefficients[1] == 0.0
-    const = reg.fit(_frame(spark, x, np.full(10, 5.0)), 2)
-    assert const.coefficients == [0.0, 0.0] and const.intercept == 5.0
+    const = reg.fit(_frame(spark, x, np.full(37, 0.1)), 2)
+    assert const.coefficients == [0.0, 0.0] and const.intercept == 0.1
 
 
 def test_no_rows_fails(spark):

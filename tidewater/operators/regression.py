@@ -49,7 +49,12 @@ SQL_MOMENTS_MAX_WIDTH = 0
 
 @dataclass
 class Moments:
-    """Sufficient statistics of (features, label) over n rows."""
+    """Sufficient statistics of (features, label) over n rows.
+
+    ``lo_x``/``hi_x`` and ``lo_y``/``hi_y`` are the smallest and largest
+    values; a column whose range is a single value has variance exactly 0
+    (sums of squares alone would leave rounding noise there).
+    """
 
     n: int
     mean_x: np.ndarray
@@ -57,6 +62,26 @@ class Moments:
     cov_xx: np.ndarray
     cov_xy: np.ndarray
     var_y: float
+    lo_x: np.ndarray | None = None
+    hi_x: np.ndarray | None = None
+    lo_y: float | None = None
+    hi_y: float | None = None
+
+    def exact_constants(self) -> "Moments":
+        """Zero the variances and covariances of columns that never change."""
+        if self.lo_x is not None:
+            const = self.lo_x == self.hi_x
+            if const.any():
+                self.cov_xx = self.cov_xx.copy()
+                self.cov_xx[const, :] = 0.0
+                self.cov_xx[:, const] = 0.0
+                self.cov_xy = np.where(const, 0.0, self.cov_xy)
+                self.mean_x = np.where(const, self.lo_x, self.mean_x)
+        if self.lo_y is not None and self.lo_y == self.hi_y:
+            self.var_y = 0.0
+            self.cov_xy = np.zeros_like(self.cov_xy)
+            self.mean_y = float(self.lo_y)
+        return self
 
 
 @dataclass
@@ -109,78 +134,80 @@ def _partial_sums(features: str, label: str, width: int, by: list[str]):
             for key, g in groups:
                 x = np.stack(g[features].to_numpy()).astype("float64").reshape(len(g), width)
                 y = g[label].to_numpy(dtype="float64")
-                part = (len(g), x.sum(0), y.sum(), (y * y).sum(), x.T @ y, x.T @ x)
+                sums = np.concatenate([[len(g), y.sum(), (y * y).sum()], x.sum(0), x.T @ y,
+                                       (x.T @ x).ravel()])
+                lo = np.append(x.min(0), y.min())
+                hi = np.append(x.max(0), y.max())
                 key = key if isinstance(key, tuple) else (key,)
                 if key in acc:
-                    old = acc[key]
-                    acc[key] = tuple(a + b for a, b in zip(old, part))
+                    s0, l0, h0 = acc[key]
+                    acc[key] = (s0 + sums, np.minimum(l0, lo), np.maximum(h0, hi))
                 else:
-                    acc[key] = part
-        rows = []
-        for key, (n, sx, sy, syy, sxy, sxx) in acc.items():
-            stats = np.concatenate([[n, sy, syy], sx, sxy, sxx.ravel()])
-            rows.append(list(key) + [stats.tolist()])
+                    acc[key] = (sums, lo, hi)
+        rows = [list(key) + [np.concatenate(parts).tolist()] for key, parts in acc.items()]
         yield pd.DataFrame(rows, columns=by + ["stats"])
     return run
 
 
+def _sum_length(width: int) -> int:
+    return 3 + 2 * width + width * width
+
+
 def moments_frame(df: DataFrame, features: str, label: str, width: int,
                   by: list[str] | None = None) -> DataFrame:
-    """One row of moments per group: n, my, vy, mx, cxy, cxx (row-major W x W).
+    """One row per group: ``n``, raw ``sums`` and the ranges ``lo``/``hi``.
+
+    ``sums`` holds n, sum y, sum y^2, sum x_j, sum x_j y and the row-major
+    W x W sums x_j x_k; ``lo``/``hi`` hold the minimum and maximum of every
+    feature, then of the label. :func:`moments_from_row` turns a row into
+    means and covariances.
 
-    Narrow inputs aggregate with Spark's stable covariance functions; wide
-    ones (many features, few rows per feature) sum per-partition NumPy cross
-    products and reduce them with a shuffle keyed by group and position, so
+    Per-partition NumPy cross products are reduced with a shuffle keyed by
+    group and position (sums for the sums, min and max for the ranges), so
     no single task or the driver ever holds more than one W x W matrix per
-    group.
+    group. Narrow inputs can instead use generated SQL sum aggregates.
     """
     by = list(by or [])
+    k = _sum_length(width)
     if width <= SQL_MOMENTS_MAX_WIDTH:
-        agg = df.groupBy(*by).agg(*_sum_columns(features, label, width))
-        n = F.col("n").cast("double")
-        mean = [F.col(f"sx{j}") / n for j in range(width)]
-        my = F.col("sy") / n
-
-        def sxx(j: int, k: int) -> Column:
-            return F.col(f"sxx{min(j, k)}_{max(j, k)}")
-
+        y = F.col(label).cast("double")
+        xs = [F.col(features).getItem(j) for j in range(width)]
+        agg = df.groupBy(*by).agg(
+            *_sum_columns(features, label, width),
+            *[F.min(x).alias(f"lo{j}") for j, x in enumerate(xs)],
+            *[F.max(x).alias(f"hi{j}") for j, x in enumerate(xs)],
+            F.min(y).alias("lo_y"), F.max(y).alias("hi_y"))
+
+        def sxx(j: int, k2: int) -> Column:
+            return F.col(f"sxx{min(j, k2)}_{max(j, k2)}")
+
+        sums = ([F.col("n").cast("double"), F.col("sy"), F.col("syy")]
+                + [F.col(f"sx{j}") for j in range(width)]
+                + [F.col(f"sxy{j}") for j in range(width)]
+                + [sxx(j, k2) for j in range(width) for k2 in range(width)])
         return agg.select(
-            *by, "n", my.alias("my"), (F.col("syy") / n - my * my).alias("vy"),
-            F.array(*mean).cast("array<double>").alias("mx"),
-            F.array(*[F.col(f"sxy{j}") / n - mean[j] * my for j in range(width)])
-            .cast("array<double>").alias("cxy"),
-            F.array(*[sxx(j, k) / n - mean[j] * mean[k]
-                      for j in range(width) for k in range(width)])
-            .cast("array<double>").alias("cxx"))
+            *by, "n", F.array(*sums).cast("array<double>").alias("sums"),
+            F.array(*[F.col(f"lo{j}") for j in range(width)], F.col("lo_y"))
+            .cast("array<double>").alias("lo"),
+            F.array(*[F.col(f"hi{j}") for j in range(width)], F.col("hi_y"))
+            .cast("array<double>").alias("hi"))
     schema = T.StructType([df.schema[c] for c in by]
                           + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
     partial = df.select(*by, features, label).mapInPandas(
         _partial_sums(features, label, width, by), schema)
     exploded = partial.select(*by, F.posexplode("stats").alias("pos", "v"))
-    summed = exploded.groupBy(*by, "pos").agg(F.sum("v").alias("v"))
-    packed = summed.groupBy(*by).agg(
+    reduced = exploded.groupBy(*by, "pos").agg(
+        F.when(F.col("pos") < k, F.sum("v"))
+        .when(F.col("pos") < k + width + 1, F.min("v"))
+        .otherwise(F.max("v")).alias("v"))
+    packed = reduced.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("s"))
     s = F.col("s").getField("v")
-    n = F.get(s, F.lit(0))
-    w = width
-
-    def mean(off: int, cnt: int) -> Column:
-        return F.transform(F.slice(s, off + 1, cnt), lambda v: v / n)
-
-    sx = F.slice(s, 4, w)
-    sxy = F.slice(s, 4 + w, w)
-    sxx = F.slice(s, 4 + 2 * w, w * w)
-    my = F.get(s, F.lit(1)) / n
     return packed.select(
-        *by,
-        n.cast("bigint").alias("n"),
-        my.alias("my"),
-        (F.get(s, F.lit(2)) / n - my * my).alias("vy"),
-        mean(3, w).alias("mx"),
-        F.zip_with(sxy, sx, lambda a, b: a / n - (b / n) * my).alias("cxy"),
-        F.transform(sxx, lambda v, i: v / n - F.element_at(sx, (i / w).cast("int") + 1) / n
-                    * F.element_at(sx, (i % w) + 1) / n).alias("cxx"),
-    )
+        *by, F.get(s, F.lit(0)).cast("bigint").alias("n"),
+        F.slice(s, 1, k).alias("sums"),
+        F.slice(s, k + 1, width + 1).alias("lo"),
+        F.slice(s, k + width + 2, width + 1).alias("hi"))
 
 
 def _vector(value, shape) -> np.ndarray:
@@ -193,15 +220,26 @@ def _scalar(value) -> float:
 
 
 def moments_from_row(row, width: int) -> Moments:
-    """Moments from one row of :func:`moments_frame` (a Spark or pandas row)."""
-    return Moments(
-        n=int(row["n"]),
-        mean_x=_vector(row["mx"], (width,)),
-        mean_y=_scalar(row["my"]),
-        cov_xx=_vector(row["cxx"], (width, width)),
-        cov_xy=_vector(row["cxy"], (width,)),
-        var_y=_scalar(row["vy"]),
-    )
+    """Means and covariances from one row of :func:`moments_frame`.
+
+    Works on a Spark row or a pandas row. Columns whose minimum equals their
+    maximum get variance exactly 0.
+    """
+    n = int(row["n"])
+    sums = _vector(row["sums"], (_sum_length(width),))
+    lo = _vector(row["lo"], (width + 1,))
+    hi = _vector(row["hi"], (width + 1,))
+    sy, syy = sums[1], sums[2]
+    sx = sums[3:3 + width]
+    sxy = sums[3 + width:3 + 2 * width]
+    sxx = sums[3 + 2 * width:].reshape(width, width)
+    mean_x, mean_y = sx / n, sy / n
+    m = Moments(n=n, mean_x=mean_x, mean_y=float(mean_y),
+                cov_xx=sxx / n - np.outer(mean_x, mean_x),
+                cov_xy=sxy / n - mean_x * mean_y,
+                var_y=float(syy / n - mean_y * mean_y),
+                lo_x=lo[:width], hi_x=hi[:width], lo_y=float(lo[width]), hi_y=float(hi[width]))
+    return m.exact_constants()
 
 
 def moments(df: DataFrame, features: str, label: str, width: int) -> Moments:
@@ -222,7 +260,15 @@ def pool_moments(parts: list[Moments]) -> Moments:
     cxx = sum(p.n * (p.cov_xx + np.outer(p.mean_x - mx, p.mean_x - mx)) for p in parts) / n
     cxy = sum(p.n * (p.cov_xy + (p.mean_x - mx) * (p.mean_y - my)) for p in parts) / n
     vy = sum(p.n * (p.var_y + (p.mean_y - my) ** 2) for p in parts) / n
-    return Moments(n, mx, float(my), cxx, cxy, float(vy))
+    live = [p for p in parts if p.n > 0]
+    ranged = all(p.lo_x is not None for p in live)
+    pooled = Moments(n, mx, float(my), cxx, cxy, float(vy))
+    if ranged and live:
+        pooled.lo_x = np.min([p.lo_x for p in live], axis=0)
+        pooled.hi_x = np.max([p.hi_x for p in live], axis=0)
+        pooled.lo_y = min(p.lo_y for p in live)
+        pooled.hi_y = max(p.hi_y for p in live)
+    return pooled.exact_constants()
 
 
 # ----------------------------------------------------------------- solver

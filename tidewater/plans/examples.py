@@ -112,7 +112,9 @@ def _per_feature(spark: SparkSession, sparse: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.try_element_at("indices", F.lit(-1))), F.lit(0)).alias("w"))
     entries = sparse.select("label", F.explode(F.arrays_zip("indices", "vals")).alias("e"))
     per = entries.groupBy(F.col("e.indices").alias("feature_index")).agg(
+        F.count(F.lit(1)).alias("stored"),
         F.count_if(F.col("e.vals") != 0).alias("nonzero"),
+        F.min("e.vals").alias("lo"), F.max("e.vals").alias("hi"),
         F.sum("e.vals").alias("sx"),
         F.sum(F.col("e.vals") * F.col("e.vals")).alias("sxx"),
         F.sum(F.col("e.vals") * F.col("label")).alias("sxy"))
@@ -123,8 +125,18 @@ def _per_feature(spark: SparkSession, sparse: DataFrame) -> DataFrame:
                   .otherwise(F.array().cast("array<int>"))).alias("feature_index"))
     df = idx.join(per, "feature_index", "left")
     n = F.col("n").cast("double")
-    mean = F.coalesce(F.col("sx"), F.lit(0.0)) / n
-    var = F.greatest(F.coalesce(F.col("sxx"), F.lit(0.0)) / n - mean * mean, F.lit(0.0))
+    stored = F.coalesce(F.col("stored"), F.lit(0))
+    # A feature is constant when every example has the same value, counting
+    # absent indices as 0; its variance is then exactly 0 and its mean that
+    # value, whatever rounding the sums carry.
+    all_stored = stored == F.col("n")
+    constant = F.when(all_stored, F.col("lo") == F.col("hi")).otherwise(
+        (stored == 0) | ((F.col("lo") == 0) & (F.col("hi") == 0)))
+    mean = (F.when(constant & all_stored, F.col("lo"))
+            .when(constant, F.lit(0.0))
+            .otherwise(F.coalesce(F.col("sx"), F.lit(0.0)) / n))
+    var = F.when(constant, F.lit(0.0)).otherwise(
+        F.greatest(F.coalesce(F.col("sxx"), F.lit(0.0)) / n - mean * mean, F.lit(0.0)))
     cov = F.coalesce(F.col("sxy"), F.lit(0.0)) / n - mean * F.col("my")
     sd = F.sqrt(var)
     return df.select(
@@ -166,22 +178,27 @@ def duplicate_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+# Longest plain (exponent-free) number, in digits, that canonical lines write.
+PLAIN_DIGITS = 17
+
+
 def format_number(x: float) -> str:
-    """Shortest decimal that reads back to ``x``; plain unless over 17 digits."""
+    """Shortest decimal that reads back to ``x``, without an exponent when the
+    plain form needs at most 17 digits (a lone leading ``0`` before the point
+    is not counted); otherwise in exponent form like ``1.5e-20``."""
     if x == 0:
         return "0"
-    shortest = repr(float(x))
-    plain = format(Decimal(shortest).normalize(), "f")
-    if sum(ch.isdigit() for ch in plain) <= 17:
+    d = Decimal(repr(float(x))).normalize()
+    plain = format(d, "f")
+    whole, _, frac = plain.lstrip("-").partition(".")
+    digits = len(frac) + (0 if whole == "0" else len(whole))
+    if digits <= PLAIN_DIGITS:
         return plain
-    mantissa, _, exponent = shortest.partition("e")
-    if not exponent:
-        d = Decimal(shortest).normalize()
-        sign, digits, exp = d.as_tuple()
-        body = "".join(map(str, digits))
-        mantissa = ("-" if sign else "") + body[0] + ("." + body[1:] if len(body) > 1 else "")
-        exponent = str(exp + len(body) - 1)
-    return f"{mantissa}e{int(exponent)}"
+    sign, body, exp = d.as_tuple()
+    body = "".join(map(str, body))
+    mantissa = body[0] + ("." + body[1:] if len(body) > 1 else "")
+    power = exp + len(body) - 1
+    return f"{'-' if sign else ''}{mantissa}e{'-' if power < 0 else '+'}{abs(power):02d}"
 
 
 @F.pandas_udf(T.StringType())
