@@ -220,3 +220,20 @@ def test_leaderboard_matches_direct_scoring(spark, tables):
         assert got["rmse"] == pytest.approx(math.sqrt(sum(errs) / len(errs)), rel=1e-9)
     ranks = sorted((r["rmse"], r["rank"]) for r in board.values())
     assert ranks[0][1] == 1
+
+
+def test_registry_merges_are_idempotent_and_split_free(spark, tables, scratch):
+    from tidewater.plans import models as plans_models
+
+    saves = plans_models.saves(spark, tables("0.01"))
+    one = os.path.join(scratch, "one")
+    plans_models.merge_registry(spark, one, saves)
+    split = os.path.join(scratch, "split")
+    plans_models.merge_registry(spark, split, saves.where(F.col("model_id") % 2 == 1))
+    plans_models.merge_registry(spark, split, saves.where(F.col("model_id") % 2 == 0))
+    plans_models.merge_registry(spark, split, saves)
+    cols = plans_models.REGISTRY_COLUMNS
+    a = sorted(map(tuple, plans_models.read_registry(spark, one).select(*cols).collect()))
+    b = sorted(map(tuple, plans_models.read_registry(spark, split).select(*cols).collect()))
+    assert a == b
+    assert sum(r[-1] for r in a) == saves.count()

@@ -31,25 +31,36 @@ def saves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_registry(spark: SparkSession, root: str, batch: DataFrame) -> int:
     """Upsert a batch of saves into the registry under ``root``; returns the new version.
 
-    The registry keeps one row per model_path: its latest save (by
-    saved_at, then model_id) and the set of model ids seen for it, so
-    merging the same saves twice, or in any order or split, gives the same
-    rows. Each merge writes a new version folder ``v=<n>``; readers take the
-    greatest version whose write committed, so a stopped merge is never
-    visible and rerunning it rewrites the same folder.
+    A registry version is one dataset with two kinds of rows: ``latest``,
+    one per model_path holding its newest save (by saved_at, then
+    model_id), and ``id``, one per saved model id seen. Merging takes the
+    newer row per path and the distinct union of ids, so merging the same
+    saves twice, or in any order or split, gives the same registry, and no
+    path's history is ever gathered into one row. Each merge writes a new
+    version folder ``v=<n>`` in one write; readers take the greatest
+    version whose write committed, so a stopped merge is never visible and
+    rerunning it rewrites the same folder.
     """
     cols = [c for c in batch.columns if c != "model_path"]
-    incoming = batch.groupBy("model_path").agg(
-        F.max_by(F.struct(*cols), F.struct("saved_at", "model_id")).alias("latest"),
-        F.collect_set("model_id").alias("ids"))
+    latest = batch.groupBy("model_path").agg(
+        F.max_by(F.struct(*cols), F.struct("saved_at", "model_id")).alias("latest"))
+    rows = (latest.select("model_path", F.lit(None).cast("bigint").alias("model_id"), "latest",
+                          F.lit("latest").alias("kind"))
+            .unionByName(batch.select("model_path", "model_id",
+                                      F.lit(None).cast(latest.schema["latest"].dataType)
+                                      .alias("latest"), F.lit("id").alias("kind"))))
     current = loc.latest_version(spark, root)
     if current is not None:
-        incoming = spark.read.parquet(loc.version_folder(root, current)).unionByName(incoming)
-    merged = incoming.groupBy("model_path").agg(
-        F.max_by("latest", F.struct("latest.saved_at", "latest.model_id")).alias("latest"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
+        rows = spark.read.parquet(loc.version_folder(root, current)).unionByName(rows)
+    newest = (rows.where(F.col("kind") == "latest").groupBy("model_path")
+              .agg(F.max_by("latest", F.struct("latest.saved_at", "latest.model_id"))
+                   .alias("latest"))
+              .select("model_path", F.lit(None).cast("bigint").alias("model_id"), "latest",
+                      F.lit("latest").alias("kind")))
+    ids = rows.where(F.col("kind") == "id").select("model_path", "model_id", "latest",
+                                                   "kind").distinct()
     target = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(loc.version_folder(root, target))
+    newest.unionByName(ids).write.mode("overwrite").parquet(loc.version_folder(root, target))
     return target
 
 
@@ -59,7 +70,10 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
     if current is None:
         raise ValueError(f"no committed registry under {root}")
     r = spark.read.parquet(loc.version_folder(root, current))
-    return r.select("model_path", "latest.*", F.size("ids").cast("bigint").alias("versions"))
+    versions = (r.where(F.col("kind") == "id").groupBy("model_path")
+                .agg(F.count(F.lit(1)).alias("versions")))
+    return (r.where(F.col("kind") == "latest").select("model_path", "latest.*")
+            .join(versions, "model_path", "left"))
 
 
 def latest_model_versions(spark: SparkSession, tables_dir: str,
