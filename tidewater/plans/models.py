@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,40 +134,57 @@ def model_reload_score(spark: SparkSession, tables_dir: str,
                     mo.predict_with(f, m["intercept"], list(m["coefficients"])).alias("prediction")))
 
 
+def _dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test RMSE and rank of every valid current model.
 
     Test examples are reduced in one pass to moments grouped by their
     largest nonzero index m. A model of width k scores exactly the examples
     with m <= k, so its squared error follows from the pooled moments of
-    those groups: no model-by-example product is formed, and the work over
-    the data does not grow with the number of models.
+    those groups: the W + 1 pooled summaries (one per width, a size set by
+    the feature count) are broadcast and each model's error is a column
+    expression over its own row. No model-by-example product is formed,
+    and the models never pass through the driver.
     """
     ex, width = libsvm.examples(lines(spark, tables_dir))
     _, test = splits.train_test(ex)
     test = test.withColumn("m", mo.largest_nonzero_index(F.col("features")))
     groups = {int(r["m"]): reg.moments_from_row(r, width)
               for r in reg.moments_frame(test, "features", "label", width, by=["m"]).collect()}
-    valid = (mo.current_versions(saves(spark, tables_dir)).where(mo.problem().isNull())
-             .select("model_path", "model_id", "intercept", "coefficients", "num_features")
-             .collect())
-    rows = []
-    for r in valid:
-        k = int(r["num_features"])
+    pooled_rows = []
+    for k in range(width + 1):
         parts = [g for m, g in groups.items() if m <= k]
-        n = sum(p.n for p in parts)
-        if n == 0:
-            rows.append((r["model_path"], int(r["model_id"]), 0, None))
+        if not parts:
+            pooled_rows.append((k, 0, None, None, None, None, None))
             continue
-        pooled = reg.pool_moments(parts)
-        w = np.zeros(width)
-        coef = np.asarray(r["coefficients"], dtype="float64")[:width]
-        w[:coef.size] = coef
-        bias = pooled.mean_y - float(r["intercept"]) - w @ pooled.mean_x
-        mse = bias * bias + pooled.var_y - 2 * w @ pooled.cov_xy + w @ pooled.cov_xx @ w
-        rows.append((r["model_path"], int(r["model_id"]), int(n), float(np.sqrt(max(mse, 0.0)))))
-    board = spark.createDataFrame(rows, "model_path string, model_id bigint, n bigint, rmse double")
-    # One row per model: ranking this small table in one window is cheap.
+        p = reg.pool_moments(parts)
+        pooled_rows.append((k, int(p.n), float(p.mean_y), float(p.var_y),
+                            p.mean_x.tolist(), p.cov_xy.tolist(), p.cov_xx.ravel().tolist()))
+    pooled = spark.createDataFrame(
+        pooled_rows, "k int, n bigint, my double, vy double, mx array<double>, "
+                     "cxy array<double>, cxx array<double>")
+    valid = (mo.current_versions(saves(spark, tables_dir)).where(mo.problem().isNull())
+             .select("model_path", "model_id", "intercept", "coefficients",
+                     F.least(F.col("num_features"), F.lit(width)).alias("k")))
+    board = valid.join(F.broadcast(pooled), "k")
+    idx = F.sequence(F.lit(0), F.lit(width - 1)) if width > 0 else F.array().cast("array<int>")
+    w = F.transform(idx, lambda i: F.coalesce(F.try_element_at("coefficients", i + 1),
+                                              F.lit(0.0)))
+    board = board.withColumn("w", w)
+    bias = F.col("my") - F.col("intercept") - _dot(F.col("w"), F.col("mx"))
+    quad = F.aggregate(
+        F.transform(idx, lambda i: F.col("w")[i] * _dot(F.slice("cxx", i * width + 1, width),
+                                                        F.col("w"))),
+        F.lit(0.0), lambda acc, v: acc + v)
+    mse = bias * bias + F.col("vy") - 2 * _dot(F.col("w"), F.col("cxy")) + quad
+    board = board.select(
+        "model_path", "model_id", F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.when(F.col("n") > 0, F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("rmse"))
+    # Ranking needs one global order of the models; the window sorts the
+    # per-model rows (never examples) and can spill.
     rank = F.rank().over(Window.orderBy(F.col("rmse").asc_nulls_last()))
     return board.withColumn("rank", rank.cast("int"))
 
