@@ -78,6 +78,17 @@ def test_no_rows_fails(spark):
         reg.fit(empty, 3)
 
 
+@pytest.mark.parametrize("rows", [
+    [(1.0, [1.0, 2.0]), (None, [2.0, 1.0])],
+    [(1.0, [float("nan"), 2.0]), (2.0, [2.0, 1.0])],
+    [(1.0, [float("inf"), 2.0]), (2.0, [2.0, 1.0])],
+])
+def test_non_finite_input_fails(spark, rows):
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    with pytest.raises(ValueError):
+        reg.fit(df, 2)
+
+
 # Zero-based ranks, in label order, of the held-out rows of a known fit of the
 # bundled sample file (maxIter 10, regParam 0.3, elasticNetParam 0.8).
 HELD_OUT_RANKS = [int(v) for v in """

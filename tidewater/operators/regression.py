@@ -138,12 +138,15 @@ def _partial_sums(features: str, label: str, width: int, by: list[str]):
                                        (x.T @ x).ravel()])
                 lo = np.append(x.min(0), y.min())
                 hi = np.append(x.max(0), y.max())
+                # Arrow turns NaN into null on the way back, and sums skip
+                # nulls, so non-finite inputs are counted explicitly.
+                bad = np.array([float((~np.isfinite(x)).sum() + (~np.isfinite(y)).sum())])
                 key = key if isinstance(key, tuple) else (key,)
                 if key in acc:
-                    s0, l0, h0 = acc[key]
-                    acc[key] = (s0 + sums, np.minimum(l0, lo), np.maximum(h0, hi))
+                    s0, l0, h0, b0 = acc[key]
+                    acc[key] = (s0 + sums, np.minimum(l0, lo), np.maximum(h0, hi), b0 + bad)
                 else:
-                    acc[key] = (sums, lo, hi)
+                    acc[key] = (sums, lo, hi, bad)
         rows = [list(key) + [np.concatenate(parts).tolist()] for key, parts in acc.items()]
         yield pd.DataFrame(rows, columns=by + ["stats"])
     return run
@@ -159,7 +162,7 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
 
     ``sums`` holds n, sum y, sum y^2, sum x_j, sum x_j y and the row-major
     W x W sums x_j x_k; ``lo``/``hi`` hold the minimum and maximum of every
-    feature, then of the label. :func:`moments_from_row` turns a row into
+    feature, then of the label; ``bad`` counts null, NaN or infinite inputs. :func:`moments_from_row` turns a row into
     means and covariances.
 
     Per-partition NumPy cross products are reduced with a shuffle keyed by
@@ -176,7 +179,10 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
             *_sum_columns(features, label, width),
             *[F.min(x).alias(f"lo{j}") for j, x in enumerate(xs)],
             *[F.max(x).alias(f"hi{j}") for j, x in enumerate(xs)],
-            F.min(y).alias("lo_y"), F.max(y).alias("hi_y"))
+            F.min(y).alias("lo_y"), F.max(y).alias("hi_y"),
+            F.count_if(y.isNull() | F.isnan(y) | (F.abs(y) == F.lit(float("inf")))
+                       | ~F.forall(features, lambda v: v.isNotNull() & ~F.isnan(v)
+                                   & (F.abs(v) < F.lit(float("inf"))))).alias("bad"))
 
         def sxx(j: int, k2: int) -> Column:
             return F.col(f"sxx{min(j, k2)}_{max(j, k2)}")
@@ -190,7 +196,7 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
             F.array(*[F.col(f"lo{j}") for j in range(width)], F.col("lo_y"))
             .cast("array<double>").alias("lo"),
             F.array(*[F.col(f"hi{j}") for j in range(width)], F.col("hi_y"))
-            .cast("array<double>").alias("hi"))
+            .cast("array<double>").alias("hi"), F.col("bad").cast("double").alias("bad"))
     schema = T.StructType([df.schema[c] for c in by]
                           + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
     partial = df.select(*by, features, label).mapInPandas(
@@ -199,7 +205,8 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     reduced = exploded.groupBy(*by, "pos").agg(
         F.when(F.col("pos") < k, F.sum("v"))
         .when(F.col("pos") < k + width + 1, F.min("v"))
-        .otherwise(F.max("v")).alias("v"))
+        .when(F.col("pos") < k + 2 * width + 2, F.max("v"))
+        .otherwise(F.sum("v")).alias("v"))
     packed = reduced.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("s"))
     s = F.col("s").getField("v")
@@ -207,7 +214,8 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
         *by, F.get(s, F.lit(0)).cast("bigint").alias("n"),
         F.slice(s, 1, k).alias("sums"),
         F.slice(s, k + 1, width + 1).alias("lo"),
-        F.slice(s, k + width + 2, width + 1).alias("hi"))
+        F.slice(s, k + width + 2, width + 1).alias("hi"),
+        F.get(s, F.lit(k + 2 * width + 2)).alias("bad"))
 
 
 def _vector(value, shape) -> np.ndarray:
@@ -226,6 +234,9 @@ def moments_from_row(row, width: int) -> Moments:
     maximum get variance exactly 0.
     """
     n = int(row["n"])
+    if row["bad"] is not None and row["bad"] > 0:
+        raise ValueError("labels and features must be finite numbers (found null, NaN or "
+                         "infinity)")
     sums = _vector(row["sums"], (_sum_length(width),))
     lo = _vector(row["lo"], (width + 1,))
     hi = _vector(row["hi"], (width + 1,))
@@ -247,7 +258,12 @@ def moments(df: DataFrame, features: str, label: str, width: int) -> Moments:
     row = moments_frame(df, features, label, width).first()
     if row is None or not row["n"]:
         raise ValueError("cannot fit a model on no rows")
-    return moments_from_row(row, width)
+    m = moments_from_row(row, width)
+    if not (np.isfinite(m.mean_y) and np.isfinite(m.var_y) and np.isfinite(m.cov_xx).all()
+            and np.isfinite(m.cov_xy).all()):
+        raise ValueError("labels and features must be finite numbers (found null, NaN or "
+                         "infinity)")
+    return m
 
 
 def pool_moments(parts: list[Moments]) -> Moments:
