@@ -237,3 +237,18 @@ def test_registry_merges_are_idempotent_and_split_free(spark, tables, scratch):
     b = sorted(map(tuple, plans_models.read_registry(spark, split).select(*cols).collect()))
     assert a == b
     assert sum(r[-1] for r in a) == saves.count()
+
+
+def test_erfc_matches_python(spark):
+    from tidewater.functions.stats import chi2_upper_tail_1df, erfc
+
+    xs = [i / 97 for i in range(0, 97 * 27)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(erfc(F.col("x"))).collect()]
+    for x, g in zip(xs, got):
+        e = math.erfc(x)
+        if e > 2.3e-308:
+            assert abs(g - e) <= 2e-15 * e, x
+    p = df.select(chi2_upper_tail_1df(F.col("x") * 10)).collect()
+    for x, (v,) in zip(xs[:200], p[:200]):
+        assert v == pytest.approx(math.erfc(math.sqrt(x * 10 / 2)), rel=2e-15, abs=1e-300)
