@@ -252,3 +252,22 @@ def test_erfc_matches_python(spark):
     p = df.select(chi2_upper_tail_1df(F.col("x") * 10)).collect()
     for x, (v,) in zip(xs[:200], p[:200]):
         assert v == pytest.approx(math.erfc(math.sqrt(x * 10 / 2)), rel=2e-15, abs=1e-300)
+
+
+def test_incremental_snapshot_copy_converges(spark, scratch):
+    rows = [(i, f"d{i % 3}", str(100 + (i % 4) * 10), i % 5) for i in range(40)]
+    df = spark.createDataFrame(rows, "fix_id long, device_id string, snapshot string, "
+                                     "heading short")
+    dest = "file:" + os.path.join(scratch, "by-snapshot")
+    copied = copies.incremental_snapshot_copy(spark, df.where(F.col("snapshot") < "120"), dest)
+    assert copied == ["100", "110"]
+    # Made-up leftovers of a stopped run: a folder for snapshot 120 whose
+    # write never committed.
+    df.where(F.col("snapshot") == "120").write.format(avro.AVRO_FORMAT).save(
+        dest + "/120/_temporary/0")
+    assert copies.incremental_snapshot_copy(spark, df, dest) == ["120", "130"]
+    assert copies.incremental_snapshot_copy(spark, df, dest) == []
+    back = copies.read_snapshot_copy(spark, dest)
+    want = copies.widen_small_ints(df)
+    assert back.count() == df.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tidewater.operators.fixes import snapshot_number
 from tidewater.sources import avro
 from tidewater.sources import locations as loc
+from tidewater.session import run_folder
 
 
 def widen_small_ints(df: DataFrame) -> DataFrame:
@@ -85,15 +86,29 @@ def incremental_snapshot_copy(spark: SparkSession, source: DataFrame, destinatio
     folder. A snapshot counts as present only when its folder's write
     committed, so a copy stopped half way is redone whole on the next run
     (overwrite of that one folder) and never duplicated. Existing snapshots
-    are left alone. Each missing snapshot is its own write job, a scan
-    filtered on the snapshot column. Returns the snapshots copied.
+    are left alone.
+
+    The source is scanned once: the missing snapshots are staged in a run
+    folder of their own, partitioned by snapshot, and each destination
+    folder is then written from its staged partition alone (partition
+    pruning), as its own committed write. Returns the snapshots copied.
     """
     present = set(_snapshot_folders(spark, destination))
     wanted = [r["snapshot"] for r in source.select("snapshot").distinct()
               .orderBy(snapshot_number("snapshot")).collect()]
     missing = [s for s in wanted if s not in present]
+    if not missing:
+        return missing
+    staged = run_folder(spark, "snapshot-staging")
+    (source.where(F.col("snapshot").isin(missing))
+     .write.partitionBy("snapshot").format(avro.AVRO_FORMAT).save(staged))
+    staged_schema = T.StructType(
+        [f for f in widen_small_ints(source).schema.fields if f.name != "snapshot"]
+        + [T.StructField("snapshot", T.StringType())])
+    rows = (spark.read.schema(staged_schema).format(avro.AVRO_FORMAT)
+            .option("basePath", staged).load(staged))
     for snap in missing:
-        part = source.where(F.col("snapshot") == snap)
+        part = rows.where(F.col("snapshot") == snap).select(*source.columns)
         avro.write(part, f"{destination}/{snap}")
     return missing
 
