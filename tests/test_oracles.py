@@ -40,6 +40,7 @@ CASES = [
     (examples.preview_rows, examples.PREVIEW_ROWS_SQL),
     (examples.feature_moments, examples.FEATURE_MOMENTS_SQL),
     (examples.duplicate_examples, examples.DUPLICATE_EXAMPLES_SQL),
+    (examples.feature_label_correlation, examples.FEATURE_LABEL_CORRELATION_SQL),
     (models.model_reload_score, models.MODEL_RELOAD_SCORE_SQL),
     (genotypes.pairwise_ibs, genotypes.PAIRWISE_IBS_SQL),
     (genotypes.pedigree_validation, genotypes.PEDIGREE_VALIDATION_SQL),

@@ -328,3 +328,10 @@ SELECT label + 0.0 AS label, list_transform(features, lambda v: v + 0.0) AS feat
        COUNT(*) AS copies, COUNT(DISTINCT file_path) AS files
 FROM examples GROUP BY ALL HAVING COUNT(*) >= 2
 """
+
+FEATURE_LABEL_CORRELATION_SQL = EXAMPLES_SQL + """
+SELECT i AS feature_index,
+       CASE WHEN stddev_pop(features[i]) = 0 OR stddev_pop(label) = 0 THEN NULL
+            ELSE corr(features[i], label) END AS correlation
+FROM examples, (SELECT UNNEST(range(1, (SELECT w FROM width) + 1)) AS i) GROUP BY i
+"""
