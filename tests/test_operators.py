@@ -271,3 +271,32 @@ def test_incremental_snapshot_copy_converges(spark, scratch):
     want = copies.widen_small_ints(df)
     assert back.count() == df.count()
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_submit_entry_runs_both_jobs(spark, tables, scratch):
+    from tidewater.plans import submit
+
+    messages = []
+    lines_table = os.path.join(tables("0.001"), "svm_lines.parquet")
+    spark.conf.set(jobs.BUCKET_SETTING, "file:" + os.path.join(scratch, "bucket"))
+    try:
+        assert submit.main(["train", lines_table], report=messages.append) == "train"
+    finally:
+        spark.conf.unset(jobs.BUCKET_SETTING)
+    assert any(m.startswith("numIterations") for m in messages)
+    assert any(m.startswith("predictions:") for m in messages)
+    src = "file:" + os.path.join(scratch, "src")
+    avro.write(spark.range(5), src)
+    for key, value in [(avro.FROM_PATH, src), (avro.TO_PATH, "dst"),
+                       (avro.CONTAINER_PATH, "file:" + scratch),
+                       # Made-up account and key: the local file system ignores them.
+                       (avro.STORAGE_ACCOUNT, "acct"), (avro.STORAGE_ACCOUNT_KEY, "made-up")]:
+        spark.conf.set(key, value)
+    try:
+        dest = submit.main(["copy"], report=messages.append)
+    finally:
+        for key in avro.REQUIRED:
+            spark.conf.unset(key)
+    assert avro.read(spark, dest).count() == 5
+    with pytest.raises(ValueError):
+        submit.main(["copy"], report=messages.append)
