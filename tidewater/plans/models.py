@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import models as mo
+from tidewater.operators.ranking import competition_rank
 from tidewater.operators import regression as reg
 from tidewater.operators import splits
 from tidewater.plans.examples import EXAMPLES_SQL, lines
@@ -183,10 +184,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     board = board.select(
         "model_path", "model_id", F.coalesce(F.col("n"), F.lit(0)).alias("n"),
         F.when(F.col("n") > 0, F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("rmse"))
-    # Ranking needs one global order of the models; the window sorts the
-    # per-model rows (never examples) and can spill.
-    rank = F.rank().over(Window.orderBy(F.col("rmse").asc_nulls_last()))
-    return board.withColumn("rank", rank.cast("int"))
+    return competition_rank(board, "rmse")
 
 
 # SQL stating which saved models the validation sets aside, and why.
