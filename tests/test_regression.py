@@ -192,3 +192,42 @@ def test_holdout_calibration_covers_the_test_part(spark, tables):
     assert all(a["max_prediction"] <= b["min_prediction"] for a, b in zip(ordered, ordered[1:]))
     total = sum(r["n"] * r["mean_label"] for r in cal) / sum(r["n"] for r in cal)
     assert total == pytest.approx(scored.agg(F.avg("label")).first()[0], rel=1e-12)
+
+
+def test_training_reports_match_numpy(spark, tables):
+    from tidewater.plans import training
+
+    d = tables("0.01")
+    t = training.train(spark, d)
+    w, b = np.array(t.model.coefficients), t.model.intercept
+
+    def scored(part):
+        rows = part.select("file_path", "line_no", "label", "features").collect()
+        y = np.array([r["label"] for r in rows])
+        p = np.array([r["features"] for r in rows]) @ w + b
+        return rows, y, p
+
+    _, y, p = scored(t.train)
+    rmse = training.training_rmse(spark, d).first()
+    assert rmse["n"] == len(y) and rmse["rmse"] == pytest.approx(np.sqrt(np.mean((y - p) ** 2)))
+    r2 = training.training_r2(spark, d).first()["r2"]
+    assert r2 == pytest.approx(1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2))
+
+    rows, y, p = scored(t.test)
+    m = training.holdout_metrics(spark, d).first()
+    assert m["n"] == len(y)
+    assert m["rmse"] == pytest.approx(np.sqrt(np.mean((y - p) ** 2)))
+    assert m["mae"] == pytest.approx(np.mean(np.abs(y - p)))
+    by_file = {r["file_path"]: r for r in training.holdout_error_by_file(spark, d).collect()}
+    for f in {r["file_path"] for r in rows}:
+        mask = np.array([r["file_path"] == f for r in rows])
+        assert by_file[f]["n"] == mask.sum()
+        assert by_file[f]["rmse"] == pytest.approx(np.sqrt(np.mean((y[mask] - p[mask]) ** 2)))
+    top = training.top_holdout_residuals(spark, d).collect()
+    worst = np.sort(np.abs(y - p))[::-1][:100]
+    assert np.allclose([abs(r["residual"]) for r in top], worst, rtol=1e-9)
+    res = np.sort(y - p)
+    n = len(res)
+    for q in training.residual_quantiles_approx(spark, d).collect():
+        rank = np.searchsorted(res, q["residual"], side="right")
+        assert abs(rank - q["p"] * n) <= 0.01 * n + 1
