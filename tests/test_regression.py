@@ -231,3 +231,50 @@ def test_training_reports_match_numpy(spark, tables):
     for q in training.residual_quantiles_approx(spark, d).collect():
         rank = np.searchsorted(res, q["residual"], side="right")
         assert abs(rank - q["p"] * n) <= 0.01 * n + 1
+
+
+def test_grouped_fits_match_independent_solver(spark, tables):
+    import hashlib
+
+    from tidewater.plans import training
+
+    d = tables("0.01")
+    t = training.train(spark, d)
+    rows = t.train.select("file_path", "line_no", "label", "features").collect()
+    x = np.array([r["features"] for r in rows])
+    y = np.array([r["label"] for r in rows])
+
+    path = {(r["reg_param"], r["term"]): r["weight"]
+            for r in training.regularization_path(spark, d).collect()}
+    for lam in training.REG_PARAM_GRID:
+        w, b = _fista(x, y, lam=lam, iters=30000)
+        assert path[(lam, "intercept")] == pytest.approx(b, abs=1e-6)
+        assert np.allclose([path[(lam, str(j + 1))] for j in range(len(w))], w, atol=1e-6)
+
+    per_file = {}
+    for r in training.per_file_elastic_net(spark, d).collect():
+        per_file.setdefault(r["file_path"], {})[r["term"]] = r["weight"]
+    files = sorted({r["file_path"] for r in rows})
+    for f in files:
+        mask = np.array([r["file_path"] == f for r in rows])
+        if mask.sum() < 2:
+            assert f not in per_file
+            continue
+        w, b = _fista(x[mask], y[mask], iters=30000)
+        assert per_file[f]["intercept"] == pytest.approx(b, abs=1e-6)
+        assert np.allclose([per_file[f][str(j + 1)] for j in range(len(w))], w, atol=1e-6)
+
+    def fold(r):
+        h = hashlib.md5(f"fold:{r['file_path']}:{r['line_no']}".encode()).hexdigest()[:8]
+        return int(3 * int(h, 16) / 2 ** 32)
+
+    folds = np.array([fold(r) for r in rows])
+    cv = {r["reg_param"]: r for r in training.cross_validated_reg_param(spark, d).collect()}
+    for lam in training.REG_PARAM_GRID:
+        errs = []
+        for k in range(3):
+            w, b = _fista(x[folds != k], y[folds != k], lam=lam, iters=30000)
+            res = y[folds == k] - x[folds == k] @ w - b
+            errs.append(np.sqrt(np.mean(res ** 2)))
+        assert cv[lam]["mean_rmse"] == pytest.approx(np.mean(errs), rel=1e-6)
+    assert sum(r["best"] for r in cv.values()) == 1
