@@ -278,3 +278,17 @@ def test_grouped_fits_match_independent_solver(spark, tables):
             errs.append(np.sqrt(np.mean(res ** 2)))
         assert cv[lam]["mean_rmse"] == pytest.approx(np.mean(errs), rel=1e-6)
     assert sum(r["best"] for r in cv.values()) == 1
+
+
+def test_dosage_regression_matches_independent_solver(spark, tables):
+    from tidewater.plans import genotypes
+
+    d = tables("0.1")
+    rows, ids = genotypes.labeled_design(spark, d)
+    data = rows.collect()
+    x = np.array([r["vec"] for r in data])
+    y = np.array([r["label"] for r in data])
+    got = {r["term"]: r["weight"] for r in genotypes.dosage_elastic_net(spark, d).collect()}
+    w, b = _fista(x, y, iters=50000)
+    assert got["intercept"] == pytest.approx(b, abs=1e-6)
+    assert np.allclose([got[v] for v in ids], w, atol=1e-6)
