@@ -310,7 +310,9 @@ def test_competition_rank_matches_window(spark):
     rng = np.random.default_rng(11)
     values = [None if i % 17 == 0 else float(rng.integers(0, 40)) for i in range(500)]
     df = spark.createDataFrame(list(enumerate(values)), "id long, v double").repartition(7)
-    got = {r["id"]: r["rank"] for r in competition_rank(df, "v").collect()}
     want = {r["id"]: r["rank"] for r in df.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last()))).collect()}
-    assert got == want
+    for limit in (0, 10_000):
+        got = {r["id"]: r["rank"] for r in competition_rank(df, "v", single_task_limit=limit)
+               .collect()}
+        assert got == want

@@ -11,15 +11,28 @@ small row per partition on the driver), then join the ranks back.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import checkpoint_root
 
 
-def competition_rank(df: DataFrame, column: str, output: str = "rank") -> DataFrame:
-    """Append ``output``: 1 + rows with a smaller ``column`` value, nulls ranked last."""
+# Up to this many rows one sorted task is cheaper than the distributed rank.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
+def competition_rank(df: DataFrame, column: str, output: str = "rank",
+                     single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """Append ``output``: 1 + rows with a smaller ``column`` value, nulls ranked last.
+
+    The row count is checked first: up to ``single_task_limit`` rows a
+    window ranks them in one sorted task; above it the distributed rank
+    runs, so no task ever sorts more than the limit.
+    """
+    if df.count() <= single_task_limit:
+        order = Window.orderBy(F.col(column).asc_nulls_last())
+        return df.withColumn(output, F.rank().over(order).cast("int"))
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_count"))
     # The sorted partitions are read twice (totals, then ranks); a reliable
     # checkpoint pins their boundaries so both passes see the same ones.
