@@ -316,3 +316,27 @@ def test_competition_rank_matches_window(spark):
         got = {r["id"]: r["rank"] for r in competition_rank(df, "v", single_task_limit=limit)
                .collect()}
         assert got == want
+
+
+def test_approximate_location_queries_within_tolerance(spark, tables):
+    d = tables("0.1")
+    est = {r["day"]: r["devices"] for r in
+           locations.approx_distinct_devices_per_day(spark, d).collect()}
+    exact = {r["day"]: r["n"] for r in locations.records(spark, d).groupBy(
+        fx.utc_day("ts").alias("day")).agg(F.countDistinct("device_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+    q = {r["provider"]: r for r in locations.accuracy_quantiles_approx(spark, d).collect()}
+    f = locations.fixes(spark, d).where(F.col("accuracy_m").isNotNull())
+    values = {}
+    for r in f.select(fx.normalized_provider("provider").alias("p"), "accuracy_m").collect():
+        values.setdefault(r["p"], []).append(r["accuracy_m"])
+    for p, vs in values.items():
+        vs = np.sort(np.array(vs, dtype="float32"))
+        n = len(vs)
+        assert q[p]["n"] == n
+        for prob, key in ((0.5, "p50"), (0.9, "p90")):
+            lo = np.searchsorted(vs, np.float32(q[p][key]), side="left") + 1
+            hi = np.searchsorted(vs, np.float32(q[p][key]), side="right")
+            assert lo - 0.01 * n - 1 <= prob * n <= hi + 0.01 * n + 1
