@@ -340,3 +340,13 @@ def test_approximate_location_queries_within_tolerance(spark, tables):
             lo = np.searchsorted(vs, np.float32(q[p][key]), side="left") + 1
             hi = np.searchsorted(vs, np.float32(q[p][key]), side="right")
             assert lo - 0.01 * n - 1 <= prob * n <= hi + 0.01 * n + 1
+
+
+def test_random_split_covers_examples_with_the_right_share(spark, tables):
+    d = tables("0.01")
+    parts = examples.random_split(spark, d).collect()
+    keys = [(r["file_path"], r["line_no"]) for r in parts]
+    assert len(keys) == len(set(keys)) == examples.libsvm_scan(spark, d).count()
+    n = len(parts)
+    share = sum(r["part"] == 0 for r in parts) / n
+    assert abs(share - 0.7) <= 3 * math.sqrt(0.7 * 0.3 / n)
