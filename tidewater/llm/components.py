@@ -9,7 +9,7 @@ from tidewater.llm.tables import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (smallest node reachable) of every linked node.
+    """``node`` and ``root`` (smallest node reachable) of every linked node but the roots.
 
     ``links`` holds pairs of ids in its two columns, in any direction, repeated
     or not. Each round hangs all larger neighbours of a node under its smallest
