@@ -181,8 +181,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     suffixes = docs.join(spans, "doc_id").select("text", "spans").mapInPandas(
         _suffixes, "suffix long, content long, step int")
     once = suffixes.groupBy("suffix").agg(
-        F.count("*").alias("n"), F.min(F.struct("content", "step")).alias("at")).where("n = 1")
-    single = (once.groupBy("at.content").agg(F.collect_list("at.step").alias("single"))
+        F.count("*").alias("n"), F.min("content").alias("content"), F.min("step").alias("step")).where("n = 1")
+    single = (once.groupBy("content").agg(F.collect_list("step").alias("single"))
               .join(contents.where("n = 1").select("content"), "content"))
     ranges = live.join(single, "content", "left").groupBy("doc_id").agg(
         F.collect_list(F.struct("low", "high", "single")).alias("spans"))
