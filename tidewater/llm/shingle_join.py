@@ -143,13 +143,15 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
              .join(holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone")),
                    "doc_id", "left").fillna(0, ["alone"]).where(F.col("alone") <= F.col("n") - need))
     rare = (cells.join(holders.where("holders > 1").select("token", "holders"), "token")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
+            .groupBy("doc_id").agg(F.sum("holders").alias("common"),
+                                   F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
             .join(sizes, "doc_id")
-            .select("doc_id", "n", "alone", F.explode(F.slice(
+            .select("doc_id", "n", "alone", (F.col("common") / F.col("n")).alias("common"), F.explode(F.slice(
                 "shared", F.lit(1), (F.col("n") - need + 1 - F.col("alone")).cast("int"))).alias("cell")))
-    matrix = written(rare.select("doc_id", "n", "alone", F.col("cell.token").alias("token")), "token-rows")
+    matrix = written(rare.select("doc_id", "n", "alone", "common", F.col("cell.token").alias("token")), "token-rows")
 
-    typical = matrix.groupBy("token").agg(F.min(F.struct("alone", "doc_id")).alias("typical"))
+    # The document whose tokens are the commonest has the fewest changes of its own.
+    typical = matrix.groupBy("token").agg(F.max(F.struct("common", "doc_id")).alias("typical"))
     near = matrix.join(typical, "token").select(
         F.col("doc_id").alias("a"), F.col("typical.doc_id").alias("b")).where("a != b").distinct()
     links = written(_verified(near, sets, percent), "near-links")
