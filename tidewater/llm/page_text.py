@@ -5,8 +5,8 @@ page tokens without alternatives: fixed tags and texts, text slots, optional
 groups and repeated groups. It starts as one page and is aligned with further
 pages of the host: differing texts become slots, tokens that only one side has
 become optional, and neighbouring equal groups become one repeated group.
-Texts that stay fixed belong to the template and are left out of every page;
-slots inside menus, forms, adverts, comments and the like are left out too.
+Texts that stay fixed outside the article element belong to the template and
+are left out of every page; slots inside menus, forms, adverts, comments and the like are left out too.
 """
 
 from __future__ import annotations
@@ -151,7 +151,8 @@ def template_texts(pages: list[str]) -> list[str]:
     if not any(p.tag == "#text" and p.text is None for p in wrapper):
         return []
     return sorted({f"{p.path} {p.text}" for p in wrapper
-                   if p.tag == "#text" and p.text and not p.optional})
+                   if p.tag == "#text" and p.text and not p.optional
+                   and not set(_CONTENT) & set(p.path.split("/"))})
 
 
 def main_text(html: str, template: set[str]) -> str:

@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidewater.llm.fingerprints import Fingerprints
 from tidewater.llm.tables import written
@@ -190,7 +191,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(kept: pd.Series) -> pd.Series:
     """Decode remaining bytes, without the parts of characters that a cut left."""
     return kept.map(lambda b: b.decode("utf-8", "ignore"))
