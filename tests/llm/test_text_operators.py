@@ -215,11 +215,11 @@ def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><header>Top</header><div>Open from nine</div><main>"
             "<h1>Salt &amp; sand</h1><p>A <b>b</b>c{0}<br>d<p>e<form>q</form><div class='comments'><p>hi</div>"
             "<script>'</p>'</script></main><footer>F</footer>")
-    plain = "<body><div>Open from nine</div><div>Story {0}</div><div>ends</div><ul><li>x{0}<li>y</ul>"
+    plain = "<body><h2>Open from nine</h2><div>Story {0}</div><div>ends</div><ul><li>x{0}<li>y</ul>"
     pages = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [
         (8, None, None), (9, "http://b.example", "<body>plain<aside>no</aside>\n text")] + [
         (i, "http://c.example/", plain.format(i)) for i in range(10, 40)]
     found = _by_id(page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")))
     assert found[9][1:] == ("plain text", 10) and found[8][1:] == ("", 0)
     assert all(found[i][1] == f"Salt & sand A bc{i} d e" for i in range(8))
-    assert all(found[i][1].startswith(f"Story {i}") for i in range(10, 40))
+    assert all(found[i][1] == f"Story {i} ends x{i} y" for i in range(10, 40))
