@@ -43,23 +43,14 @@ def test_solution_is_the_minimizer(spark):
     assert all(a >= b - 1e-15 for a, b in zip(fit.objective_history, fit.objective_history[1:]))
 
 
-def test_numpy_and_sql_moments_agree(spark):
+def test_moments_agree_with_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 4))
     y = x @ [1, 2, 3, 4] + rng.normal(size=300)
-    df = _frame(spark, x, y)
-    by_numpy = reg.moments_from_row(reg.moments_frame(df, "features", "label", 4).first(), 4)
-    old = reg.SQL_MOMENTS_MAX_WIDTH
-    reg.SQL_MOMENTS_MAX_WIDTH = 40
-    try:
-        by_sql = reg.moments_from_row(reg.moments_frame(df, "features", "label", 4).first(), 4)
-    finally:
-        reg.SQL_MOMENTS_MAX_WIDTH = old
-    for a, b in ((by_numpy.mean_x, by_sql.mean_x), (by_numpy.cov_xy, by_sql.cov_xy),
-                 (by_numpy.cov_xx, by_sql.cov_xx)):
-        assert np.allclose(a, b, atol=1e-12)
-    assert by_numpy.n == by_sql.n == 300
-    assert np.allclose(by_numpy.cov_xx, np.cov(x.T, bias=True), atol=1e-12)
+    m = reg.moments_from_row(reg.moments_frame(_frame(spark, x, y), "features", "label", 4).first(), 4)
+    expected = np.cov(np.column_stack([x, y]).T, bias=True)
+    assert np.allclose(m.cov_xx, expected[:4, :4]) and np.allclose(m.cov_xy, expected[:4, 4])
+    assert np.isclose(m.var_y, expected[4, 4]) and np.isclose(m.mean_y, y.mean())
 
 
 def test_constant_feature_and_constant_label(spark):
@@ -292,3 +283,15 @@ def test_dosage_regression_matches_independent_solver(spark, tables):
     w, b = _fista(x, y, iters=50000)
     assert got["intercept"] == pytest.approx(b, abs=1e-6)
     assert np.allclose([got[v] for v in ids], w, atol=1e-6)
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e6, 1e8])
+def test_weights_do_not_depend_on_feature_means(spark, offset):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((400, 2))
+    y = 2.5 * x[:, 0] - x[:, 1] + 0.01 * rng.standard_normal(400)
+    df = spark.createDataFrame([((r + offset).tolist(), float(v)) for r, v in zip(x, y, strict=True)],
+                               "features array<double>, label double")
+    m = reg.moments(df, "features", "label", 2)
+    assert np.allclose(m.cov_xx, np.cov(x.T, bias=True), rtol=1e-6, atol=1e-7)
+    assert np.allclose(m.mean_x, x.mean(0) + offset)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 # One allele of a genotype: a decimal integer; a genotype: two alleles
 # separated by '|' (phased) or '/' (unphased).
-GENOTYPE_PATTERN = r"^([0-9]+)[|/]([0-9]+)$"
+GENOTYPE_PATTERN = r"^([0-9]+)[|/]([0-9]+)\z"
 ZERO_ALLELE = r"^0+$"
 
 

@@ -40,12 +40,6 @@ REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.8
 TOL = 1e-6
 
-# Widths up to this use SQL sum aggregates; wider ones use per-partition
-# NumPy cross products. The NumPy path measured faster even for narrow
-# inputs (one Arrow batch per partition against ~W^2/2 generated
-# aggregates), so it is the default everywhere.
-SQL_MOMENTS_MAX_WIDTH = 0
-
 
 @dataclass
 class Moments:
@@ -111,20 +105,13 @@ class LinearFit:
 
 # ---------------------------------------------------------------- moments
 
-def _sum_columns(features: str, label: str, width: int) -> list[Column]:
-    """Raw sums: n, sum y, sum y^2, sum x_j, sum x_j y, sum x_j x_k (j <= k)."""
-    f = F.col(features)
-    y = F.col(label).cast("double")
-    xs = [f.getItem(j) for j in range(width)]
-    cols = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
-    cols += [F.sum(x).alias(f"sx{j}") for j, x in enumerate(xs)]
-    cols += [F.sum(x * y).alias(f"sxy{j}") for j, x in enumerate(xs)]
-    cols += [F.sum(xs[j] * xs[k]).alias(f"sxx{j}_{k}")
-             for j in range(width) for k in range(j, width)]
-    return cols
+def _shift(df: DataFrame, features: str, label: str, width: int) -> np.ndarray:
+    """Means of the features and the label, or 0 where there is none."""
+    row = df.agg(*[F.avg(F.get(features, F.lit(j))) for j in range(width)], F.avg(label)).first()
+    return np.nan_to_num(np.array([v or 0.0 for v in row], float), posinf=0.0, neginf=0.0)
 
 
-def _partial_sums(features: str, label: str, width: int, by: list[str]):
+def _partial_sums(features: str, label: str, width: int, by: list[str], shift: np.ndarray):
     def run(batches):
         acc: dict = {}
         for pdf in batches:
@@ -134,8 +121,9 @@ def _partial_sums(features: str, label: str, width: int, by: list[str]):
             for key, g in groups:
                 x = np.stack(g[features].to_numpy()).astype("float64").reshape(len(g), width)
                 y = g[label].to_numpy(dtype="float64")
-                sums = np.concatenate([[len(g), y.sum(), (y * y).sum()], x.sum(0), x.T @ y,
-                                       (x.T @ x).ravel()])
+                dx, dy = x - shift[:width], y - shift[width]
+                sums = np.concatenate([[len(g), dy.sum(), (dy * dy).sum()], dx.sum(0), dx.T @ dy,
+                                       (dx.T @ dx).ravel()])
                 lo = np.append(x.min(0), y.min())
                 hi = np.append(x.max(0), y.max())
                 # Arrow turns NaN into null on the way back, and sums skip
@@ -158,7 +146,7 @@ def _sum_length(width: int) -> int:
 
 def moments_frame(df: DataFrame, features: str, label: str, width: int,
                   by: list[str] | None = None) -> DataFrame:
-    """One row per group: ``n``, raw ``sums`` and the ranges ``lo``/``hi``.
+    """One row per group: ``n``, shifted ``sums`` and the ranges ``lo``/``hi``.
 
     ``sums`` holds n, sum y, sum y^2, sum x_j, sum x_j y and the row-major
     W x W sums x_j x_k; ``lo``/``hi`` hold the minimum and maximum of every
@@ -168,39 +156,16 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     Per-partition NumPy cross products are reduced with a shuffle keyed by
     group and position (sums for the sums, min and max for the ranges), so
     no single task or the driver ever holds more than one W x W matrix per
-    group. Narrow inputs can instead use generated SQL sum aggregates.
+    group. All sums are of differences from ``shift``, the overall means, so
+    that features with a large mean and a small spread keep their precision.
     """
     by = list(by or [])
     k = _sum_length(width)
-    if width <= SQL_MOMENTS_MAX_WIDTH:
-        y = F.col(label).cast("double")
-        xs = [F.col(features).getItem(j) for j in range(width)]
-        agg = df.groupBy(*by).agg(
-            *_sum_columns(features, label, width),
-            *[F.min(x).alias(f"lo{j}") for j, x in enumerate(xs)],
-            *[F.max(x).alias(f"hi{j}") for j, x in enumerate(xs)],
-            F.min(y).alias("lo_y"), F.max(y).alias("hi_y"),
-            F.count_if(y.isNull() | F.isnan(y) | (F.abs(y) == F.lit(float("inf")))
-                       | ~F.forall(features, lambda v: v.isNotNull() & ~F.isnan(v)
-                                   & (F.abs(v) < F.lit(float("inf"))))).alias("bad"))
-
-        def sxx(j: int, k2: int) -> Column:
-            return F.col(f"sxx{min(j, k2)}_{max(j, k2)}")
-
-        sums = ([F.col("n").cast("double"), F.col("sy"), F.col("syy")]
-                + [F.col(f"sx{j}") for j in range(width)]
-                + [F.col(f"sxy{j}") for j in range(width)]
-                + [sxx(j, k2) for j in range(width) for k2 in range(width)])
-        return agg.select(
-            *by, "n", F.array(*sums).cast("array<double>").alias("sums"),
-            F.array(*[F.col(f"lo{j}") for j in range(width)], F.col("lo_y"))
-            .cast("array<double>").alias("lo"),
-            F.array(*[F.col(f"hi{j}") for j in range(width)], F.col("hi_y"))
-            .cast("array<double>").alias("hi"), F.col("bad").cast("double").alias("bad"))
+    shift = _shift(df, features, label, width)
     schema = T.StructType([df.schema[c] for c in by]
                           + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
     partial = df.select(*by, features, label).mapInPandas(
-        _partial_sums(features, label, width, by), schema)
+        _partial_sums(features, label, width, by, shift), schema)
     exploded = partial.select(*by, F.posexplode("stats").alias("pos", "v"))
     reduced = exploded.groupBy(*by, "pos").agg(
         F.when(F.col("pos") < k, F.sum("v"))
@@ -213,6 +178,7 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     return packed.select(
         *by, F.get(s, F.lit(0)).cast("bigint").alias("n"),
         F.slice(s, 1, k).alias("sums"),
+        F.array(*[F.lit(float(v)) for v in shift]).alias("shift"),
         F.slice(s, k + 1, width + 1).alias("lo"),
         F.slice(s, k + width + 2, width + 1).alias("hi"),
         F.get(s, F.lit(k + 2 * width + 2)).alias("bad"))
@@ -223,10 +189,6 @@ def _vector(value, shape) -> np.ndarray:
     return np.asarray([np.nan if v is None else v for v in data], dtype="float64").reshape(shape)
 
 
-def _scalar(value) -> float:
-    return float("nan") if value is None else float(value)
-
-
 def moments_from_row(row, width: int) -> Moments:
     """Means and covariances from one row of :func:`moments_frame`.
 
@@ -245,7 +207,8 @@ def moments_from_row(row, width: int) -> Moments:
     sxy = sums[3 + width:3 + 2 * width]
     sxx = sums[3 + 2 * width:].reshape(width, width)
     mean_x, mean_y = sx / n, sy / n
-    m = Moments(n=n, mean_x=mean_x, mean_y=float(mean_y),
+    shift = _vector(row["shift"], (width + 1,))
+    m = Moments(n=n, mean_x=mean_x + shift[:width], mean_y=float(mean_y + shift[width]),
                 cov_xx=sxx / n - np.outer(mean_x, mean_x),
                 cov_xy=sxy / n - mean_x * mean_y,
                 var_y=float(syy / n - mean_y * mean_y),
@@ -340,6 +303,8 @@ def solve_elastic_net(m: Moments, reg_param: float = REG_PARAM,
         history.append(objective())
         if biggest < tol:
             break
+    else:
+        raise RuntimeError(f"the fit did not converge in {max_sweeps} sweeps")
     coef[active] = beta * s_y / sa
     intercept = float(m.mean_y - coef @ m.mean_x)
     return LinearFit(intercept=intercept, coefficients=coef.tolist(), iterations=sweeps,

@@ -55,7 +55,8 @@ def random_part(df: DataFrame, weights: list[float], seed: int, output: str = "p
     Like ``randomSplit``, membership depends on partitioning.
     """
     total = float(sum(weights))
-    u = F.rand(seed)
+    # In a column of its own: each use of the expression would draw anew.
+    u = F.col("_draw")
     expr = None
     cumulative = 0.0
     for i, w in enumerate(weights[:-1]):
@@ -63,9 +64,5 @@ def random_part(df: DataFrame, weights: list[float], seed: int, output: str = "p
         expr = (F.when(u < F.lit(cumulative), F.lit(i)) if expr is None
                 else expr.when(u < F.lit(cumulative), F.lit(i)))
     last = F.lit(len(weights) - 1)
-    return df.withColumn(output, last if expr is None else expr.otherwise(last))
-
-
-def random_split(df: DataFrame, weights: list[float], seed: int) -> list[DataFrame]:
-    """Spark's ``randomSplit``: a list of disjoint DataFrames."""
-    return df.randomSplit(weights, seed)
+    return df.withColumn("_draw", F.rand(seed)).withColumn(
+        output, last if expr is None else expr.otherwise(last)).drop("_draw")

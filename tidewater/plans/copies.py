@@ -48,10 +48,10 @@ def verify_copy(source: DataFrame, destination: DataFrame) -> DataFrame:
     joined = a.join(b, a["row"].eqNullSafe(b["row"]), "full_outer")
     ca, cb = F.coalesce(F.col("a"), F.lit(0)), F.coalesce(F.col("b"), F.lit(0))
     return joined.agg(
-        F.sum(ca).cast("bigint").alias("source_rows"),
-        F.sum(cb).cast("bigint").alias("destination_rows"),
-        F.sum(F.greatest(ca - cb, F.lit(0))).cast("bigint").alias("missing"),
-        F.sum(F.greatest(cb - ca, F.lit(0))).cast("bigint").alias("extra"))
+        F.coalesce(F.sum(ca), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum(cb), F.lit(0)).cast("bigint").alias("destination_rows"),
+        F.coalesce(F.sum(F.greatest(ca - cb, F.lit(0))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.greatest(cb - ca, F.lit(0))), F.lit(0)).cast("bigint").alias("extra"))
 
 
 def schema_report(spark: SparkSession, source: DataFrame, copy: DataFrame) -> DataFrame:

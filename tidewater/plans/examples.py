@@ -115,9 +115,8 @@ def _per_feature(spark: SparkSession, sparse: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stored"),
         F.count_if(F.col("e.vals") != 0).alias("nonzero"),
         F.min("e.vals").alias("lo"), F.max("e.vals").alias("hi"),
-        F.sum("e.vals").alias("sx"),
-        F.sum(F.col("e.vals") * F.col("e.vals")).alias("sxx"),
-        F.sum(F.col("e.vals") * F.col("label")).alias("sxy"))
+        F.avg("e.vals").alias("mx"), F.avg("label").alias("ml"),
+        F.var_pop("e.vals").alias("vx"), F.covar_pop("e.vals", "label").alias("cxl"))
     width = F.col("w")
     idx = totals.select(
         "n", "my", "vy",
@@ -126,6 +125,7 @@ def _per_feature(spark: SparkSession, sparse: DataFrame) -> DataFrame:
     df = idx.join(per, "feature_index", "left")
     n = F.col("n").cast("double")
     stored = F.coalesce(F.col("stored"), F.lit(0))
+    share = stored / n
     # A feature is constant when every example has the same value, counting
     # absent indices as 0; its variance is then exactly 0 and its mean that
     # value, whatever rounding the sums carry.
@@ -134,10 +134,12 @@ def _per_feature(spark: SparkSession, sparse: DataFrame) -> DataFrame:
         (stored == 0) | ((F.col("lo") == 0) & (F.col("hi") == 0)))
     mean = (F.when(constant & all_stored, F.col("lo"))
             .when(constant, F.lit(0.0))
-            .otherwise(F.coalesce(F.col("sx"), F.lit(0.0)) / n))
+            .otherwise(F.col("mx") * share))
+    # Centred moments of the stored entries, combined with those of the zeros:
+    # subtracting squares of sums would lose small spreads around large means.
     var = F.when(constant, F.lit(0.0)).otherwise(
-        F.greatest(F.coalesce(F.col("sxx"), F.lit(0.0)) / n - mean * mean, F.lit(0.0)))
-    cov = F.coalesce(F.col("sxy"), F.lit(0.0)) / n - mean * F.col("my")
+        share * (F.col("vx") + (1 - share) * F.col("mx") * F.col("mx")))
+    cov = share * (F.col("cxl") + F.col("mx") * (F.col("ml") - F.col("my")))
     sd = F.sqrt(var)
     return df.select(
         F.col("feature_index").cast("int").alias("feature_index"),

@@ -35,7 +35,7 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # One feature token: a decimal index, a colon and a number.
 TOKEN_PATTERN = r"[0-9]+:" + NUMBER_PATTERN
 # The part of a line after the label: tokens separated by spaces or tabs.
-FEATURES_PATTERN = r"^(?:" + TOKEN_PATTERN + r"(?:[ \t]+" + TOKEN_PATTERN + r")*)?$"
+FEATURES_PATTERN = r"^(?:" + TOKEN_PATTERN + r"(?:[ \t]+" + TOKEN_PATTERN + r")*)?\z"
 # Indices and values pulled out of a well-formed feature part.
 INDEX_EXTRACT = r"(?:^|[ \t])([0-9]+):"
 VALUE_EXTRACT = r":(" + NUMBER_PATTERN + r")"
@@ -85,7 +85,7 @@ def classify(df: DataFrame, line_col: str = "line") -> DataFrame:
     df = df.select("*", t.alias("_t"), parts.getItem(0).alias("_l"),
                    F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("")).alias("_r"))
     skipped = (F.col("_t") == "") | F.col("_t").startswith("#")
-    lab = F.when(F.col("_l").rlike("^" + NUMBER_PATTERN + "$"), F.col("_l").try_cast("double"))
+    lab = F.when(F.col("_l").rlike("^" + NUMBER_PATTERN + r"\z"), F.col("_l").try_cast("double"))
     shape_ok = F.col("_r").rlike(FEATURES_PATTERN)
     idx = F.when(shape_ok, F.regexp_extract_all("_r", F.lit(INDEX_EXTRACT), 1)
                  .try_cast("array<int>"))
