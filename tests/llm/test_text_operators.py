@@ -211,6 +211,20 @@ def test_embedding_links(spark):
     assert _by_id(embedding_dedup.embedding_groups(df)) == expected
 
 
+def test_embedding_links_between_tight_groups(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    centres = np.eye(16)[[0] * 20 + [1] * 20 + [5] * 20]
+    centres[20:40] = 0.93 * np.eye(16)[0] + (1 - 0.93 ** 2) ** 0.5 * np.eye(16)[1]
+    vectors = centres + 0.002 * rng.standard_normal((60, 16))
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    expected = {i: (39, 0, i == 0) if i < 40 else (19, 40, i == 40) for i in range(60)}
+    assert _by_id(embedding_dedup.embedding_groups(df)) == expected
+    monkeypatch.setattr(embedding_dedup, "AUDIT_RECALL", 1.1)
+    monkeypatch.setattr(embedding_dedup, "MAX_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="incomplete"):
+        embedding_dedup.embedding_groups(df)
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><header>Top</header><div>Open from nine</div><main>"
             "<h1>Salt &amp; sand</h1><p>A <b>b</b>c{0}<br>d<p>e<form>q</form><div class='comments'><p>hi</div>"

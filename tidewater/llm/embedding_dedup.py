@@ -2,11 +2,13 @@
 
 Every vector keeps a short list of its closest known neighbours. Lists start
 from vectors that lie close together in a few random orders and improve by
-comparing neighbours of neighbours with each other, until an audit of sampled
-vectors against all vectors finds enough of their true links. Links above the
-threshold join vectors into components. A short list is saturated when more
-links exist than it holds, so each vector is finally compared with its whole
-component, in blocks, which counts all its links without listing them.
+comparing neighbours of neighbours with each other. Links above the threshold
+join vectors into components. A list full of links hides those beyond it, so
+such a vector also keeps its closest neighbours outside its own component, and
+whatever a comparison links stays linked. Rounds go on until one joins nothing
+more and an audit of sampled vectors against all vectors finds enough of their
+true links. Each vector is finally compared with its whole component, in
+blocks, which counts all its links without listing them.
 """
 
 from __future__ import annotations
@@ -30,25 +32,57 @@ AUDITED = 256
 AUDIT_RECALL = 0.97
 MAX_ROUNDS = 8
 
-_EDGES = "a long, b long, cosine double"
+# What an entry is: one of the closest, one of the closest outside the component
+# of ``a``, or a link between two components.
+CLOSEST, OUTSIDE, JOINING = range(3)
+_EDGES = "a long, b long, cosine double, kind int"
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy())
 
 
-def _closest(ids: np.ndarray, vectors: np.ndarray, count: int) -> pd.DataFrame:
-    """The closest ``count`` others of each vector in a block."""
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect all that the links of a block connect."""
+    left = linked.any(axis=1)
+    nodes, parents = [], []
+    for start in np.flatnonzero(left):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            parent = reached.pop()
+            new = np.flatnonzero(linked[parent] & left)
+            left[new] = False
+            nodes.extend(new)
+            parents.extend([parent] * len(new))
+            reached.extend(new)
+    return np.array(nodes, np.int64), np.array(parents, np.int64)
+
+
+def _compared(ids: np.ndarray, roots: np.ndarray, vectors: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Columns of the entries that comparing a block with itself gives."""
     cosine = vectors @ vectors.T
     np.fill_diagonal(cosine, -2)
-    count = min(count, len(ids) - 1)
-    best = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
-    return pd.DataFrame({
-        "a": np.repeat(ids, count), "b": ids[best].ravel(),
-        "cosine": np.take_along_axis(cosine, best, axis=1).ravel()})
-
-
-def _first_lists(nodes: DataFrame) -> DataFrame:
+    count = min(NEIGHBOURS, len(ids) - 1)
+    linked, other = cosine >= threshold, roots[:, None] != roots
+    full = np.flatnonzero(linked.sum(axis=1) >= NEIGHBOURS)
+    found = []
+    for kind, rows, near in ((CLOSEST, np.arange(len(ids)), cosine),
+                             (OUTSIDE, full, np.where(other[full], cosine[full], -2))):
+        best = np.argpartition(-near, count - 1, axis=1)[:, :count]
+        value = np.take_along_axis(near, best, axis=1).ravel()
+        found.append((np.repeat(rows, count)[value > -2], best.ravel()[value > -2], kind))
+    found.append((*_spanning(linked & other), JOINING))
+    a, b = (np.concatenate([x[i] for x in found]) for i in (0, 1))
+    return [ids[a], ids[b], cosine[a, b], np.repeat([x[2] for x in found], [len(x[0]) for x in found])]
+
+
+def _frame(found: list[list[np.ndarray]]) -> pd.DataFrame:
+    columns = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pd.DataFrame(dict(zip(("a", "b", "cosine", "kind"), columns, strict=True)))
+
+
+def _first_lists(nodes: DataFrame, threshold: float) -> DataFrame:
     """Neighbours within windows of several random orders."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,61 +100,81 @@ def _first_lists(nodes: DataFrame) -> DataFrame:
             ids = np.concatenate([ids, batch.id.to_numpy()])
             vectors = new if vectors is None else np.concatenate([vectors, new])
             while len(ids) >= BLOCK:
-                yield _closest(ids[:BLOCK], vectors[:BLOCK], NEIGHBOURS)
+                yield _frame([_compared(ids[:BLOCK], ids[:BLOCK], vectors[:BLOCK], threshold)])
                 ids, vectors = ids[BLOCK // 2:], vectors[BLOCK // 2:]
         if len(ids) > 1:
-            yield _closest(ids, vectors, NEIGHBOURS)
+            yield _frame([_compared(ids, ids, vectors, threshold)])
 
     placed = nodes.mapInPandas(place, "id long, vector array<double>, order int, code long")
-    return placed.repartitionByRange("order", "code", "id").sortWithinPartitions(
-        "order", "code", "id").mapInPandas(windows, _EDGES)
+    return _lists(placed.repartitionByRange("order", "code", "id").sortWithinPartitions(
+        "order", "code", "id").mapInPandas(windows, _EDGES))
 
 
 def _lists(edges: DataFrame) -> DataFrame:
-    """Keep the closest neighbours of each vector."""
-    entry = F.array_distinct(F.collect_list(F.struct("cosine", "b")))
-    near = edges.where("a != b").groupBy("a").agg(
-        F.slice(F.sort_array(entry, asc=False), 1, NEIGHBOURS).alias("near"))
-    return near.select("a", F.explode("near").alias("n")).select("a", "n.b", "n.cosine")
+    """Keep the closest neighbours of each vector, and every link between components."""
+    entries = F.sort_array(F.array_distinct(F.collect_list(F.struct("cosine", "b"))), asc=False)
+    near = edges.groupBy("a", "kind").agg(entries.alias("near")).withColumn(
+        "near", F.when(F.col("kind") == JOINING, F.col("near")).otherwise(F.slice("near", 1, NEIGHBOURS)))
+    return near.select("a", "kind", F.explode("near").alias("n")).select("a", "n.b", "n.cosine", "kind")
 
 
-def _improved(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _improved(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Compare the neighbours of each vector, in both directions, with each other."""
-    back = _lists(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
-    around = edges.union(back).select("a", F.col("b").alias("id")).distinct()
+    ahead = edges.where(F.col("kind") != JOINING)
+    back = _lists(ahead.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "kind"))
+    around = ahead.union(back).select("a", F.col("b").alias("id")).distinct()
     around = around.union(nodes.select(F.col("id").alias("a"), "id"))
     local = around.join(nodes, "id").groupBy("a").agg(
-        F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"))
+        F.collect_list(F.struct("id", "root", "vector")).alias("near")).select(
+        "near.id", "near.root", "near.vector")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_closest(np.asarray(ids), np.stack(vectors), NEIGHBOURS)
-                     for ids, vectors in zip(batch.ids, batch.vectors, strict=True) if len(ids) > 1]
+            found = [_compared(np.asarray(ids), np.asarray(roots), np.stack(vectors), threshold)
+                     for ids, roots, vectors in zip(batch.id, batch.root, batch.vector, strict=True) if len(ids) > 1]
             if found:
-                yield pd.concat(found).drop_duplicates(["a", "b"])
+                yield _frame(found).drop_duplicates(["a", "b", "kind"])
 
-    return _lists(edges.union(local.select("ids", "vectors").mapInPandas(compare, _EDGES)))
+    return _lists(local.mapInPandas(compare, _EDGES))
 
 
-def _audited_recall(nodes: DataFrame, roots: DataFrame, threshold: float) -> float:
-    """Share of the true links of sampled vectors that lie within one component."""
-    sample = nodes.join(roots, nodes.id == roots.node, "left").select(
-        "id", "vector", F.coalesce("root", "id").alias("root"))
-    queries = sample.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
-    if queries.empty:
-        return 1.0
-    vectors = _matrix(queries.vector)
+def _audited(nodes: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Links of sampled vectors with all vectors: their number and one of them for each component."""
+    queries = nodes.orderBy(F.xxhash64("id", F.lit(turn))).limit(AUDITED).toPandas()
+    vectors = _matrix(queries.vector) if len(queries) else None
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = _matrix(batch.vector) @ vectors.T >= threshold
             linked &= batch.id.to_numpy()[:, None] != queries.id.to_numpy()
-            same = batch.root.to_numpy()[:, None] == queries.root.to_numpy()
-            yield pd.DataFrame({"links": [linked.sum()], "found": [(linked & same).sum()]})
-
-    links, found = sample.mapInPandas(compare, "links long, found long").agg(
-        F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+            b, a = np.nonzero(linked)
+            found = pd.DataFrame({"a": queries.id.to_numpy()[a], "b": batch.id.to_numpy()[b],
+                                  "root": batch.root.to_numpy()[b], "own": queries.root.to_numpy()[a]})
+            found = found.groupby(["a", "root", "own"], as_index=False).agg(b=("b", "min"), links=("b", "size"))
+            yield found.assign(joined=found.root == found.own)[["a", "b", "links", "joined"]]
+
+    return nodes.mapInPandas(compare, "a long, b long, links long, joined boolean")
+
+
+def _components(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``root`` of all linked vectors but the roots."""
+    edges = written(_first_lists(vectors, threshold), "neighbours")
+    roots = connected_components(edges.where(F.col("kind") == JOINING).select("a", "b"))
+    for turn in range(MAX_ROUNDS):
+        nodes = vectors.join(roots, vectors.id == roots.node, "left").select(
+            "id", "vector", F.coalesce("root", "id").alias("root"))
+        edges = written(_improved(edges, nodes, threshold), "neighbours")
+        audited = written(_audited(nodes, threshold, turn), "audited-links")
+        joining = edges.where(F.col("kind") == JOINING).select("a", "b")
+        links, found = audited.agg(F.sum("links"), F.sum(F.when(F.col("joined"), F.col("links")))).first()
+        settled = joining.isEmpty() and (found or 0) >= AUDIT_RECALL * (links or 0)
+        missed = audited.where("NOT joined").select("a", "b")
+        if not settled or found != links:
+            roots = connected_components(roots.select("node", "root").union(joining).union(missed))
+        if settled:
+            return roots
+    raise RuntimeError(f"links between vectors are still incomplete after {MAX_ROUNDS} rounds: "
+                       f"the last audit found {found or 0} of {links or 0} within components")
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
@@ -164,7 +218,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD) -> Dat
     Equal vectors are compared once. An empty table gives an empty result.
 
     Returns one row per vector: ``vec_id, n_links, component_id`` (smallest
-    ``vec_id`` reachable by links) and ``kept``.
+    ``vec_id`` reachable by links) and ``kept``. Raises an error if the search
+    for links does not settle.
     """
     raw = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"),
                             F.col("embedding").cast("array<double>").alias("vector"))
@@ -176,15 +231,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD) -> Dat
     classes = unit.groupBy("content").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     nodes = written(unit.join(classes, "content").where("vec_id = id").select(
         "id", "vector", "copies"), "distinct-vectors")
-    vectors = nodes.select("id", "vector")
-
-    edges = written(_lists(_first_lists(vectors)), "neighbours")
-    for _ in range(MAX_ROUNDS):
-        edges = written(_improved(edges, vectors), "neighbours")
-        roots = connected_components(edges.where(F.col("cosine") >= threshold).select("a", "b"))
-        if _audited_recall(vectors, roots, threshold) >= AUDIT_RECALL:
-            break
-
+    roots = _components(nodes.select("id", "vector"), threshold)
     linked = roots.union(roots.select("root", "root").distinct())
     members = nodes.join(linked, nodes.id == linked.node).drop("node")
     counted = classes.join(_link_counts(members, threshold), "id", "left").join(
