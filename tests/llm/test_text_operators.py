@@ -225,6 +225,13 @@ def test_embedding_links_between_tight_groups(spark, monkeypatch):
         embedding_dedup.embedding_groups(df)
 
 
+def test_small_components_share_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 2)
+    members = spark.range(40000).selectExpr("id", "id - id % 2 AS root", "1L AS copies", "array(1D) AS vector")
+    sizes = embedding_dedup._placed(members).groupBy("part", "low", "high").count()
+    assert sizes.agg(F.sum("count"), F.max("count") < 30).first() == (40000, True)
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><header>Top</header><div>Open from nine</div><main>"
             "<h1>Salt &amp; sand</h1><p>A <b>b</b>c{0}<br>d<p>e<form>q</form><div class='comments'><p>hi</div>"

@@ -177,14 +177,24 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
                        f"the last audit found {found or 0} of {links or 0} within components")
 
 
-def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """Links of each vector within its component, counted in pairs of blocks."""
+def _placed(members: DataFrame) -> DataFrame:
+    """Vectors dealt to the groups (``part, low, high``) that are compared at once."""
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    # Components of one block share a task with others, large ones spread over pairs of blocks.
+    # Components of one block share a group with others, about a block of vectors in all,
+    # large ones spread over pairs of blocks.
+    groups = members.count() // BLOCK + 1
+    shared = -1 - F.pmod(F.xxhash64("root"), F.lit(groups))
     placed = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).select(
         "id", "vector", "copies", "root", "block",
-        F.when(F.col("blocks") > 1, F.col("root")).otherwise(-1 - F.pmod(F.xxhash64("root"), F.lit(997))).alias("part"),
+        F.when(F.col("blocks") > 1, F.col("root")).otherwise(shared).alias("part"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return placed.select(
+        "id", "vector", "copies", "root", "block", "part",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
+    """Links of each vector within its component, counted in pairs of blocks."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         vectors, root, block = _matrix(rows.vector), rows.root.to_numpy(), rows.block.to_numpy()
@@ -201,11 +211,8 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
                 total[b] += copies[own] @ linked
         return pd.DataFrame({"id": rows.id, "links": total})
 
-    return placed.select(
-        "id", "vector", "copies", "root", "block", "part",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-    ).groupBy("part", "low", "high").applyInPandas(count, "id long, links long").groupBy("id").agg(
-        F.sum("links").alias("links"))
+    return _placed(members).groupBy("part", "low", "high").applyInPandas(count, "id long, links long").groupBy(
+        "id").agg(F.sum("links").alias("links"))
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
