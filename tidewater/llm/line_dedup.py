@@ -108,25 +108,28 @@ def within_edits(a: str, b: str, limit: int) -> bool:
 
 
 def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Group the distinct lines of all documents that lie within ``edits`` edits.
+    """Group the lines of all documents that lie within ``edits`` edits.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Lines
     end at line feeds; lines of white space only and null texts have none.
     Lines under 20 characters are grouped only when equal. An empty table
     gives an empty result.
 
-    Returns one row per distinct line: ``content`` (its digest), ``doc_id`` and
-    ``line_no`` of its first place, ``n_places``, ``n_chars``, ``group_doc_id``
-    and ``group_line_no`` (first place of any line of its group) and ``kept``.
+    Returns one row per place of a line: ``doc_id, line_no, content`` (the line's
+    digest), ``n_places`` (of equal lines), ``n_chars``, ``group_doc_id`` and
+    ``group_line_no`` (first place of any line of its group) and ``kept``, which
+    holds for that first place only.
     """
     places = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(
         F.split("text", "\n")).alias("line_no", "line")).where(F.trim(F.translate("line", "\t\r\x0b\f", "")) != "")
-    lines = places.groupBy(F.sha2("line", 256).alias("content")).agg(
+    places = places.withColumn("content", F.sha2("line", 256))
+    lines = places.groupBy("content").agg(
         F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("n_places"))
-    # The place of a line is its id: document number and line number in one.
-    line_id = F.shiftleft("first.doc_id", 24) + F.col("first.line_no")
-    lines = written(lines.select("content", "first.*", "n_places", line_id.alias("line_id"),
-                                 F.char_length("first.line").alias("n_chars")), "distinct-lines")
+    # The first place of a line is its id: document number and line number in one.
+    place_id = F.shiftleft("doc_id", 24) + F.col("line_no")
+    lines = written(lines.select("content", "first.*", "n_places").select(
+        "content", "line", "n_places", place_id.alias("line_id"), F.char_length("line").alias("n_chars")),
+        "distinct-lines")
     long = lines.where(F.col("n_chars") >= LEAST_CHARS).select("line_id", "line")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,11 +154,11 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     near = pairs.join(long.toDF("a", "left"), "a").join(long.toDF("b", "right"), "b").mapInPandas(
         compare, "a long, b long")
     roots = connected_components(near)
-    root = F.coalesce("root", "line_id")
-    return lines.join(roots, lines.line_id == roots.node, "left").select(
-        "content", "doc_id", "line_no", "n_places", "n_chars",
-        F.shiftright(root, 24).alias("group_doc_id"), (root % (1 << 24)).cast("int").alias("group_line_no"),
-        (root == F.col("line_id")).alias("kept"))
+    groups = lines.join(roots, lines.line_id == roots.node, "left").select(
+        "content", "n_places", "n_chars", F.coalesce("root", "line_id").alias("root"))
+    return places.select("doc_id", "line_no", "content").join(groups, "content").select(
+        "doc_id", "line_no", "content", "n_places", "n_chars", F.shiftright("root", 24).alias("group_doc_id"),
+        (F.col("root") % (1 << 24)).cast("int").alias("group_line_no"), (F.col("root") == place_id).alias("kept"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
