@@ -312,10 +312,19 @@ def test_competition_rank_matches_window(spark):
     df = spark.createDataFrame(list(enumerate(values)), "id long, v double").repartition(7)
     want = {r["id"]: r["rank"] for r in df.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last()))).collect()}
-    for limit in (0, 10_000):
-        got = {r["id"]: r["rank"] for r in competition_rank(df, "v", single_task_limit=limit)
-               .collect()}
-        assert got == want
+    ranked = competition_rank(df, "v")
+    assert {r["id"]: r["rank"] for r in ranked.collect()} == want
+    assert "Window" not in ranked._jdf.queryExecution().toString()
+
+
+def test_competition_rank_of_values_that_change_when_recomputed(spark):
+    from tidewater.operators.ranking import competition_rank
+
+    value = F.when(F.col("id") < 2, F.lit(float("nan"))).when(F.col("id") > 2, F.rand())
+    rows = competition_rank(spark.range(50).select("id", value.alias("v")), "v").collect()
+    numbers = sorted(r["v"] for r in rows if r["id"] > 2)
+    assert len(rows) == 50
+    assert all(r["rank"] == (numbers.index(r["v"]) + 1 if r["id"] > 2 else 48 if r["id"] < 2 else 50) for r in rows)
 
 
 def test_approximate_location_queries_within_tolerance(spark, tables):

@@ -10,33 +10,25 @@ small row per partition on the driver), then join the ranks back.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import checkpoint_root
 
 
-# Up to this many rows one sorted task is cheaper than the distributed rank.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
-def competition_rank(df: DataFrame, column: str, output: str = "rank",
-                     single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def competition_rank(df: DataFrame, column: str, output: str = "rank") -> DataFrame:
     """Append ``output``: 1 + rows with a smaller ``column`` value, nulls ranked last.
 
-    The row count is checked first: up to ``single_task_limit`` rows a
-    window ranks them in one sorted task; above it the distributed rank
-    runs, so no task ever sorts more than the limit.
+    The rows are checkpointed first, so the values that are ranked and those
+    that the ranks are joined to are the same to the last bit.
     """
-    if df.count() <= single_task_limit:
-        order = Window.orderBy(F.col(column).asc_nulls_last())
-        return df.withColumn(output, F.rank().over(order).cast("int"))
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_count"))
     # The sorted partitions are read twice (totals, then ranks); a reliable
     # checkpoint pins their boundaries so both passes see the same ones.
-    checkpoint_root(df.sparkSession)
     ordered = (counts.orderBy(F.col(column).asc_nulls_last())
                .withColumn("_part", F.spark_partition_id())
                .checkpoint(eager=True))
@@ -51,14 +43,16 @@ def competition_rank(df: DataFrame, column: str, output: str = "rank",
 
     def ranks(batches):
         seen: dict = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            part = int(pdf["_part"].iloc[0])
-            before = offsets[part] + seen.get(part, 0)
-            smaller = before + pdf["_count"].cumsum() - pdf["_count"]
-            seen[part] = seen.get(part, 0) + int(pdf["_count"].sum())
-            yield pd.DataFrame({column: pdf[column], output: (smaller + 1).astype("int32")})
-
-    ranked = ordered.mapInPandas(ranks, schema)
+            part = batch.column("_part")[0].as_py()
+            count = batch.column("_count").to_numpy()
+            smaller = offsets[part] + seen.get(part, 0) + count.cumsum() - count
+            seen[part] = seen.get(part, 0) + int(count.sum())
+            # The values pass through as they are: NaN and null stay apart.
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(column), pa.array((smaller + 1).astype("int32"))], names=[column, output])
+
+    ranked = ordered.mapInArrow(ranks, schema)
     return df.join(ranked, df[column].eqNullSafe(ranked[column]), "left").drop(ranked[column])
