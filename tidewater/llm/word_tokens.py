@@ -73,8 +73,10 @@ class WordTokenizer:
             known, words, new = self._other, text.split(), self._direct
         else:
             known, words, new = self._latin, text.lower().split(), self._latin_word
-        for word in set(words) - known.keys():
-            known[word] = new(word)
+        # Not a set difference with all kept words: that would visit each of them for every text.
+        for word in set(words):
+            if word not in known:
+                known[word] = new(word)
         out = b"".join(map(known.__getitem__, words))
         if len(self._latin) + len(self._other) + len(self._part_ids) > KEPT_WORDS:
             self._latin, self._other, self._part_ids = {}, {}, {}
