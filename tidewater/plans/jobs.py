@@ -60,13 +60,11 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PREDICTIONS_SCHEMA).option("header", True).csv(folder)
 
 
-def run_training_job(spark: SparkSession, raw_lines: DataFrame, root: str,
+def train_and_export(spark: SparkSession, classified: DataFrame, root: str,
                      input_location: str | None = None, report=print) -> dict:
-    """Train, report, save and export under ``root`` (``output/...`` folders).
+    """Train on classified lines, report, save and export under ``root`` (``output/...`` folders).
 
-    The parsed examples are persisted for the job's several passes (width,
-    moments, metrics, scoring) and released at the end. Fails, writing
-    nothing new, when there are no training examples.
+    Fails, writing nothing, when there are no training examples.
     """
     out = root.rstrip("/") + "/output"
     quarantine_dir, model_dir, predictions_dir = (f"{out}/quarantine", f"{out}/model",
@@ -74,40 +72,63 @@ def run_training_job(spark: SparkSession, raw_lines: DataFrame, root: str,
     for target in (model_dir, predictions_dir, quarantine_dir):
         if input_location is not None:
             loc.refuse_overlap(spark, input_location, target)
+    sparse = (classified.where(F.col("status") == libsvm.VALID)
+              .select("file_path", "line_no", "label", "indices", "vals"))
+    width = libsvm.max_index(sparse)
+    examples = libsvm.densify(sparse, width)
+    train_part, test_part = splits.train_test(examples)
+    model = reg.fit(train_part, width)
+
+    (classified.where(F.col("status") == libsvm.INVALID)
+     .select("file_path", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(quarantine_dir))
+    preview = examples.orderBy("file_path", "line_no").limit(20).collect()
+    report(f"preview: {len(preview)} examples")
+    for r in preview:
+        report(f"  {r['file_path']}:{r['line_no']} label={r['label']} features={r['features']}")
+    scored_train = reg.score(train_part, model)
+    m = reg.regression_metrics(scored_train).first()
+    residuals = (scored_train.orderBy("file_path", "line_no").limit(20)
+                 .select((F.col("label") - F.col("prediction")).alias("r")).collect())
+    report(f"numIterations: {model.iterations}")
+    report(f"objectiveHistory: {model.objective_history}")
+    report(f"residuals: {[r['r'] for r in residuals]}")
+    report(f"RMSE: {m['rmse']}")
+    report(f"r2: {m['r2']}")
+    model_store.save(spark, model, model_dir)
+    report(f"Coefficients: {model.coefficients} Intercept: {model.intercept}")
+    scored_test = reg.score(test_part, model)
+    export_predictions(spark, scored_test, predictions_dir, input_location)
+    return {"model": model, "model_dir": model_dir, "predictions_dir": predictions_dir,
+            "quarantine_dir": quarantine_dir, "rmse": m["rmse"], "r2": m["r2"], "scored_test": scored_test}
+
+
+def run_training_job(spark: SparkSession, raw_lines: DataFrame, root: str,
+                     input_location: str | None = None, report=print) -> dict:
+    """:func:`train_and_export` on a table of raw lines.
+
+    The parsed examples are persisted for the job's several passes (width,
+    moments, metrics, scoring) and released at the end.
+    """
     classified = libsvm.classified_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sparse = (classified.where(F.col("status") == libsvm.VALID)
-                  .select("file_path", "line_no", "label", "indices", "vals"))
-        width = libsvm.max_index(sparse)
-        examples = libsvm.densify(sparse, width)
-        train_part, test_part = splits.train_test(examples)
-        model = reg.fit(train_part, width)
-
-        (classified.where(F.col("status") == libsvm.INVALID)
-         .select("file_path", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_dir))
-        preview = examples.orderBy("file_path", "line_no").limit(20).collect()
-        report(f"preview: {len(preview)} examples")
-        for r in preview:
-            report(f"  {r['file_path']}:{r['line_no']} label={r['label']} features={r['features']}")
-        scored_train = reg.score(train_part, model)
-        m = reg.regression_metrics(scored_train).first()
-        residuals = (scored_train.orderBy("file_path", "line_no").limit(20)
-                     .select((F.col("label") - F.col("prediction")).alias("r")).collect())
-        report(f"numIterations: {model.iterations}")
-        report(f"objectiveHistory: {model.objective_history}")
-        report(f"residuals: {[r['r'] for r in residuals]}")
-        report(f"RMSE: {m['rmse']}")
-        report(f"r2: {m['r2']}")
-        model_store.save(spark, model, model_dir)
-        report(f"Coefficients: {model.coefficients} Intercept: {model.intercept}")
-        export_predictions(spark, reg.score(test_part, model), predictions_dir, input_location)
-        return {"model": model, "model_dir": model_dir, "predictions_dir": predictions_dir,
-                "quarantine_dir": quarantine_dir, "rmse": m["rmse"], "r2": m["r2"]}
+        return train_and_export(spark, classified, root, input_location, report)
     finally:
         classified.unpersist()
 
 
+def train_from_files(spark: SparkSession, folder: str, root: str | None = None, report=print) -> DataFrame:
+    """The training job on a folder of LIBSVM text files (or on one file).
+
+    Outputs go under ``root``, the configured bucket unless given. Returns
+    every test example with its prediction: ``file`` (name without folders),
+    ``line_no``, ``label, prediction``.
+    """
+    classified = libsvm.classified_text_files(spark, folder)
+    result = train_and_export(spark, classified, root or bucket_root(spark), folder, report)
+    return result["scored_test"].select(F.col("file_path").alias("file"), "line_no", "label", "prediction")
+
+
 def training_job(spark: SparkSession, raw_lines: DataFrame,
                  input_location: str | None = None, report=print) -> DataFrame:
     """The training job as deployed: outputs go to the configured bucket.

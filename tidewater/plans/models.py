@@ -11,7 +11,7 @@ from tidewater.operators import regression as reg
 from tidewater.operators import splits
 from tidewater.plans.examples import EXAMPLES_SQL, lines
 from tidewater.session import read_table, run_folder
-from tidewater.sources import libsvm
+from tidewater.sources import libsvm, model_store
 from tidewater.sources import locations as loc
 
 SAVES_TABLE = "saved_models"
@@ -106,6 +106,23 @@ def model_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.version_changes(saves(spark, tables_dir))
 
 
+def model_folder_exchange(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Export every usable current model as a Spark ML model folder, and read the folders back.
+
+    Models with missing or impossible parameters can't be held by the layout;
+    they are written to ``<root>/set_aside`` instead.
+    """
+    root = root or run_folder(spark, "model-folders")
+    current = mo.current_versions(saves(spark, tables_dir)).where(mo.problem().isNull())
+    fits = model_store.fits_format(current)
+    current.where(~fits).write.mode("overwrite").parquet(root + "/set_aside")
+    model_store.export_folders(current.where(fits), root + "/models")
+    folder = model_store.exported_folder(spark, root + "/models")
+    return model_store.read_folders(spark, folder + "/*").select(
+        "model_path", "intercept", "coefficients", "num_features", "max_iter", "reg_param", "elastic_net_param",
+        "tol", "standardization", "fit_intercept")
+
+
 # --------------------------------------------------------------- scoring
 
 def current_model(spark: SparkSession, tables_dir: str, model_path: str) -> dict:

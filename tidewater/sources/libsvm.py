@@ -24,10 +24,10 @@ over all valid lines; a bare label is an all-zero example.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, run_folder
 
 # A finite decimal number as LIBSVM files write it: optional sign, digits
 # with an optional point (or a point and digits), optional exponent.
@@ -199,6 +199,36 @@ def file_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def classified_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files in ``folder``, numbered from 1 and classified.
+
+    Returns the columns of :func:`classified_lines` without the landing time;
+    ``file_path`` is the file's name. Only a line feed ends a line, and every
+    line counts.
+
+    Large files are read in many splits at once, and no split knows how many
+    lines come before it. The lines are therefore parsed and written once with
+    their place in the split. The splits' line counts, one row for each split,
+    then give every split the number of its first line.
+    """
+    # The name comes as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        name.alias("file_path"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    parsed_dir = run_folder(spark, "libsvm-lines")
+    classify(lines).write.parquet(parsed_dir)
+    parsed = spark.read.parquet(parsed_dir)
+    before = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = parsed.groupBy("file_path", "split_start").agg(
+        F.count("*").alias("n"), F.min("place").alias("first")).select(
+        "file_path", "split_start", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return parsed.join(splits, ["file_path", "split_start"]).select(
+        "file_path", (F.col("place") + F.col("shift")).alias("line_no"),
+        *[c for c in parsed.columns if c not in ("file_path", "split_start", "place")])
+
+
 def read_libsvm_files(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """Read LIBSVM text files with Spark's own reader as ``(label, features)``.
 

@@ -79,5 +79,41 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return best
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A version number above all that exist under ``root``, unfinished ones included."""
+    numbers = [int(name[len(VERSION_PREFIX):]) for name in children(spark, root)
+               if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit()]
+    return max(numbers, default=-1) + 1
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet, making its parent."""
+    p, fs = _fs(spark, source)
+    q, _ = _fs(spark, target)
+    fs.mkdirs(q.getParent())
+    if fs.exists(q) or not fs.rename(p, q):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def create(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a small file; false, changing nothing, if the path exists.
+
+    At most one of several writers succeeds on file systems that create files exclusively.
+    """
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    try:
+        out = fs.create(p, False)
+    except Exception as error:
+        if fs.exists(p):
+            return False
+        raise error
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    return True
+
+
 def version_folder(root: str, n: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{n}"
