@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.draws import uniform_draw
 from tidewater.functions.geo import haversine_m
 from tidewater.operators import fixes as fx
+from tidewater.operators import stays
 from tidewater.operators.splits import keyed_sample as keyed_sample_rows
 from tidewater.session import read_table, run_folder
 
 FIXES_TABLE = "location_fixes"
+TRACKS_TABLE = "track_fixes"
 
 # Columns a deduplicated fix carries; the attributes all come from one row.
 FIX_COLUMNS = ["fix_id", "snapshot", "copies", "device_id", "ts", "received_at",
@@ -139,6 +141,19 @@ def device_daily_distance(spark: SparkSession, tables_dir: str,
                 (F.sum("inside") + F.sum("link")).alias("distance_m")))
 
 
+def device_stay_points(spark: SparkSession, tables_dir: str, range_fixes: int = stays.RANGE_FIXES) -> DataFrame:
+    """Places where devices stayed within 100 metres for at least 15 minutes.
+
+    Regular backups and tracking backups are reduced to usable fixes on their
+    own, then taken together.
+    """
+    tracks = read_table(spark, tables_dir, TRACKS_TABLE)
+    both = [usable_fixes(spark, tables_dir), fx.usable(fx.dedup_fixes(tracks, tracks.columns))]
+    regular, tracked = (f.select("device_id", "ts", "fix_id", F.lit(k).alias("origin"), "latitude", "longitude")
+                        for k, f in enumerate(both))
+    return stays.stay_points(regular.union(tracked), range_fixes)
+
+
 def location_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable fixes and distinct devices per 0.01-degree grid cell."""
     u = usable_fixes(spark, tables_dir)
