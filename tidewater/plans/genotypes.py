@@ -1,8 +1,8 @@
 """Genotype queries over ``genotype_calls``, ``variants`` and ``pedigree``.
 
-The variant table is a fixed-size site list (it does not grow with the
-number of samples), so it is joined as a broadcast table; calls and dosages
-grow with the samples and are shuffled on (sample, variant) keys.
+Calls and dosages grow with the samples and are shuffled on (sample, variant)
+keys. Adaptive execution broadcasts the list of variant sites where its
+measured size allows.
 """
 
 from __future__ import annotations
@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.stats import chi2_2x2, chi2_upper_tail_1df
 from tidewater.operators import genotypes as gx
+from tidewater.operators import populations as pop
 from tidewater.operators import regression as reg
 from tidewater.session import read_table, run_folder
 
-# Variant sites are a fixed list; beyond this many rows they are shuffled
-# rather than broadcast.
-VARIANT_BROADCAST_LIMIT = 200_000
-
 
 def calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "genotype_calls")
@@ -32,11 +29,6 @@ def pedigree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pedigree")
 
 
-def _small(df: DataFrame, limit: int = VARIANT_BROADCAST_LIMIT) -> DataFrame:
-    """Broadcast hint for a table whose row count is checked against ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def alt_allele_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alternate-allele count (0, 1, 2 or null) per sample and variant."""
     return gx.dosages(calls(spark, tables_dir))
@@ -49,7 +41,7 @@ def allele_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_samples = gx.samples(c).count()
     per = d.groupBy("variant_id").agg(
         F.count("dosage").alias("called"), F.sum("dosage").alias("alt_alleles"))
-    v = _small(variants(spark, tables_dir).select("variant_id"))
+    v = variants(spark, tables_dir).select("variant_id")
     out = v.join(per, "variant_id", "left").select(
         "variant_id",
         F.coalesce(F.col("called"), F.lit(0)).cast("bigint").alias("called"),
@@ -66,7 +58,7 @@ def sample_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = calls(spark, tables_dir)
     v = variants(spark, tables_dir).select("variant_id")
     n_variants = v.count()
-    d = gx.dosages(c).join(_small(v), "variant_id", "left_semi")
+    d = gx.dosages(c).join(v, "variant_id", "left_semi")
     per = d.groupBy("sample_id").agg(F.count("dosage").alias("called"),
                                      F.count_if(F.col("dosage") == 1).alias("het"))
     out = gx.samples(c).join(per, "sample_id", "left")
@@ -82,7 +74,7 @@ def sample_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hardy_weinberg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hardy-Weinberg chi-square test per bi-allelic variant."""
     d = gx.dosages(calls(spark, tables_dir))
-    v = _small(gx.biallelic(variants(spark, tables_dir)).select("variant_id"))
+    v = gx.biallelic(variants(spark, tables_dir)).select("variant_id")
     counts = d.join(v, "variant_id").groupBy("variant_id").agg(
         F.count_if(F.col("dosage") == 0).alias("n0"),
         F.count_if(F.col("dosage") == 1).alias("n1"),
@@ -104,6 +96,27 @@ def pairwise_ibs(spark: SparkSession, tables_dir: str, block_size: int = 512) ->
     return gx.pairwise_ibs(vectors, int(n), block_size)
 
 
+def _biallelic_dosages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known dosages at variants with one alternate allele."""
+    sites = gx.biallelic(variants(spark, tables_dir)).select(gx.strip("variant_id").alias("variant_id")).distinct()
+    return gx.dosages(calls(spark, tables_dir)).where("dosage IS NOT NULL").join(sites, "variant_id", "left_semi")
+
+
+def genotype_pca(spark: SparkSession, tables_dir: str, components: int = 10) -> DataFrame:
+    """Scores of every sample on the main axes of genetic variation."""
+    known = run_folder(spark, "known-dosages")
+    _biallelic_dosages(spark, tables_dir).write.parquet(known)
+    return pop.principal_components(spark.read.parquet(known), components)
+
+
+def relatedness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of samples that are related by the pedigree, by their genotypes, or both."""
+    known = run_folder(spark, "known-dosages")
+    _biallelic_dosages(spark, tables_dir).write.parquet(known)
+    return pop.compare_relationships(
+        spark.read.parquet(known), gx.samples(calls(spark, tables_dir)), pedigree(spark, tables_dir))
+
+
 def mendelian_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trio: variants checked and those the child cannot have inherited."""
     p = gx.clean_pedigree(pedigree(spark, tables_dir))
@@ -192,7 +205,7 @@ def allelic_association_test(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("label") == 1, 2 - F.col("dosage"))).alias("case_ref"),
         F.sum(F.when(F.col("label") == 0, F.col("dosage"))).alias("control_alt"),
         F.sum(F.when(F.col("label") == 0, 2 - F.col("dosage"))).alias("control_ref"))
-    v = _small(gx.biallelic(variants(spark, tables_dir)).select("variant_id"))
+    v = gx.biallelic(variants(spark, tables_dir)).select("variant_id")
     out = v.join(per, "variant_id", "left").select(
         "variant_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("case_alt", "case_ref", "control_alt", "control_ref")])
@@ -273,7 +286,7 @@ def genotype_to_libsvm(spark: SparkSession, tables_dir: str,
     index = v.select("variant_id", F.row_number().over(Window.orderBy("pos", "variant_id"))
                      .alias("idx"))
     d = (gx.dosages(c).where(F.col("dosage") > 0)
-         .join(_small(index), "variant_id")
+         .join(index, "variant_id")
          .groupBy("sample_id").agg(F.array_sort(F.collect_list(F.struct("idx", "dosage")))
                                    .alias("f")))
     tokens = F.transform(F.col("f"), lambda t: F.concat(t["idx"].cast("string"), F.lit(":"),

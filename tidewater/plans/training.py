@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.draws import example_key, uniform_draw
 from tidewater.operators import regression as reg
-from tidewater.operators import splits
+from tidewater.operators import significance, splits
 from tidewater.plans.examples import lines
 from tidewater.sources import libsvm
 
@@ -202,6 +202,12 @@ def cross_validated_reg_param(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_lam.withColumn("best", best == 1).select("reg_param", "mean_rmse", "best")
 
 
+def coefficient_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpenalized weights of the training examples with standard error, t value and p value."""
+    tr, _, width = examples_and_split(spark, tables_dir)
+    return significance.term_tests(tr, width)
+
+
 def holdout_calibration(spark: SparkSession, tables_dir: str, buckets: int = 10,
                         accuracy: int = 10000) -> DataFrame:
     """Mean label against mean prediction per decile of predicted value on the test part.

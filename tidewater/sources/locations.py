@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -95,23 +96,35 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> bool:
-    """Create a small file; false, changing nothing, if the path exists.
-
-    At most one of several writers succeeds on file systems that create files exclusively.
-    """
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file; fails if the path exists."""
     p, fs = _fs(spark, path)
     fs.mkdirs(p.getParent())
-    try:
-        out = fs.create(p, False)
-    except Exception as error:
-        if fs.exists(p):
-            return False
-        raise error
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+
+
+def claim(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file to ``target`` unless that exists; whether this caller got the name.
+
+    The file system decides between callers, in one step where its renames are atomic.
+    """
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, source)
+    q, _ = _fs(spark, target)
+    fs.mkdirs(q.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(p), fs.makeQualified(q), no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
     return True
 
 
