@@ -32,3 +32,19 @@ def tables():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture()
+def storage_key(spark, tmp_path):
+    """A Hadoop credential store with a made-up key for the made-up account ``acct``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    setting = "hadoop.security.credential.provider.path"
+    conf.set(setting, f"jceks://file{tmp_path}/keys.jceks")
+    store = jvm.org.apache.hadoop.security.alias.CredentialProviderFactory.getProviders(conf).get(0)
+    key = spark.sparkContext._gateway.new_array(jvm.char, 12)
+    for k, letter in enumerate("bWFkZS11cA=="):
+        key[k] = letter
+    store.createCredentialEntry("fs.azure.account.key.acct.blob.core.windows.net", key)
+    store.flush()
+    yield
+    conf.unset(setting)

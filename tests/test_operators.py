@@ -2,6 +2,8 @@
 
 import math
 import os
+import subprocess
+import sys
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -136,7 +138,7 @@ def test_ibs_blocks_match_brute_force(spark):
     assert len(got) == expected
 
 
-def test_avro_round_trip_and_refused_overlap(spark, scratch):
+def test_avro_round_trip_and_refused_overlap(spark, scratch, storage_key):
     df = spark.createDataFrame(
         [(1, 2, [1.0, None], {"k": "v"}, ("x", 3), None), (1, 2, [1.0, None], {"k": "v"}, ("x", 3), None)],
         "a long, b short, arr array<double>, m map<string,string>, s struct<p:string,q:int>, "
@@ -147,14 +149,53 @@ def test_avro_round_trip_and_refused_overlap(spark, scratch):
     assert dict(back.dtypes)["b"] == "int"
     assert copies.verify_copy(df, back).first().asDict() == {
         "source_rows": 2, "destination_rows": 2, "missing": 0, "extra": 0}
-    settings = avro.CopySettings(src, src + "/inner", "file:" + scratch, "acct",
-                                 "made-up-key-for-the-test")
+    settings = avro.CopySettings(src, src + "/inner", "file:" + scratch, "acct")
     with pytest.raises(ValueError):
         avro.copy_dataset(spark, settings)
     assert avro.read(spark, src).count() == 2
-    assert "made-up-key" not in repr(settings)
-    dest = avro.copy_dataset(spark, avro.CopySettings("src", "dst", "file:" + scratch, "acct", "k"))
+    dest = avro.copy_dataset(spark, avro.CopySettings("src", "dst", "file:" + scratch, "acct"))
     assert avro.read(spark, dest).count() == 2
+    with pytest.raises(ValueError, match="storage key"):
+        avro.copy_dataset(spark, avro.CopySettings("src", "dst", "file:" + scratch, "other"))
+
+
+def test_storage_key_in_the_configuration_is_refused(spark, storage_key):
+    spark.conf.set(avro.STORAGE_ACCOUNT_KEY, "made-up")
+    try:
+        with pytest.raises(ValueError, match="credential store"):
+            avro.require_storage_key(spark, "acct")
+    finally:
+        spark.conf.unset(avro.STORAGE_ACCOUNT_KEY)
+    avro.require_storage_key(spark, "acct")
+
+
+COPY_WITH_EVENT_LOG = """
+import sys
+from pyspark.sql import SparkSession
+from tidewater.sources import avro
+folder = sys.argv[1]
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.dir", "file:" + folder + "/events")
+         .config("spark.hadoop.hadoop.security.credential.provider.path", "jceks://file" + folder + "/keys.jceks")
+         .config(avro.FROM_PATH, "src").config(avro.TO_PATH, "dst").config(avro.CONTAINER_PATH, "file:" + folder)
+         .config(avro.STORAGE_ACCOUNT, "acct").getOrCreate())
+avro.write(spark.range(3), "file:" + folder + "/src")
+print("copied", avro.read(spark, avro.copy_dataset(spark)).count())
+spark.stop()
+"""
+
+
+def test_storage_key_leaves_no_trace_in_logs(spark, scratch, storage_key):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.mkdir(os.path.join(scratch, "events"))
+    run = subprocess.run([sys.executable, "-c", COPY_WITH_EVENT_LOG, scratch], capture_output=True, text=True,
+                         env=os.environ | {"PYTHONPATH": root}, timeout=300)
+    assert "copied 3" in run.stdout, run.stderr
+    logs = [os.path.join(d, f) for d, _, names in os.walk(os.path.join(scratch, "events")) for f in names]
+    written = "".join(open(f, encoding="utf-8", errors="replace").read() for f in logs)
+    assert "spark.copydata.storageaccount" in written
+    assert "bWFkZS11cA" not in written + run.stdout + run.stderr
 
 
 def test_csv_export_round_trips_doubles(spark, scratch):
@@ -273,7 +314,7 @@ def test_incremental_snapshot_copy_converges(spark, scratch):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
-def test_submit_entry_runs_both_jobs(spark, tables, scratch):
+def test_submit_entry_runs_both_jobs(spark, tables, scratch, storage_key):
     from tidewater.plans import submit
 
     messages = []
@@ -289,8 +330,8 @@ def test_submit_entry_runs_both_jobs(spark, tables, scratch):
     avro.write(spark.range(5), src)
     for key, value in [(avro.FROM_PATH, src), (avro.TO_PATH, "dst"),
                        (avro.CONTAINER_PATH, "file:" + scratch),
-                       # Made-up account and key: the local file system ignores them.
-                       (avro.STORAGE_ACCOUNT, "acct"), (avro.STORAGE_ACCOUNT_KEY, "made-up")]:
+                       # A made-up account: the local file system ignores it.
+                       (avro.STORAGE_ACCOUNT, "acct")]:
         spark.conf.set(key, value)
     try:
         dest = submit.main(["copy"], report=messages.append)

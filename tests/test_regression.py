@@ -295,3 +295,30 @@ def test_weights_do_not_depend_on_feature_means(spark, offset):
     m = reg.moments(df, "features", "label", 2)
     assert np.allclose(m.cov_xx, np.cov(x.T, bias=True), rtol=1e-6, atol=1e-7)
     assert np.allclose(m.mean_x, x.mean(0) + offset)
+
+
+def test_groups_of_different_scale_get_the_weights_they_get_alone(spark):
+    """A file whose features lie near 1e8 does not disturb one near 0, nor the other way round."""
+    rng = np.random.default_rng(12)
+    parts = {}
+    for name, mean in (("near", 0.0), ("far", 1e8)):
+        x = rng.normal(size=(400, 2)) + mean
+        parts[name] = x, 2.7 * (x[:, 0] - mean) - 1.3 * (x[:, 1] - mean) + rng.normal(size=400) * 0.1
+    rows = [(name, r.tolist(), float(v)) for name, (x, y) in parts.items() for r, v in zip(x, y)]
+    df = spark.createDataFrame(rows, "file_path string, features array<double>, label double").repartition(6)
+    together = {(r.file_path, r.term): r.weight for r in reg.fit_terms(
+        reg.moments_frame(df, "features", "label", 2, by=["file_path"]), ["file_path"], 2).collect()}
+    for name, (x, y) in parts.items():
+        x = x - x.mean(axis=0)
+        alone = reg.solve_elastic_net(reg.moments(_frame(spark, x, y), "features", "label", 2))
+        assert [together[name, t] for t in "12"] == pytest.approx(alone.coefficients, rel=1e-6)
+
+
+def test_iteration_count_and_history_describe_one_fit(spark, tables):
+    from tidewater.plans import training
+
+    count = training.training_iterations(spark, tables("0.001")).first()
+    history = training.objective_history(spark, tables("0.001")).collect()
+    assert count.converged and count.iterations > 0
+    assert [r.step for r in history] == list(range(count.iterations + 1))
+    assert history[0].objective == pytest.approx(0.5) and history[-1].objective < 0.5

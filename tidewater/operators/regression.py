@@ -9,22 +9,26 @@ standardization and an intercept::
 
 with population standard deviations ``s_j`` of the features and ``s_y`` of
 the label. Its minimizer depends on the data only through the means,
-variances and covariances of features and label, so the fit is two steps:
+variances and covariances of features and label, so many fits at once are two steps:
 
 1. Spark computes those moments in one aggregation: plain sums of products
    with map-side partial aggregation for narrow inputs, or, for wide inputs,
    per-partition NumPy cross products summed by a shuffle. The result has
    O(W^2) numbers whatever the row count.
 2. Coordinate descent on the standardized problem (Friedman, Hastie and
-   Tibshirani, 2010) runs to convergence on those moments: on the driver for
-   a single model, inside ``applyInPandas`` tasks when many models are fitted
-   at once (per file, per penalty, per fold).
+   Tibshirani, 2010) runs to convergence on those moments, inside
+   ``applyInPandas`` tasks when many models are fitted at once (per file, per
+   penalty, per fold).
+
+A single model is fitted by Spark ML itself (see :func:`fit`).
 
 Scoring, residuals and metrics are plain column expressions over the data.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -39,6 +43,11 @@ MAX_ITER = 10
 REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.8
 TOL = 1e-6
+# Iteration limit and tolerance that let the optimizer converge.
+CONVERGED_ITER = 10_000
+CONVERGED_TOL = 1e-15
+# Rows of one group whose products are summed together, about.
+GROUP_ROWS = 500_000
 
 
 @dataclass
@@ -105,13 +114,13 @@ class LinearFit:
 
 # ---------------------------------------------------------------- moments
 
-def _shift(df: DataFrame, features: str, label: str, width: int) -> np.ndarray:
-    """Means of the features and the label, or 0 where there is none."""
-    row = df.agg(*[F.avg(F.get(features, F.lit(j))) for j in range(width)], F.avg(label)).first()
-    return np.nan_to_num(np.array([v or 0.0 for v in row], float), posinf=0.0, neginf=0.0)
+def _means(features: str, label: str, width: int) -> Column:
+    """Finite means of the features and the label, 0 where there is none."""
+    means = [F.avg(F.get(features, F.lit(j))) for j in range(width)] + [F.avg(label)]
+    return F.array(*[F.when(F.abs(m) < float("inf"), m).otherwise(0.0) for m in means])
 
 
-def _partial_sums(features: str, label: str, width: int, by: list[str], shift: np.ndarray):
+def _partial_sums(features: str, label: str, width: int, by: list[str]):
     def run(batches):
         acc: dict = {}
         for pdf in batches:
@@ -121,6 +130,7 @@ def _partial_sums(features: str, label: str, width: int, by: list[str], shift: n
             for key, g in groups:
                 x = np.stack(g[features].to_numpy()).astype("float64").reshape(len(g), width)
                 y = g[label].to_numpy(dtype="float64")
+                shift = np.asarray(g["shift"].iloc[0], float)
                 dx, dy = x - shift[:width], y - shift[width]
                 sums = np.concatenate([[len(g), dy.sum(), (dy * dy).sum()], dx.sum(0), dx.T @ dy,
                                        (dx.T @ dx).ravel()])
@@ -131,12 +141,12 @@ def _partial_sums(features: str, label: str, width: int, by: list[str], shift: n
                 bad = np.array([float((~np.isfinite(x)).sum() + (~np.isfinite(y)).sum())])
                 key = key if isinstance(key, tuple) else (key,)
                 if key in acc:
-                    s0, l0, h0, b0 = acc[key]
-                    acc[key] = (s0 + sums, np.minimum(l0, lo), np.maximum(h0, hi), b0 + bad)
+                    s0, l0, h0, b0, _ = acc[key]
+                    acc[key] = (s0 + sums, np.minimum(l0, lo), np.maximum(h0, hi), b0 + bad, shift)
                 else:
-                    acc[key] = (sums, lo, hi, bad)
-        rows = [list(key) + [np.concatenate(parts).tolist()] for key, parts in acc.items()]
-        yield pd.DataFrame(rows, columns=by + ["stats"])
+                    acc[key] = (sums, lo, hi, bad, shift)
+        rows = [list(key) + [np.concatenate(parts[:-1]).tolist(), parts[-1].tolist()] for key, parts in acc.items()]
+        yield pd.DataFrame(rows, columns=by + ["stats", "shift"])
     return run
 
 
@@ -156,16 +166,31 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     Per-partition NumPy cross products are reduced with a shuffle keyed by
     group and position (sums for the sums, min and max for the ranges), so
     no single task or the driver ever holds more than one W x W matrix per
-    group. All sums are of differences from ``shift``, the overall means, so
-    that features with a large mean and a small spread keep their precision.
+    group. All sums are of differences from ``shift``, the group's own means, so
+    that features with a large mean and a small spread keep their precision,
+    whatever the other groups hold.
+
+    With groups, rows are first dealt out by group, and groups of more than
+    ``GROUP_ROWS`` rows by a hash as well. A group then has few partial sums
+    instead of one from every task.
     """
     by = list(by or [])
     k = _sum_length(width)
-    shift = _shift(df, features, label, width)
     schema = T.StructType([df.schema[c] for c in by]
-                          + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
-    partial = df.select(*by, features, label).mapInPandas(
-        _partial_sums(features, label, width, by, shift), schema)
+                          + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("stats", "shift")])
+    rows = df.select(*by, features, label)
+    means = _means(features, label, width)
+    if by:
+        groups = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), means.alias("shift")).select(
+            *[F.col(c).alias(f"_{c}") for c in by], "rows", "shift")
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+        part = F.pmod(F.xxhash64(features, label), F.ceil(F.col("rows") / GROUP_ROWS))
+        rows = (rows.join(groups, functools.reduce(operator.and_, same)).withColumn("part", part)
+                .repartition(*by, "part").select(*by, features, label, "shift"))
+    else:
+        rows = rows.withColumn("shift", F.array(*map(F.lit, rows.agg(means).first()[0])))
+    partial = rows.mapInPandas(_partial_sums(features, label, width, by), schema)
+    by.append("shift")
     exploded = partial.select(*by, F.posexplode("stats").alias("pos", "v"))
     reduced = exploded.groupBy(*by, "pos").agg(
         F.when(F.col("pos") < k, F.sum("v"))
@@ -178,7 +203,6 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     return packed.select(
         *by, F.get(s, F.lit(0)).cast("bigint").alias("n"),
         F.slice(s, 1, k).alias("sums"),
-        F.array(*[F.lit(float(v)) for v in shift]).alias("shift"),
         F.slice(s, k + 1, width + 1).alias("lo"),
         F.slice(s, k + width + 2, width + 1).alias("hi"),
         F.get(s, F.lit(k + 2 * width + 2)).alias("bad"))
@@ -317,16 +341,36 @@ def fit(df: DataFrame, width: int, features: str = "features", label: str = "lab
         method: str = "exact") -> LinearFit:
     """Fit one elastic-net model on a DataFrame of dense feature arrays.
 
-    ``method="exact"`` solves to convergence from the moments. ``"spark-ml"``
-    runs Spark ML's ``LinearRegression`` with the job's iteration limit and
-    tolerance, reproducing that optimizer's stopping point (and its summary)
-    rather than the exact minimizer.
+    Spark ML's ``LinearRegression`` does the fit. ``method="exact"`` lets it run
+    to convergence, on centred features, so that features far from zero keep
+    their precision. ``"spark-ml"`` keeps the job's iteration limit and
+    tolerance and so that optimizer's stopping point. Raises if there are no
+    rows or if an input is null or not finite.
     """
     if method == "spark-ml":
         return fit_spark_ml(df, features, label, reg_param, elastic_net_param)
     if method != "exact":
         raise ValueError(f"unknown method {method!r}")
-    return solve_elastic_net(moments(df, features, label, width), reg_param, elastic_net_param)
+
+    def finite(x: Column) -> Column:
+        return F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+
+    n, bad, means, low, high = df.agg(
+        F.count(F.lit(1)), F.count_if(~finite(F.col(label)) | F.exists(features, lambda x: ~finite(x))),
+        _means(features, label, width), F.min(label), F.max(label)).first()
+    if not n:
+        raise ValueError("cannot fit a model on no rows")
+    if bad:
+        raise ValueError("labels and features must be finite numbers (found null, NaN or infinity)")
+    if not width or low == high:
+        return LinearFit(low if low == high else means[-1], [0.0] * width, objective_history=[0.0],
+                         reg_param=reg_param, elastic_net_param=elastic_net_param)
+    centred = F.zip_with(features, F.array(*map(F.lit, means[:-1])), lambda x, m: x - m)
+    model = fit_spark_ml(df.select(centred.alias(features), label), features, label, reg_param, elastic_net_param,
+                         max_iter=CONVERGED_ITER, tol=CONVERGED_TOL)
+    model.intercept -= float(np.dot(model.coefficients, means[:-1]))
+    model.max_iter, model.tol = MAX_ITER, TOL
+    return model
 
 
 def fit_spark_ml(df: DataFrame, features: str = "features", label: str = "label",

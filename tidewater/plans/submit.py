@@ -6,7 +6,8 @@
         -m tidewater.plans.submit train <lines table>
     spark-submit --conf spark.copydata.frompath=... --conf spark.copydata.topath=... \\
         --conf spark.copydata.containerpath=... --conf spark.copydata.storageaccount=... \\
-        --conf spark.copydata.storageaccountkey=... -m tidewater.plans.submit copy
+        --conf spark.hadoop.hadoop.security.credential.provider.path=<credential store> \\
+        -m tidewater.plans.submit copy
 
 Settings come from the Spark configuration (or, for the training bucket,
 the ``INPUT_BUCKET`` environment variable); both jobs fail before writing

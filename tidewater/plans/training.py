@@ -56,10 +56,10 @@ def elastic_net_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Optimizer sweeps the fit took, with the convergence flag."""
+    """Optimizer iterations the fit took, with the convergence flag."""
     t = train(spark, tables_dir)
     return spark.createDataFrame(
-        [(int(t.model.iterations), t.model.iterations < 100000)],
+        [(int(t.model.iterations), t.model.iterations < reg.CONVERGED_ITER)],
         "iterations int, converged boolean")
 
 

@@ -36,8 +36,9 @@ FROM_PATH = "spark.copydata.frompath"
 TO_PATH = "spark.copydata.topath"
 CONTAINER_PATH = "spark.copydata.containerpath"
 STORAGE_ACCOUNT = "spark.copydata.storageaccount"
+REQUIRED = [FROM_PATH, TO_PATH, CONTAINER_PATH, STORAGE_ACCOUNT]
+# Spark writes its configuration to event logs, so a key given here is refused.
 STORAGE_ACCOUNT_KEY = "spark.copydata.storageaccountkey"
-REQUIRED = [FROM_PATH, TO_PATH, CONTAINER_PATH, STORAGE_ACCOUNT, STORAGE_ACCOUNT_KEY]
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,6 @@ class CopySettings:
     destination: str
     base: str
     account: str
-    key: str
-
-    def __repr__(self) -> str:
-        return (f"CopySettings(source={self.source!r}, destination={self.destination!r}, "
-                f"base={self.base!r}, account={self.account!r}, key=<hidden>)")
 
 
 def copy_settings(spark: SparkSession) -> CopySettings:
@@ -59,17 +55,26 @@ def copy_settings(spark: SparkSession) -> CopySettings:
     missing = [k for k, v in values.items() if not v]
     if missing:
         raise ValueError(f"missing required settings: {', '.join(missing)}")
-    return CopySettings(values[FROM_PATH], values[TO_PATH], values[CONTAINER_PATH],
-                        values[STORAGE_ACCOUNT], values[STORAGE_ACCOUNT_KEY])
+    return CopySettings(*values.values())
+
+
+def key_name(account: str) -> str:
+    """The name under which Hadoop's blob store connector looks up an account's key."""
+    return f"fs.azure.account.key.{account}.blob.core.windows.net"
 
 
-def apply_credentials(spark: SparkSession, settings: CopySettings) -> None:
-    """Give the blob store its account key through the session's Hadoop settings.
+def require_storage_key(spark: SparkSession, account: str) -> None:
+    """Fail unless the deployment's Hadoop credential store holds the account's key.
 
-    The key comes from the deployment's configuration and is never logged.
+    The connector itself reads the key from there; it never enters Python, the
+    Spark configuration or a log. A key in plain configuration is an error.
     """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    conf.set(f"fs.azure.account.key.{settings.account}.blob.core.windows.net", settings.key)
+    if conf.get(key_name(account)) is not None or spark.conf.get(STORAGE_ACCOUNT_KEY, None):
+        raise ValueError("the storage key is in the Spark configuration, which Spark logs; "
+                         f"keep it in a Hadoop credential store as {key_name(account)}")
+    if conf.getPassword(key_name(account)) is None:
+        raise ValueError(f"missing required storage key: no Hadoop credential store holds {key_name(account)}")
 
 
 def copy_dataset(spark: SparkSession, settings: CopySettings | None = None) -> str:
@@ -81,7 +86,7 @@ def copy_dataset(spark: SparkSession, settings: CopySettings | None = None) -> s
     The plan is one scan feeding one write: no shuffle.
     """
     s = settings or copy_settings(spark)
-    apply_credentials(spark, s)
+    require_storage_key(spark, s.account)
     source = loc.resolve(s.source, s.base)
     destination = loc.resolve(s.destination, s.base)
     loc.refuse_overlap(spark, source, destination)
