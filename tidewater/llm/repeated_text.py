@@ -33,7 +33,8 @@ from tidewater.session import read_table
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 32
-CHUNK_BYTES = 2_000_000
+# Bytes that are fingerprinted at once; the working memory is about 50 times that.
+CHUNK_BYTES = 500_000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,26 +46,34 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:])
 
 
-def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Joined bytes of documents, their ids and where each starts (and the end)."""
-    ids, texts, size = [], [], 0
+def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """A text in pieces of bounded size, and where each begins.
+
+    Every 200-byte string lies whole in the one piece that it starts in.
+    """
+    for start in range(0, len(text) - REPEAT_BYTES + 1, CHUNK_BYTES):
+        yield start, text[start:start + CHUNK_BYTES + REPEAT_BYTES - 1]
+
+
+def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Joined pieces of documents: bytes, ids, places in the documents, and where each piece starts (and the end)."""
+    ids, places, texts, size = [], [], [], 0
     for doc_id, text in zip(batch.doc_id.tolist(), batch.text, strict=True):
-        text = text.encode()
-        if len(text) < REPEAT_BYTES:
-            continue
-        if size and size + len(text) > CHUNK_BYTES:
-            yield _joined(ids, texts)
-            ids, texts, size = [], [], 0
-        ids.append(doc_id)
-        texts.append(text)
-        size += len(text)
+        for place, piece in _pieces(text.encode()):
+            if size and size + len(piece) > CHUNK_BYTES:
+                yield _joined(ids, places, texts)
+                ids, places, texts, size = [], [], [], 0
+            ids.append(doc_id)
+            places.append(place)
+            texts.append(piece)
+            size += len(piece)
     if ids:
-        yield _joined(ids, texts)
+        yield _joined(ids, places, texts)
 
 
-def _joined(ids: list[int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _joined(ids: list[int], places: list[int], texts: list[bytes]) -> tuple[np.ndarray, ...]:
     starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    return np.frombuffer(b"".join(texts), np.uint8), np.array(ids), starts
+    return np.frombuffer(b"".join(texts), np.uint8), np.array(ids), np.array(places), starts
 
 
 def _intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +81,7 @@ def _intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     window = REPEAT_BYTES - GRAM_BYTES + 1
     low = np.uint64(0xFFFFFFFF)
     for batch in batches:
-        for buffer, ids, starts in _chunks(batch):
+        for buffer, ids, places, starts in _chunks(batch):
             prints = Fingerprints(buffer)
             grams = prints.grams(GRAM_BYTES)
             ordered = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -89,8 +98,8 @@ def _intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             doc = np.searchsorted(starts, lo, "right") - 1
             yield pd.DataFrame({
                 "doc_id": ids[doc],
-                "low": (lo - starts[doc]).astype(np.int32),
-                "high": (hi - starts[doc]).astype(np.int32),
+                "low": (lo - starts[doc] + places[doc]).astype(np.int32),
+                "high": (hi - starts[doc] + places[doc]).astype(np.int32),
                 "gram": grams[chosen[lo]].view(np.int64),
                 "content": prints.of(lo, hi + REPEAT_BYTES).view(np.int64),
             })
@@ -100,16 +109,24 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fingerprint of each suffix in the given intervals of each document."""
     for batch in batches:
         for text, spans in zip(batch.text, batch.spans, strict=True):
-            prints = Fingerprints(np.frombuffer(text.encode(), np.uint8))
-            low = np.array([s["low"] for s in spans])
-            n = np.array([s["high"] for s in spans]) - low + 1
-            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = np.repeat(low, n) + step
-            yield pd.DataFrame({
-                "suffix": prints.of(at, at + REPEAT_BYTES).view(np.int64),
-                "content": np.repeat(np.array([s["content"] for s in spans]), n),
-                "step": step.astype(np.int32),
-            })
+            text = text.encode()
+            first, last = (np.array([s[c] for s in spans]) for c in ("low", "high"))
+            content = np.array([s["content"] for s in spans])
+            for place, piece in _pieces(text):
+                # No interval crosses the border of two pieces.
+                inside = (first >= place) & (first < place + CHUNK_BYTES)
+                if not inside.any():
+                    continue
+                prints = Fingerprints(np.frombuffer(piece, np.uint8))
+                low = first[inside] - place
+                n = last[inside] - place - low + 1
+                step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = np.repeat(low, n) + step
+                yield pd.DataFrame({
+                    "suffix": prints.of(at, at + REPEAT_BYTES).view(np.int64),
+                    "content": np.repeat(content[inside], n),
+                    "step": step.astype(np.int32),
+                })
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

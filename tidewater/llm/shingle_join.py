@@ -17,25 +17,29 @@ document can share with any group before a pair is compared:
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.fingerprints import Fingerprints
 from tidewater.llm.tables import written
 from tidewater.session import read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-CHUNK_BYTES = 4_000_000
+# Bytes of a text that are split into words at once, and words whose fingerprints a worker keeps.
+CHUNK_BYTES = 1_000_000
+KEPT_WORDS = 200_000
 # The part of the token space that rules out most documents.
 FIRST_PART = 0.25
 
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -44,47 +48,57 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
-    """Sorted distinct shingle fingerprints of each text."""
-    joined = b" ".join([*texts, b""]).translate(_LOWER)
-    buffer = np.frombuffer(joined, np.uint8)
-    space = (buffer == 32) | ((buffer >= 9) & (buffer <= 13))
-    edge = np.flatnonzero(np.diff(np.concatenate([[True], space]).view(np.int8)))
-    low, high = edge[::2], edge[1::2]
-    word = Fingerprints(buffer).of(low, high) if len(low) else np.zeros(0, np.uint64)
-    shingle = word[:max(0, len(word) - words + 1)].copy()
-    for k in range(1, words):
-        shingle = _mixed(shingle) + word[k:len(word) - words + 1 + k]
-    shingle = _mixed(shingle)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    first = np.concatenate([[0], np.searchsorted(low, ends)])
-    out = []
-    for a, b in zip(first[:-1], first[1:], strict=True):
-        if b - a >= words:
-            out.append(np.unique(shingle[a:b - words + 1]))
-        elif b > a:
-            value = np.array([b - a], np.uint64)
-            for k in range(a, b):
-                value = _mixed(value) + word[k:k + 1]
-            out.append(_mixed(value))
-        else:
-            out.append(np.zeros(0, np.uint64))
-    return out
+class WordPrints:
+    """Fingerprints of words; those met before are kept, up to a number."""
+
+    def __init__(self):
+        self._known: dict[bytes, int] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self._known) > KEPT_WORDS:
+            self._known.clear()
+        for word in words:
+            if word not in self._known:
+                self._known[word] = xxhash.xxh3_64_intdigest(word)
+
+    def of(self, text: bytes) -> np.ndarray:
+        """Fingerprints of all words of a text, a bounded piece of it at a time."""
+        pieces, start = [], 0
+        while start < len(text):
+            gap = _SPACE.search(text, start + CHUNK_BYTES)
+            end = gap.start() if gap else len(text)
+            words = text[start:end].split()
+            self._learn(set(words))
+            pieces.append(np.fromiter(map(self._known.__getitem__, words), np.uint64, len(words)))
+            start = end
+        return np.concatenate(pieces) if pieces else np.zeros(0, np.uint64)
+
+
+@functools.cache
+def word_prints() -> WordPrints:
+    """One for each Python worker, kept between tasks."""
+    return WordPrints()
+
+
+def shingle_set(text: str, words: int) -> np.ndarray:
+    """Sorted distinct shingle fingerprints of a text."""
+    # bytes.lower() changes A-Z only, and bytes.split() knows the six white space characters of ASCII.
+    word = word_prints().of(text.encode().lower())
+    if len(word) >= words:
+        shingle = word[:len(word) - words + 1].copy()
+        for k in range(1, words):
+            shingle = _mixed(shingle) + word[k:len(word) - words + 1 + k]
+        return np.unique(_mixed(shingle))
+    value = np.array([len(word)] * min(1, len(word)), np.uint64)
+    for k in range(len(word)):
+        value = _mixed(value) + word[k:k + 1]
+    return _mixed(value)
 
 
 def _sets(batch: pd.DataFrame, words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Ids and shingle sets of a batch, a bounded number of bytes at a time."""
-    ids, texts, size = [], [], 0
+    """Ids and shingle sets of a batch."""
     for doc_id, text in zip(batch.doc_id.tolist(), batch.text, strict=True):
-        text = text.encode()
-        if size and size + len(text) > CHUNK_BYTES:
-            yield from zip(ids, shingle_sets(texts, words), strict=True)
-            ids, texts, size = [], [], 0
-        ids.append(doc_id)
-        texts.append(text)
-        size += len(text)
-    if ids:
-        yield from zip(ids, shingle_sets(texts, words), strict=True)
+        yield doc_id, shingle_set(text, words)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
