@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -160,9 +160,11 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             .groupBy("doc_id").agg(F.sum("holders").alias("common"),
                                    F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
             .join(sizes, "doc_id")
-            .select("doc_id", "n", "alone", (F.col("common") / F.col("n")).alias("common"), F.explode(F.slice(
-                "shared", F.lit(1), (F.col("n") - need + 1 - F.col("alone")).cast("int"))).alias("cell")))
-    matrix = written(rare.select("doc_id", "n", "alone", "common", F.col("cell.token").alias("token")), "token-rows")
+            .select("doc_id", "n", "alone", (F.col("common") / F.col("n")).alias("common"), F.posexplode(F.slice(
+                "shared", F.lit(1), (F.col("n") - need + 1 - F.col("alone")).cast("int"))).alias("at", "cell")))
+    # Tokens before this one in the common order, which no partner that meets here first can share.
+    matrix = written(rare.select("doc_id", "n", "alone", (F.col("alone") + F.col("at")).alias("before"), "common",
+                                 F.col("cell.token").alias("token")), "token-rows")
 
     # The document whose tokens are the commonest has the fewest changes of its own.
     typical = matrix.groupBy("token").agg(F.max(F.struct("common", "doc_id")).alias("typical"))
@@ -175,16 +177,20 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         "root", F.coalesce("root", "doc_id"))
     grouped = written(grouped, "grouped-rows")
     groups = grouped.groupBy("token", F.col("root").alias("group"), F.col("n").alias("size")).agg(
-        F.min("alone").alias("least"))
-    # Sharing x tokens, two sets of sizes n and m are similar if 100 x >= percent (n + m - x).
-    fits = (100 + percent) * F.least(F.col("n") - F.col("alone"), F.col("size") - F.col("least")) >= (
-        percent * (F.col("n") + F.col("size")))
-    opened = grouped.join(groups, "token").where((F.col("root") < F.col("group")) & fits).select(
+        F.min("before").alias("least"))
+
+    def fits(missed: str) -> Column:
+        """Sharing x tokens, two sets of sizes n and m are similar if 100 x >= percent (n + m - x)."""
+        return (100 + percent) * F.least(F.col("n") - F.col(missed), F.col("size") - F.col("least")) >= (
+            percent * (F.col("n") + F.col("size")))
+
+    # Similar sets pass at the first token that they share; most later ones fail, so few pairs come up twice.
+    opened = grouped.join(groups, "token").where((F.col("root") < F.col("group")) & fits("before")).select(
         "doc_id", "n", "alone", "group", "size").distinct()
     members = grouped.select(
         F.col("doc_id").alias("b"), F.col("root").alias("group"), F.col("n").alias("size"),
         F.col("alone").alias("least")).distinct()
-    across = opened.join(members, ["group", "size"]).where(fits).select(
+    across = opened.join(members, ["group", "size"]).where(fits("alone")).select(
         F.col("doc_id").alias("a"), "b").distinct()
     links = links.union(_verified(across, sets, percent))
 
