@@ -253,3 +253,18 @@ def test_page_text(spark):
     assert found[9][1:] == ("plain text", 10) and found[8][1:] == ("", 0)
     assert all(found[i][1] == f"Salt & sand A bc{i} d e" for i in range(8))
     assert all(found[i][1] == f"Story {i} ends x{i} y" for i in range(10, 40))
+
+
+@pytest.mark.parametrize("html,text", [
+    ('<body class="no-sidebar"><article><p>Story 0</p></article></body>', "Story 0"),
+    ('<body class="sidebar header"><p>Story 1</p></body>', "Story 1"),
+    ('<div class="header-and-text"><article><p>Story 2</p></article></div>', "Story 2"),
+    ("<p title=it's>One</p><p data-x = \"a>b\" class='x'>Two</p>", "One Two"),
+    ('<p title="open>One</p>', "One"),
+    ('<article>Text<div class="comment">Not this</div><div id="has-menu">this</div></article>', "Text this"),
+    ("<p " + "a=b " * 5000 + "<", "<p " + "a=b " * 5000 + "<"),
+    ("<body><div class='cookie-notice'>Only this</div></body>", ""),
+    ("", ""),
+])
+def test_ordinary_pages_keep_their_text(html, text):
+    assert page_text.main_text(html, set()) == text

@@ -27,8 +27,9 @@ from tidewater.session import read_table
 PAGES_PER_HOST = 6
 MIN_PAGES = 3
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S)
+# Quotes enclose a value only right after the equals sign; elsewhere they are plain characters.
+_ATTRIBUTES = r"""(?>=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?|[^>=])*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|<[!?/][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -42,9 +43,18 @@ _LEFT_OUT_WORDS = {
     "breadcrumb", "breadcrumbs", "header", "footer", "sidebar", "aside", "cookie", "cookies", "consent",
     "notice", "comment", "comments", "respond", "share", "sharing", "social", "related", "newsletter",
     "subscribe", "popup", "modal"}
+# First words of names that speak of furniture elsewhere, or of none, as in "no-sidebar".
+_ABOUT = {"no", "without", "has", "with", "hide", "hidden", "show"}
 _CONTENT = ("article", "main")
 
 
+def _names_furniture(attributes: str) -> bool:
+    """Whether a class, id or role of an element marks it as page furniture."""
+    names = [name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split()]
+    words = [re.split(r"[^a-z]+", name) for name in names]
+    return any(_LEFT_OUT_WORDS.intersection(w) for w in words if w[0] not in _ABOUT)
+
+
 @dataclass(frozen=True)
 class Part:
     """One item of a page or wrapper: a tag, or a text with the path of its element."""
@@ -60,9 +70,12 @@ class Part:
         return self.tag, self.path
 
 
-def page_parts(html: str) -> Iterator[tuple[str, str, str, bool]]:
+def page_parts(html: str, by_name: bool = True) -> Iterator[tuple[str, str, str, bool]]:
     """Tags and texts of a page: kind, path, raw text and whether it is left out.
 
+    Elements are left out by their kind and, if ``by_name``, by class, id or
+    role. The page as a whole is never left out.
+
     ``kind`` is ``#text``, ``name`` or ``/name``. An end tag closes everything
     opened within its element; one without a start is ignored.
     """
@@ -92,8 +105,8 @@ def page_parts(html: str) -> Iterator[tuple[str, str, str, bool]]:
         if name == "p" and stack and stack[-1][0] == "p":
             stack.pop()
             path, out = stack[-1][1:] if stack else ("", False)
-        words = {w for n in _NAMES.findall(found[3]) for w in re.split(r"[^a-z]+", n.lower())}
-        out = out or name in _LEFT_OUT or bool(words & _LEFT_OUT_WORDS)
+        out = out or name in _LEFT_OUT or (
+            by_name and name not in ("html", "body", "main") and _names_furniture(found[3]))
         # Inline elements and unclosed ones do not change where a text stands.
         path = path if name in _INLINE or path.endswith("/" + name) else f"{path}/{name}"
         yield name, path, "", out
@@ -156,9 +169,21 @@ def template_texts(pages: list[str]) -> list[str]:
 
 
 def main_text(html: str, template: set[str]) -> str:
-    """Text of a page's slots, its blocks joined by single spaces."""
+    """Text of a page's slots, its blocks joined by single spaces.
+
+    If the names of elements leave nothing of a page with an article, an element
+    around it was named after furniture; names are then ignored within it.
+    """
+    texts = _slot_texts(html, template, True)
+    if not any(texts):
+        texts = _slot_texts(html, template, False)[:len(_CONTENT)]
+    return next((text for text in texts if text), "")
+
+
+def _slot_texts(html: str, template: set[str], by_name: bool) -> list[str]:
+    """The text within each kind of content element, then that of the whole page."""
     kept: dict[str, list[str]] = {name: [] for name in (*_CONTENT, "")}
-    for kind, path, text, out in page_parts(html):
+    for kind, path, text, out in page_parts(html, by_name):
         if kind == "#text":
             if out:
                 continue
@@ -173,8 +198,7 @@ def main_text(html: str, template: set[str]) -> str:
         for name, texts in kept.items():
             if not name or name in inside:
                 texts.append(text)
-    found = (" ".join("".join(texts).split()) for texts in kept.values())
-    return next((text for text in found if text), "")
+    return [" ".join("".join(texts).split()) for texts in kept.values()]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
