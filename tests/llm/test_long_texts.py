@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tidewater.llm import repeated_text, shingle_join
+from tidewater.llm import quality, repeated_text, shingle_join
 
 
 def test_repeats_across_pieces_are_removed(spark):
@@ -38,3 +38,12 @@ def test_words_that_clash_in_plain_polynomials_differ():
     bits = [bin(k).count("1") % 2 for k in range(2048)]
     first, second = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
     assert shingle_join.shingle_set(first, 4).tolist() != shingle_join.shingle_set(second, 4).tolist()
+
+
+def test_grams_of_a_text_do_not_depend_on_its_neighbours():
+    texts = [b"", b"tide", b"a longer text", b"x"]
+    buckets, starts = quality._gram_buckets(texts)
+    parts = np.split(buckets, starts[1:])
+    for text, part in zip(texts, parts, strict=True):
+        alone, _ = quality._gram_buckets([text])
+        assert part.tolist() == alone.tolist() and len(part) == len(text) + 4 - quality.GRAM_BYTES + 1

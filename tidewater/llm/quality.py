@@ -30,7 +30,7 @@ SMOOTHING = 4.0
 # Weight below which a text is not expected among good ones, in natural log units.
 # Gumbel noise hardly ever falls below -3, so texts well above it lose no place to noise.
 LEAST_WEIGHT = -40.0
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 _MULTIPLIER = np.uint32(2654435761)
 
 
@@ -57,7 +57,10 @@ def _gram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for k in range(1, GRAM_BYTES):
         grams = (grams << np.uint32(8)) | joined[k:len(joined) - GRAM_BYTES + 1 + k]
     buckets = (grams * _MULTIPLIER) >> np.uint32(32 - BUCKET_BITS)
-    return buckets.astype(np.int32), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    # No n-gram reaches from one text into the next.
+    across = np.cumsum(sizes)[:-1, None] - np.arange(1, GRAM_BYTES)
+    buckets = np.delete(buckets, across.ravel())
+    return buckets.astype(np.int32), np.concatenate([[0], np.cumsum(sizes - GRAM_BYTES + 1)[:-1]])
 
 
 def gram_log_ratios(docs: DataFrame, examples: DataFrame) -> np.ndarray:

@@ -126,11 +126,18 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                        F.coalesce("text", F.lit("")).alias("text"))
     cut = np.uint64(int(FIRST_PART * 2 ** 64))
 
+    def content_of(tokens: np.ndarray) -> int:
+        return int(_mixed(tokens).sum(dtype=np.uint64).view(np.int64))
+
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, len(s), int(_mixed(s).sum(dtype=np.uint64).view(np.int64)),
-                     s[:np.searchsorted(s, cut)].view(np.int64)) for i, s in _sets(batch, words)]
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "content", "part"])
+            rows = [(i, len(s), content_of(s)) for i, s in _sets(batch, words)]
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "content"])
+
+    def first_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(content_of(s), s[:np.searchsorted(s, cut)].view(np.int64)) for _, s in _sets(batch, words)]
+            yield pd.DataFrame(rows, columns=["content", "part"])
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,8 +145,10 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             yield pd.DataFrame(rows, columns=["doc_id", "tokens"])
 
     profiles = written(docs.mapInPandas(
-        profile, "doc_id long, n long, content long, part array<long>"), "shingle-profiles")
-    alone = (profiles.select("content", F.explode("part").alias("token"))
+        profile, "doc_id long, n long, content long"), "shingle-profiles")
+    # Tokens are computed again where they are needed: they take more room than the texts.
+    alone = (docs.mapInPandas(first_part, "content long, part array<long>")
+             .select("content", F.explode("part").alias("token"))
              .groupBy("token").agg(F.min("content").alias("content"), F.max("content").alias("last"))
              .where("content = last").groupBy("content").agg(F.count("*").alias("alone")))
     # A partner holds at least this many of a document's n tokens.
@@ -197,7 +206,7 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     roots = connected_components(links)
     named = classes.join(roots, classes.doc_id == roots.node, "left").select(
         "content", "n", F.coalesce("root", "doc_id").alias("component"))
-    return profiles.drop("part").join(named, ["content", "n"], "left").select(
+    return profiles.join(named, ["content", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 

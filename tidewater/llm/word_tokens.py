@@ -13,7 +13,7 @@ import struct
 import unicodedata
 
 # The most words and word parts whose ids a worker keeps; beyond it they start anew.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 250_000
 
 # Control characters that str.split() drops though the tokenizer keeps them, and special tokens.
 _WHOLE = re.compile(r"[\x1c-\x1f]|<\|")
