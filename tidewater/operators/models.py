@@ -84,6 +84,19 @@ def predict_with(features: Column, intercept: float, coefficients: list[float])
     return total
 
 
+def sparse_score(indices: Column, vals: Column, intercept: float, coefficients: list[float]) -> Column:
+    """Prediction for one-based ``indices`` in ascending order and their ``vals``.
+
+    Null when a nonzero feature lies beyond the model's width: such an example
+    can't be scored.
+    """
+    weights = F.array(*[F.lit(float(c)) for c in coefficients])
+    # A weight of zero adds nothing, and neither does a feature that isn't there.
+    terms = F.zip_with(indices, vals, lambda i, v: F.when(v == 0, F.lit(0.0)).otherwise(
+        v * F.try_element_at(weights, i)))
+    return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+
+
 def beyond_width(features: Column, width: int) -> Column:
     """True when an example has a nonzero feature past index ``width``."""
     tail = F.slice(features, width + 1, F.greatest(F.size(features) - width, F.lit(0)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.draws import uniform_draw
 from tidewater.functions.geo import haversine_m
+from tidewater.operators import density
 from tidewater.operators import fixes as fx
 from tidewater.operators import stays
 from tidewater.operators.splits import keyed_sample as keyed_sample_rows
@@ -163,6 +164,11 @@ def location_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("fixes"), F.countDistinct("device_id").alias("devices"))
 
 
+def private_density_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of usable fixes on a map in which every cell stands for at least five devices."""
+    return density.private_cells(usable_fixes(spark, tables_dir))
+
+
 def accuracy_quantiles_approx(spark: SparkSession, tables_dir: str,
                               accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of accuracy per normalized provider."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import models as mo
+from tidewater.operators.fixes import utc_day
 from tidewater.operators.ranking import competition_rank
 from tidewater.operators import regression as reg
 from tidewater.operators import splits
@@ -144,12 +145,33 @@ def model_reload_score(spark: SparkSession, tables_dir: str,
     Examples with a nonzero feature beyond the model's width are not scored.
     """
     m = current_model(spark, tables_dir, model_path)
-    width = int(m["num_features"])
-    ex, _ = libsvm.examples(lines(spark, tables_dir))
-    f = F.col("features")
-    return (ex.where(~mo.beyond_width(f, width))
-            .select("file_path", "line_no", "label",
-                    mo.predict_with(f, m["intercept"], list(m["coefficients"])).alias("prediction")))
+    score = mo.sparse_score(F.col("indices"), F.col("vals"), m["intercept"], list(m["coefficients"]))
+    return (libsvm.sparse_examples(lines(spark, tables_dir))
+            .select("file_path", "line_no", "label", score.alias("prediction"))
+            .where(F.col("prediction").isNotNull()))
+
+
+def model_drift_by_landing(spark: SparkSession, tables_dir: str,
+                           model_path: str = DEFAULT_MODEL_PATH) -> DataFrame:
+    """Test error of a saved model's current version for each day on which files landed.
+
+    A rising error shows that newer files no longer look like those the model
+    was trained on. Every landed version of a file counts on its own day, and a
+    line is a test example in all versions or in none.
+
+    Training lines are dropped before the one shuffle of lines, and the errors
+    are summed on both sides of the second, which holds one row for each day.
+    """
+    m = current_model(spark, tables_dir, model_path)
+    _, test = splits.train_test(lines(spark, tables_dir))
+    landed = test.groupBy("file_path", "landed_at", "line_no").agg(F.max("line").alias("line"))
+    examples = libsvm.rows_with_status(
+        libsvm.classify(landed), libsvm.VALID, ["landed_at", "label", "indices", "vals"])
+    score = mo.sparse_score(F.col("indices"), F.col("vals"), m["intercept"], list(m["coefficients"]))
+    return (examples.select(utc_day("landed_at").alias("landed_on"), (F.col("label") - score).alias("error"))
+            .where(F.col("error").isNotNull())
+            .groupBy("landed_on").agg(F.count("*").alias("n"),
+                                      F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")))
 
 
 def _dot(a, b):
