@@ -144,7 +144,7 @@ def test_near_lines(spark, empty):
          (3, line.replace("stones", "tone") + "\n" + line), (4, None), (5, " \n")], "doc_id long, text string")
     found = {(r.doc_id, r.line_no): (r.group_doc_id, r.group_line_no, r.n_places)
              for r in line_dedup.duplicate_lines(docs).collect()}
-    assert found == {(1, 0): (1, 0, 2), (1, 1): (1, 1, 1), (2, 0): (1, 0, 1), (2, 1): (2, 1, 1), (3, 0): (1, 0, 1),
+    assert found == {(1, 0): (1, 0, 2), (1, 1): (1, 1, 1), (2, 0): (1, 0, 1), (2, 1): (1, 1, 1), (3, 0): (1, 0, 1),
                      (3, 1): (1, 0, 2)}
     assert line_dedup.duplicate_lines(empty).count() == 0
 

@@ -1,11 +1,12 @@
 """Near-duplicate lines by a segment-partition edit join.
 
 Equal lines are grouped first. Two different lines within ``edits`` edits of
-each other agree in at least one segment when one of them is split into
+each other agree in at least one segment when the shorter is split into
 ``edits + 1`` segments, and that segment can only have moved a little. So the
 segments of every line are indexed by length, number and content, every line
 probes the index with the few substrings that can match, and candidates are
-compared in full with a bit-parallel edit distance.
+compared in full with a bit-parallel edit distance. Short lines may differ in
+one edit only, as two could change their meaning.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ from tidewater.llm.tables import written
 from tidewater.session import read_table
 
 EDITS = 2
-# Shorter lines count as duplicates only when equal: two edits may change their meaning.
-LEAST_CHARS = 20
+# Lines with fewer characters are near duplicates only within one edit, and the shortest only if equal.
+SHORT_CHARS = 20
+SHORTEST_CHARS = 3
+
+
+def edit_limit(length: np.ndarray, edits: int) -> np.ndarray:
+    """How many edits may lie between a line of this length and a longer one."""
+    return np.where(length >= SHORT_CHARS, edits, np.where(length >= SHORTEST_CHARS, min(edits, 1), 0))
 
 
 def _segment(length: np.ndarray, number: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,33 +41,37 @@ def _segment(length: np.ndarray, number: int, parts: int) -> tuple[np.ndarray, n
     return start, size + (number >= parts - longer)
 
 
-def line_keys(ids: np.ndarray, lines: list[str], edits: int) -> Iterator[pd.DataFrame]:
-    """Index keys of the segments of lines and keys of the substrings that probe them."""
+def _moves(number: int, longer: int, edits: int) -> range:
+    """How far the first matching segment can have moved in a line that is longer by ``longer``.
+
+    Each segment before it holds an edit, and so does each one after it, or an
+    earlier segment or a later one would match as well.
+    """
+    after = edits - number
+    return range(max(-number, longer - after), min(number, longer + after) + 1)
+
+
+def line_keys(ids: np.ndarray, lines: list[str], edits: int, probe: bool) -> Iterator[pd.DataFrame]:
+    """Keys of the segments of lines, or of the substrings that look for such segments."""
     text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
     prints = Fingerprints((text ^ (text >> 8) ^ (text >> 16)).astype(np.uint8))
     length = np.array([len(x) for x in lines])
     base = np.cumsum(length) - length
-    parts = edits + 1
-
-    def keys(at: np.ndarray, size: np.ndarray, indexed: np.ndarray, number: int) -> np.ndarray:
-        value = prints.of(at, at + size) ^ (indexed * parts + number).astype(np.uint64)
-        return (value * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-
-    for number in range(parts):
-        start, size = _segment(length, number, parts)
-        yield pd.DataFrame({"key": keys(base + start, size, length, number), "line_id": ids, "probe": False})
-        # Lines probe for partners of their own length and for shorter ones.
-        for shorter in range(edits + 1):
-            start, size = _segment(length - shorter, number, parts)
-            for move in range(-edits, edits + 1):
-                # Edits before the segment and after it together stay within the limit.
-                if abs(move) + abs(shorter - move) > edits:
-                    continue
-                at = start + move
-                fits = (at >= 0) & (at + size <= length)
-                yield pd.DataFrame({
-                    "key": keys((base + at)[fits], size[fits], (length - shorter)[fits], number),
-                    "line_id": ids[fits], "probe": True})
+    for limit in range(1, edits + 1):
+        for longer in range(limit + 1 if probe else 1):
+            # The shorter line of a pair sets its limit and its segments.
+            short = length - longer
+            line = np.flatnonzero(edit_limit(short, edits) == limit)
+            short = short[line]
+            for number in range(limit + 1):
+                start, size = _segment(short, number, limit + 1)
+                for move in _moves(number, longer, limit) if probe else [0]:
+                    at = start + move
+                    fits = (at >= 0) & (at + size <= short + longer)
+                    begin = (base[line] + at)[fits]
+                    value = prints.of(begin, begin + size[fits]) ^ (short[fits] * (edits + 1) + number).astype(np.uint64)
+                    yield pd.DataFrame({"key": (value * np.uint64(0x9E3779B97F4A7C15)).view(np.int64),
+                                        "line_id": ids[line][fits]})
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -112,8 +123,8 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Lines
     end at line feeds; lines of white space only and null texts have none.
-    Lines under 20 characters are grouped only when equal. An empty table
-    gives an empty result.
+    The shorter of two lines sets how many edits may lie between them: one under
+    20 characters, none under 3. An empty table gives an empty result.
 
     Returns one row per place of a line: ``doc_id, line_no, content`` (the line's
     digest), ``n_places`` (of equal lines), ``n_chars``, ``group_doc_id`` and
@@ -123,42 +134,46 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     places = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(
         F.split("text", "\n")).alias("line_no", "line")).where(F.trim(F.translate("line", "\t\r\x0b\f", "")) != "")
     places = places.withColumn("content", F.sha2("line", 256))
-    lines = places.groupBy("content").agg(
-        F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("n_places"))
-    # The first place of a line is its id: document number and line number in one.
-    place_id = F.shiftleft("doc_id", 24) + F.col("line_no")
-    lines = written(lines.select("content", "first.*", "n_places").select(
-        "content", "line", "n_places", place_id.alias("line_id"), F.char_length("line").alias("n_chars")),
-        "distinct-lines")
-    long = lines.where(F.col("n_chars") >= LEAST_CHARS).select("line_id", "line")
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from line_keys(batch.line_id.to_numpy(), batch.line.tolist(), edits)
-
-    keys = long.mapInPandas(split, "key long, line_id long, probe boolean")
-    shared = keys.groupBy("key").agg(
-        F.min(F.when(~F.col("probe"), F.col("line_id"))).alias("first"),
-        F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-    ).where("first IS NOT NULL AND low != high").select("key")
-    live = written(keys.join(shared, "key"), "shared-segments")
-    pairs = live.where("probe").select("key", F.col("line_id").alias("a")).join(
-        live.where("NOT probe").select("key", F.col("line_id").alias("b")), "key").where(
-        "a != b").select("a", "b").distinct()
+    # Written once, so that the numbers of the lines stay the same.
+    lines = written(places.groupBy("content").agg(
+        F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("n_places")).select(
+        F.monotonically_increasing_id().alias("line_id"), "content", "n_places", "first.*",
+        F.char_length("first.line").alias("n_chars")), "distinct-lines")
+    texts = lines.where(F.col("n_chars") >= SHORTEST_CHARS).select("line_id", "line")
+
+    def keys(probe: bool) -> DataFrame:
+        def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield from line_keys(batch.line_id.to_numpy(), batch.line.tolist(), edits, probe)
+
+        return texts.mapInPandas(split, "key long, line_id long")
+
+    pairs = keys(True).withColumnRenamed("line_id", "a").join(
+        keys(False).withColumnRenamed("line_id", "b"), "key").where("a != b")
+    # Once written, their size tells Spark whether the texts have to be shuffled to them.
+    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                    "line-pairs")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = [within_edits(x, y, edits) for x, y in zip(batch.left, batch.right, strict=True)]
+            shorter = np.minimum(batch.left.str.len(), batch.right.str.len())
+            limits = edit_limit(shorter.to_numpy(), edits).tolist()
+            near = [within_edits(x, y, k) for x, y, k in zip(batch.left, batch.right, limits, strict=True)]
             yield batch.loc[near, ["a", "b"]]
 
-    near = pairs.join(long.toDF("a", "left"), "a").join(long.toDF("b", "right"), "b").mapInPandas(
+    near = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").mapInPandas(
         compare, "a long, b long")
     roots = connected_components(near)
-    groups = lines.join(roots, lines.line_id == roots.node, "left").select(
-        "content", "n_places", "n_chars", F.coalesce("root", "line_id").alias("root"))
+    # The first place of any line of a group names the group.
+    member = lines.join(roots, lines.line_id == roots.node, "left").select(
+        "content", "n_places", "n_chars", F.coalesce("root", "line_id").alias("root"),
+        F.struct("doc_id", "line_no").alias("place"))
+    first = member.groupBy("root").agg(F.min("place").alias("first"))
+    groups = member.join(first, "root").select("content", "n_places", "n_chars", "first")
     return places.select("doc_id", "line_no", "content").join(groups, "content").select(
-        "doc_id", "line_no", "content", "n_places", "n_chars", F.shiftright("root", 24).alias("group_doc_id"),
-        (F.col("root") % (1 << 24)).cast("int").alias("group_line_no"), (F.col("root") == place_id).alias("kept"))
+        "doc_id", "line_no", "content", "n_places", "n_chars", F.col("first.doc_id").alias("group_doc_id"),
+        F.col("first.line_no").alias("group_line_no"),
+        (F.struct("doc_id", "line_no") == F.col("first")).alias("kept"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
