@@ -7,7 +7,8 @@ further than the longest piece. Whenever the paths from all positions that can
 still be reached meet in one boundary, the ids before it are final and leave
 the window, so memory does not grow with the text. No piece crosses from a word
 into the space that follows, so paths always meet there and a word has the same
-ids wherever it stands; workers remember them.
+ids wherever it stands; workers remember them. New words are taken in order, so
+that each goes on from the pieces of the beginning it shares with the last one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,10 @@ SPACE = "▁"
 WINDOW = 512
 KEPT_WORDS = 400_000
 KEPT_PAIRS = 1_000_000
+# Longer words are not remembered.
+KEPT_CHARS = 64
+# Texts whose new words are looked up together hold about this many characters.
+TOGETHER = 2_000_000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -48,50 +53,85 @@ class PieceCodec:
         self._values = {i: b for b, i in self._bytes.items()}
         self._control = special - self._values.keys()
         self._longest = max(map(len, self._ids))
+        # A trie of the reversed pieces; None leads to the piece that ends there.
+        self._tails: dict = {}
+        for piece in self._ids:
+            node = self._tails
+            for char in reversed(piece):
+                node = node.setdefault(char, {})
+            node[None] = piece
         self._apart: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, tuple[int, ...]] = {}  # tuples of numbers cost the garbage collector nothing
 
     def _stays_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces gives back these two."""
         found = self._apart.get((left, right))
         if found is None:
-            parts, scores = list(left + right), self._scores
-            while len(parts) > 1:
-                best = max(range(len(parts) - 1), key=lambda k: (
-                    scores.get(parts[k] + parts[k + 1], float("-inf")), -k))
-                if parts[best] + parts[best + 1] not in scores:
+            parts, scores, border = list(left + right), self._scores, len(left)
+            found = True
+            while True:
+                best, at = float("-inf"), -1
+                for k in range(len(parts) - 1):
+                    score = scores.get(parts[k] + parts[k + 1])
+                    if score is not None and score > best:
+                        best, at = score, k
+                if at < 0:
                     break
-                parts[best:best + 2] = [parts[best] + parts[best + 1]]
+                if at + 1 == border:
+                    found = False
+                    break
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+                border -= at < border
             if len(self._apart) > KEPT_PAIRS:
                 self._apart.clear()
-            found = self._apart[left, right] = parts == [left, right]
+            self._apart[left, right] = found
         return found
 
+    def _extend(self, text: str, last: list[str], base: int, before: str, stop: int) -> None:
+        """Add the valid last piece of each prefix up to ``stop`` to those in the window."""
+        tails, apart = self._tails, self._apart
+        for end in range(base + len(last) + 1, stop + 1):
+            node, pieces = tails, []
+            for at in range(end - 1, base - 1, -1):
+                node = node.get(text[at])
+                if node is None:
+                    break
+                if None in node:
+                    pieces.append(node[None])
+            for piece in reversed(pieces):
+                size = len(piece)
+                previous = last[end - size - base - 1] if end - size > base else before
+                if size == 1 or not previous:
+                    break
+                known = apart.get((previous, piece))
+                if known or known is None and self._stays_apart(previous, piece):
+                    break
+            else:
+                piece = text[end - 1]
+            last.append(piece)
+
     def segments(self, text: str) -> Iterator[str]:
         """Pieces of a text in order, given out as soon as they are final."""
         last: list[str] = []  # the valid last piece of each prefix in the window
         base = 0  # where the window starts
         before = ""  # the last piece given out
-        for end in range(1, len(text) + 1):
-            for size in range(min(self._longest, end - base), 0, -1):
-                piece = text[end - size:end]
-                if size > 1 and piece not in self._scores:
-                    continue
-                previous = last[end - size - base - 1] if end - size > base else before
-                if not previous or self._stays_apart(previous, piece):
-                    last.append(piece)
-                    break
-            if len(last) >= WINDOW:
-                ends = set(range(max(base + 1, end - self._longest + 1), end + 1))
-                while len(ends) > 1:
-                    farthest = max(ends)
-                    ends.remove(farthest)
-                    ends.add(farthest - len(last[farthest - base - 1]))
-                meeting = ends.pop()
-                if meeting > base:
-                    final = self._path(last, meeting - base)
-                    yield from final
-                    last, base, before = last[meeting - base:], meeting, final[-1]
+        size = WINDOW
+        while base + size < len(text):
+            end = base + size
+            self._extend(text, last, base, before, end)
+            ends = set(range(max(base + 1, end - self._longest + 1), end + 1))
+            while len(ends) > 1:
+                farthest = max(ends)
+                ends.remove(farthest)
+                ends.add(farthest - len(last[farthest - base - 1]))
+            meeting = ends.pop()
+            if meeting > base:
+                final = self._path(last, meeting - base)
+                yield from final
+                last, base, before, size = last[meeting - base:], meeting, final[-1], WINDOW
+            else:
+                size += 1
+        self._extend(text, last, base, before, len(text))
         yield from self._path(last, len(text) - base)
 
     @staticmethod
@@ -102,25 +142,58 @@ class PieceCodec:
             end -= len(found[-1])
         return found[::-1]
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        """Id of a piece; a character outside the vocabulary becomes its bytes."""
-        known = self._ids.get(piece)
-        return [self._bytes[b] for b in piece.encode()] if known is None else [known]
+    def _byte_ids(self, piece: str) -> list[int]:
+        """Ids of the bytes of a character outside the vocabulary."""
+        return [self._bytes[b] for b in piece.encode()]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, each from where it departs from the one before it."""
+        if len(self._words) > KEPT_WORDS:
+            self._words.clear()
+        before, last = "", []
+        for word in sorted(w for w in words if len(w) <= KEPT_CHARS and w not in self._words):
+            shared = 0
+            for x, y in zip(before, word):
+                if x != y:
+                    break
+                shared += 1
+            del last[shared:]
+            self._extend(word, last, 0, "", len(word))
+            self._words[word] = tuple(self._ids_of(self._path(last, len(word))))
+            before = word
+
+    def _ids_of(self, pieces: Iterable[str]) -> list[int]:
+        ids, out = self._ids, []
+        for piece in pieces:
+            known = ids.get(piece)
+            if known is None:
+                out += self._byte_ids(piece)
+            else:
+                out.append(known)
+        return out
+
+    def _encode_together(self, texts: list[str]) -> Iterator[list[int]]:
+        split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        self._learn(set().union(*split))
+        for words in split:
+            out: list[int] = []
+            for word in words:
+                out += self._words[word] if len(word) <= KEPT_CHARS else self._ids_of(self.segments(word))
+            yield out
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of each text."""
+        together, size = [], 0
+        for text in texts:
+            together.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode_together(together)
+                together, size = [], 0
+        yield from self._encode_together(together)
 
     def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        out: list[int] = []
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)):
-            ids = self._words.get(word)
-            if ids is None:
-                ids = [i for piece in self.segments(word) for i in self._piece_ids(piece)]
-                if len(word) <= 64:
-                    if len(self._words) > KEPT_WORDS:
-                        self._words.clear()
-                    self._words[word] = ids
-            out += ids
-        return out
+        return next(self._encode_together([text]))
 
     def decode(self, ids: list[int]) -> str:
         raw = b"".join(bytes([self._values[i]]) if i in self._values else self._pieces[i].encode()
@@ -139,7 +212,7 @@ def encode_pieces(text: Column, model: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: piece_codec(model).encode(t or ""))
+        return pd.Series(list(piece_codec(model).encode_all(t or "" for t in texts)), dtype=object)
 
     return encode(text)
 
