@@ -50,8 +50,9 @@ class PieceCodec:
         self._ids = {p: i for i, p in enumerate(self._pieces) if i not in special}
         self._scores = {p: table.get_score(i) for p, i in self._ids.items()}
         self._bytes = {int(self._pieces[i][3:-1], 16): i for i in special if table.is_byte(i)}
-        self._values = {i: b for b, i in self._bytes.items()}
-        self._control = special - self._values.keys()
+        values = {i: bytes([b]) for b, i in self._bytes.items()}
+        # What each id stands for; control pieces stand for nothing.
+        self._contents = [values.get(i, b"" if i in special else p.encode()) for i, p in enumerate(self._pieces)]
         self._longest = max(map(len, self._ids))
         # A trie of the reversed pieces; None leads to the piece that ends there.
         self._tails: dict = {}
@@ -196,8 +197,7 @@ class PieceCodec:
         return next(self._encode_together([text]))
 
     def decode(self, ids: list[int]) -> str:
-        raw = b"".join(bytes([self._values[i]]) if i in self._values else self._pieces[i].encode()
-                       for i in ids if i not in self._control)
+        raw = b"".join(map(self._contents.__getitem__, ids))
         return raw.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
@@ -214,7 +214,8 @@ def encode_pieces(text: Column, model: str) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(list(piece_codec(model).encode_all(t or "" for t in texts)), dtype=object)
 
-    return encode(text)
+    # Spark computes a deterministic column anew in each expression that uses it.
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
@@ -222,7 +223,7 @@ def decode_pieces(ids: Column, model: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda r: "" if r is None else piece_codec(model).decode(list(r)))
+        return rows.map(lambda r: "" if r is None else piece_codec(model).decode(r.tolist()))
 
     return decode(ids)
 
