@@ -181,6 +181,14 @@ def test_piece_ids_match_the_library(rows):
         assert codec.decode(codec.encode(text)) == text
 
 
+def test_documents_get_their_pieces_back(docs, rows, empty):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    codec = pieces.PieceCodec(model)
+    found = {r.doc_id: (r.ids, r.n_ids, r.decoded) for r in pieces.with_pieces(docs, model).collect()}
+    assert found == {i: (codec.encode(t or ""), len(codec.encode(t or "")), t or "") for i, t in rows}
+    assert pieces.with_pieces(empty, model).count() == 0
+
+
 def test_toxic_texts_are_found_among_unseen_ones(spark, empty):
     rng = random.Random(1)
     rows = []

@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ KEPT_PAIRS = 1_000_000
 KEPT_CHARS = 64
 # Texts whose new words are looked up together hold about this many characters.
 TOGETHER = 2_000_000
+# Documents whose ids are handed on together.
+ROWS = 1000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -214,8 +217,7 @@ def encode_pieces(text: Column, model: str) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(list(piece_codec(model).encode_all(t or "" for t in texts)), dtype=object)
 
-    # Spark computes a deterministic column anew in each expression that uses it.
-    return encode.asNondeterministic()(text)
+    return encode(text)
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
@@ -228,9 +230,27 @@ def decode_pieces(ids: Column, model: str) -> Column:
     return decode(ids)
 
 
+def with_pieces(docs: DataFrame, model: str) -> DataFrame:
+    """Piece ids of every document, and the text that they decode to, in one pass.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null and
+    empty texts have no ids and decode to an empty text. An empty table gives an
+    empty result. Returns ``doc_id, ids, n_ids, decoded``.
+    """
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(model)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch.iloc[at:at + ROWS]
+                ids = [np.array(x, np.int32) for x in codec.encode_all(t or "" for t in part.text)]
+                yield pd.DataFrame({"doc_id": part.doc_id.to_numpy(), "ids": ids, "n_ids": [len(x) for x in ids],
+                                    "decoded": [codec.decode(x.tolist()) for x in ids]})
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+        encode, "doc_id long, ids array<int>, n_ids int, decoded string")
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, and the text that they decode to."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    ids = encode_pieces(F.col("text"), model)
-    return read_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")).select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"), decode_pieces(F.col("ids"), model).alias("decoded"))
+    """Piece ids of the documents table."""
+    return with_pieces(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
