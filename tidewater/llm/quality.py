@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import written
+from tidewater.llm.tables import small_footprint, written
 from tidewater.session import read_table
 
 GRAM_BYTES = 4
@@ -82,11 +82,12 @@ def gram_log_ratios(docs: DataFrame, examples: DataFrame) -> np.ndarray:
         used = np.flatnonzero(totals.sum(axis=0))
         yield pd.DataFrame({"bucket": used, "other": totals[0, used], "good": totals[1, used]})
 
-    counts = (marked.select(
-        F.coalesce("text", F.lit("")).alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
-        .mapInPandas(count, "bucket int, other long, good long")
-        .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("good").alias("good"))
-        .toPandas())
+    with small_footprint(docs.sparkSession):
+        counts = (marked.select(
+            F.coalesce("text", F.lit("")).alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
+            .mapInPandas(count, "bucket int, other long, good long")
+            .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("good").alias("good"))
+            .toPandas())
     good, every = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     good[counts.bucket] = counts.good
     every[counts.bucket] = counts.good + counts.other
