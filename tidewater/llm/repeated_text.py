@@ -107,11 +107,15 @@ def _intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fingerprint of each suffix in the given intervals of each document."""
+    def joined() -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("suffix", "doc_id", "at", "times"), map(np.concatenate, zip(*made, strict=True)),
+                                     strict=True)))
+
+    made, size = [], 0
     for batch in batches:
-        for text, spans in zip(batch.text, batch.spans, strict=True):
+        for doc_id, text, spans in zip(batch.doc_id.tolist(), batch.text, batch.spans, strict=True):
             text = text.encode()
-            first, last = (np.array([s[c] for s in spans]) for c in ("low", "high"))
-            content = np.array([s["content"] for s in spans])
+            first, last, times = (np.array([s[c] for s in spans]) for c in ("low", "high", "times"))
             for place, piece in _pieces(text):
                 # No interval crosses the border of two pieces.
                 inside = (first >= place) & (first < place + CHUNK_BYTES)
@@ -122,44 +126,43 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 n = last[inside] - place - low + 1
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 at = np.repeat(low, n) + step
-                yield pd.DataFrame({
-                    "suffix": prints.of(at, at + REPEAT_BYTES).view(np.int64),
-                    "content": np.repeat(content[inside], n),
-                    "step": step.astype(np.int32),
-                })
-
-
-def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Removed byte runs of ranges of repeated suffixes."""
-    runs: list[list[int]] = []
-    for low, high in sorted(ranges):
-        if runs and low <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], high + REPEAT_BYTES)
-        else:
-            runs.append([low, high + REPEAT_BYTES])
-    return [(a, b) for a, b in runs]
-
-
-def _repeated_ranges(low: int, high: int, single: np.ndarray | None) -> list[tuple[int, int]]:
-    """Ranges of repeated suffixes in an interval; ``single`` lists steps that occur once."""
-    if single is None or not len(single):
-        return [(low, high)]
-    steps = np.setdiff1d(np.arange(high - low + 1), single)
-    if not len(steps):
+                made.append((prints.of(at, at + REPEAT_BYTES).view(np.int64), np.full(len(at), doc_id),
+                             (at + place).astype(np.int32), np.repeat(times[inside], n)))
+                size += len(at)
+                if size >= CHUNK_BYTES:
+                    yield joined()
+                    made, size = [], 0
+    if made:
+        yield joined()
+
+
+def _removed_runs(size: int, spans: list, single: np.ndarray | None) -> list[tuple[int, int]]:
+    """Removed byte runs of a document of ``size`` bytes.
+
+    Every suffix in ``spans`` is repeated, but for those that start at the places in ``single``.
+    """
+    repeated = np.zeros(size + 1, bool)
+    for span in spans:
+        repeated[span["low"]:span["high"] + 1] = True
+    if single is not None:
+        repeated[single] = False
+    # Repeated suffixes lie REPEAT_BYTES before the end, so the last value is False.
+    edges = np.flatnonzero(np.diff(repeated, prepend=False))
+    low, end = edges[::2], edges[1::2] - 1 + REPEAT_BYTES
+    apart = np.flatnonzero(low[1:] > end[:-1])
+    if not len(low):
         return []
-    cut = np.flatnonzero(np.diff(steps) > 1)
-    return list(zip((low + steps[np.append(0, cut + 1)]).tolist(),
-                    (low + steps[np.append(cut, len(steps) - 1)]).tolist(), strict=True))
+    return list(zip(low[np.append(0, apart + 1)].tolist(), end[np.append(apart, len(end) - 1)].tolist(), strict=True))
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Remove the repeated strings of each document."""
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(batch.doc_id.tolist(), batch.text, batch.spans, strict=True):
+        for doc_id, text, spans, single in zip(
+                batch.doc_id.tolist(), batch.text, batch.spans, batch.single, strict=True):
             text = text.encode()
-            runs = [] if spans is None else _merged([
-                r for s in spans for r in _repeated_ranges(s["low"], s["high"], s["single"])])
+            runs = [] if spans is None else _removed_runs(len(text), spans, single)
             kept, at = [], 0
             for low, high in runs:
                 kept.append(text[at:low])
@@ -190,21 +193,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ).where("n > 1").drop("n")
     live = written(intervals.join(shared, "gram").drop("gram"), "shared-intervals")
 
-    # One interval of each content; how often the content occurs decides its own suffixes.
-    contents = written(live.where("differs").groupBy("content").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("first")),
+    # One interval of each content is spread; how often the content occurs counts for its suffixes.
+    spans = written(live.where("differs").groupBy("content").agg(
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "low", "high")).alias("first")
+    ).groupBy("first.doc_id").agg(F.collect_list(F.struct("first.low", "first.high", "times")).alias("spans")),
         "interval-contents")
-    spans = contents.groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("first.low", "first.high", "content")).alias("spans"))
-    suffixes = docs.join(spans, "doc_id").select("text", "spans").mapInPandas(
-        _suffixes, "suffix long, content long, step int")
+    suffixes = docs.join(spans, "doc_id").select("doc_id", "text", "spans").mapInPandas(
+        _suffixes, "suffix long, doc_id long, at int, times long")
     once = suffixes.groupBy("suffix").agg(
-        F.count("*").alias("n"), F.min("content").alias("content"), F.min("step").alias("step")).where("n = 1")
-    single = (once.groupBy("content").agg(F.collect_list("step").alias("single"))
-              .join(contents.where("n = 1").select("content"), "content"))
-    ranges = live.join(single, "content", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("low", "high", "single")).alias("spans"))
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(
+        F.sum("times").alias("times"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at")).where("times = 1")
+    single = written(once.groupBy("doc_id").agg(F.collect_list("at").alias("single")), "single-suffixes")
+    ranges = live.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    return docs.join(ranges.join(single, "doc_id", "left"), "doc_id", "left").select(
+        "doc_id", "text", "spans", "single").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
