@@ -2,7 +2,7 @@
 
 The ``#CHROM`` line of a file names its samples, and every other line is read by
 that header. A line is as wide as there are samples, so lines are split in the
-scan and only small rows, one for each cell, go on.
+scan, next to their file's header, and are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ FIXED_COLUMNS = 9
 ID_COLUMN = 2
 
 
-def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Variant lines and samples of all VCF files under ``path``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Variant lines of all VCF files under ``path``.
 
-    Lines: ``file, variant_id, cells`` and ``expected``, the header's number of
-    samples (null without a header). Samples: ``file, at`` (from 0), ``sample_id``.
+    Columns: ``file, variant_id, cells`` and ``names``, the samples in the file's
+    header (null without a header).
     """
     text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.rtrim(F.col("value"), F.lit("\r")).alias("line"))
@@ -30,8 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     headers = text.where(F.col("line").startswith("#CHROM")).select("file", cells.alias("names"))
     lines = text.where((F.col("line") != "") & ~F.col("line").startswith("#")).select(
         "file", F.get(fields, F.lit(ID_COLUMN)).alias("variant_id"), cells.alias("cells"))
-    lines = lines.join(headers.select("file", F.size("names").alias("expected")), "file", "left")
-    return lines, headers.select("file", F.posexplode("names").alias("at", "sample_id"))
+    return lines.join(F.broadcast(headers), "file", "left")
 
 
 def import_dosages(spark: SparkSession, path: str, destination: str) -> DataFrame:
@@ -42,12 +41,14 @@ def import_dosages(spark: SparkSession, path: str, destination: str) -> DataFram
     cells differs from their header's go to ``<destination>/set_aside`` with both
     numbers; the table is in ``<destination>/dosages``. Both are replaced.
     """
-    lines, samples = read_lines(spark, path)
-    whole = F.coalesce(F.size("cells") == F.col("expected"), F.lit(False))
-    lines.where(~whole).select("file", "variant_id", F.size("cells").alias("cells"), "expected").write.mode(
+    lines = read_lines(spark, path)
+    whole = F.coalesce(F.size("cells") == F.size("names"), F.lit(False))
+    lines.where(~whole).select(
+        "file", "variant_id", F.size("cells").alias("cells"), F.size("names").alias("expected")).write.mode(
         "overwrite").parquet(destination + "/set_aside")
-    calls = lines.where(whole).select("file", "variant_id", F.posexplode("cells").alias("at", "cell"))
-    calls.join(samples, ["file", "at"]).select(
+    calls = lines.where(whole).select(
+        "variant_id", F.inline(F.arrays_zip(F.col("names").alias("sample_id"), F.col("cells").alias("cell"))))
+    calls.toDF("variant_id", "sample_id", "cell").select(
         "variant_id", "sample_id", gt_dosage(F.substring_index("cell", ":", 1)).alias("dosage")).write.mode(
         "overwrite").parquet(destination + "/dosages")
     return spark.read.parquet(destination + "/dosages")
