@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pyspark
 import pytest
 from pyspark.sql import functions as F
@@ -285,6 +286,36 @@ def test_dosage_regression_matches_independent_solver(spark, tables):
     assert np.allclose([got[v] for v in ids], w, atol=1e-6)
 
 
+def test_dosage_regression_takes_thousands_of_variants(spark, tmp_path):
+    """The weights meet the conditions of the minimum for every variant; the table is made up."""
+    from tidewater.plans import genotypes
+
+    rng = np.random.default_rng(8)
+    n, width = 40, 3000
+    status = np.arange(n) % 2
+    x = rng.integers(0, 3, (n, width)).astype(float)
+    # Two equal variants and a third that all follow the status.
+    x[:, 7] = x[:, 2999] = status * 2
+    x[:, 1500] = np.where(rng.random(n) < 0.1, 1, status * 2)
+    gt = np.array(["0/0", "0/1", "1/1"])[x.astype(int)]
+    names = [f"v{j:04d}" for j in range(width)]
+    pd.DataFrame({"sample_id": np.repeat([f"s{i}" for i in range(n)], width), "variant_id": names * n,
+                  "gt": gt.ravel()}).to_parquet(tmp_path / "genotype_calls.parquet")
+    pd.DataFrame({"variant_id": names, "alt": "A"}).to_parquet(tmp_path / "variants.parquet")
+    pd.DataFrame({"family_id": "f", "individual_id": [f"s{i}" for i in range(n)], "paternal_id": "0",
+                  "maternal_id": "0", "phenotype": status + 1}).to_parquet(tmp_path / "pedigree.parquet")
+
+    found = {r.term: r.weight for r in genotypes.dosage_elastic_net(spark, str(tmp_path)).collect()}
+    w = np.array([found[v] for v in names])
+    residual = status - x @ w - found["intercept"]
+    spread = x.std(0)
+    slope = (x - x.mean(0)).T @ residual / n - 0.3 * 0.2 / status.std() * spread ** 2 * w
+    assert len(found) == width + 1 and abs(residual.mean()) < 1e-9
+    assert w[7] > 0 and w[7] == pytest.approx(w[2999], rel=1e-6)
+    assert np.allclose(slope[w != 0], (0.3 * 0.8 * spread * np.sign(w))[w != 0], atol=1e-9)
+    assert (np.abs(slope) <= 0.3 * 0.8 * spread + 1e-9).all()
+
+
 @pytest.mark.parametrize("offset", [0.0, 1e6, 1e8])
 def test_weights_do_not_depend_on_feature_means(spark, offset):
     rng = np.random.default_rng(3)

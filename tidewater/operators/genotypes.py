@@ -102,6 +102,12 @@ def chi2_hwe(n0: Column, n1: Column, n2: Column) -> Column:
     return F.when((p > 0) & (p < 1), chi)
 
 
+def constant_vector(values: list[float]) -> Column:
+    """An array of doubles as one constant in the plan, however long it is."""
+    text = F.lit(",".join(repr(float(v)) for v in values))
+    return F.split(text, ",").cast("array<double>") if values else F.array().cast("array<double>")
+
+
 def dosage_vectors(d: DataFrame, index: DataFrame, width: int,
                    fill: list[float] | None = None) -> DataFrame:
     """One row per sample with ``vec``: dosages at their 0-based variant index.
@@ -110,15 +116,20 @@ def dosage_vectors(d: DataFrame, index: DataFrame, width: int,
     (per-variant values) or null.
     """
     j = d.join(index, "variant_id").where(F.col("dosage").isNotNull())
-    per = j.groupBy("sample_id").agg(F.map_from_entries(
-        F.collect_list(F.struct("idx", F.col("dosage").cast("double")))).alias("m"))
-    defaults = (F.array(*[F.lit(float(v)) for v in fill]) if fill is not None
-                else F.array_repeat(F.lit(None).cast("double"), width))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                      lambda i: F.coalesce(F.try_element_at(F.col("m"), i),
-                                           F.try_element_at(defaults, i + 1)))
-    return per.select("sample_id", (vec if width > 0 else F.array().cast("array<double>"))
-                      .alias("vec"))
+    per = j.groupBy("sample_id").agg(
+        F.array_sort(F.collect_list(F.struct("idx", F.col("dosage").cast("double").alias("dosage")))).alias("cells"))
+    if width <= 0:
+        return per.select("sample_id", F.array().cast("array<double>").alias("vec"))
+    defaults = constant_vector(fill) if fill is not None else F.array_repeat(F.lit(None).cast("double"), width)
+
+    def with_gap(cell: Column, at: Column) -> Column:
+        """A dosage and the defaults up to the next one."""
+        following = F.coalesce(F.get("cells", at + 1)["idx"], F.lit(width))
+        return F.concat(F.array(cell["dosage"]), F.slice(defaults, cell["idx"] + 2, following - cell["idx"] - 1))
+
+    return per.select("sample_id", F.concat(
+        F.slice(defaults, F.lit(1), F.get("cells", F.lit(0))["idx"]),
+        F.flatten(F.transform("cells", with_gap))).alias("vec"))
 
 
 IBS_SCHEMA = T.StructType([

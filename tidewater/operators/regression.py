@@ -48,6 +48,9 @@ CONVERGED_ITER = 10_000
 CONVERGED_TOL = 1e-15
 # Rows of one group whose products are summed together, about.
 GROUP_ROWS = 500_000
+# Features added to a screened fit at once, and the rounding error its test allows.
+SCREEN_STEP = 200
+SCREEN_TOL = 1e-12
 
 
 @dataclass
@@ -145,8 +148,8 @@ def _partial_sums(features: str, label: str, width: int, by: list[str]):
                     acc[key] = (s0 + sums, np.minimum(l0, lo), np.maximum(h0, hi), b0 + bad, shift)
                 else:
                     acc[key] = (sums, lo, hi, bad, shift)
-        rows = [list(key) + [np.concatenate(parts[:-1]).tolist(), parts[-1].tolist()] for key, parts in acc.items()]
-        yield pd.DataFrame(rows, columns=by + ["stats", "shift"])
+        rows = [[*key, np.concatenate(parts)] for key, parts in acc.items()]
+        yield pd.DataFrame(rows, columns=[*by, "stats"])
     return run
 
 
@@ -176,8 +179,7 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     """
     by = list(by or [])
     k = _sum_length(width)
-    schema = T.StructType([df.schema[c] for c in by]
-                          + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("stats", "shift")])
+    schema = T.StructType([df.schema[c] for c in by] + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
     rows = df.select(*by, features, label)
     means = _means(features, label, width)
     if by:
@@ -190,22 +192,24 @@ def moments_frame(df: DataFrame, features: str, label: str, width: int,
     else:
         rows = rows.withColumn("shift", F.array(*map(F.lit, rows.agg(means).first()[0])))
     partial = rows.mapInPandas(_partial_sums(features, label, width, by), schema)
-    by.append("shift")
+    # A group's shift is the same in all its partial sums; it ends their list, so that no cell carries it along.
     exploded = partial.select(*by, F.posexplode("stats").alias("pos", "v"))
     reduced = exploded.groupBy(*by, "pos").agg(
         F.when(F.col("pos") < k, F.sum("v"))
         .when(F.col("pos") < k + width + 1, F.min("v"))
         .when(F.col("pos") < k + 2 * width + 2, F.max("v"))
-        .otherwise(F.sum("v")).alias("v"))
+        .when(F.col("pos") == k + 2 * width + 2, F.sum("v"))
+        .otherwise(F.max("v")).alias("v"))
     packed = reduced.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("s"))
+        F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("s")).where(F.size("s") > 0)
     s = F.col("s").getField("v")
     return packed.select(
         *by, F.get(s, F.lit(0)).cast("bigint").alias("n"),
         F.slice(s, 1, k).alias("sums"),
         F.slice(s, k + 1, width + 1).alias("lo"),
         F.slice(s, k + width + 2, width + 1).alias("hi"),
-        F.get(s, F.lit(k + 2 * width + 2)).alias("bad"))
+        F.get(s, F.lit(k + 2 * width + 2)).alias("bad"),
+        F.slice(s, k + 2 * width + 4, width + 1).alias("shift"))
 
 
 def _vector(value, shape) -> np.ndarray:
@@ -336,6 +340,37 @@ def solve_elastic_net(m: Moments, reg_param: float = REG_PARAM,
                      elastic_net_param=elastic_net_param)
 
 
+def fit_screened(df: DataFrame, width: int, features: str = "features", label: str = "label",
+                 reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM) -> LinearFit:
+    """Fit one elastic-net model exactly where there are many features and few get a weight.
+
+    Only chosen features enter the moments, none at first. A feature left out
+    keeps weight 0 at the minimum if its covariance with the residual stays
+    within the penalty. Each round tests that for all features and adds those
+    that fail, the worst first, until none does. Memory grows with the square of
+    the chosen features, not of all.
+    """
+    chosen: list[int] = []
+    while True:
+        # The positions are one constant in the plan, however many there are.
+        places = F.from_json(F.lit(str(chosen)), "array<int>")
+        rows = df.select(features, label, F.transform(places, lambda j: F.get(features, j)).alias("chosen"))
+        model = solve_elastic_net(moments(rows, "chosen", label, len(chosen)), reg_param, elastic_net_param)
+        cells = rows.select((F.col(label) - predict(F.col("chosen"), model)).alias("residual"),
+                            F.posexplode(features).alias("pos", "x"))
+        excess = F.abs(F.covar_pop("x", "residual")) / F.stddev_pop("x") - reg_param * elastic_net_param
+        tests = cells.groupBy("pos").agg(F.when(F.stddev_pop("x") > 0, excess).alias("excess"))
+        failed = tests.where((F.col("excess") > SCREEN_TOL) & ~F.array_contains(places, F.col("pos")))
+        new = [r.pos for r in failed.orderBy(F.desc("excess"), "pos").limit(SCREEN_STEP).collect()]
+        if not new:
+            break
+        chosen += new
+    weights = np.zeros(width)
+    weights[chosen] = model.coefficients
+    model.coefficients = weights.tolist()
+    return model
+
+
 def fit(df: DataFrame, width: int, features: str = "features", label: str = "label",
         reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM,
         method: str = "exact") -> LinearFit:

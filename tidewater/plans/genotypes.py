@@ -234,18 +234,19 @@ def labeled_design(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lis
     vec = gx.dosage_vectors(d, F.broadcast(index), len(ids), fill)
     rows = labeled.join(vec, "sample_id", "left").select(
         "sample_id", F.col("label").cast("double").alias("label"),
-        F.coalesce(F.col("vec"), F.array(*[F.lit(x) for x in fill]).cast("array<double>"))
-        .alias("vec"))
-    return rows, ids
+        F.coalesce(F.col("vec"), gx.constant_vector(fill)).alias("vec"))
+    # Fits pass over the rows many times.
+    design = run_folder(spark, "genotype-design")
+    rows.write.parquet(design)
+    return spark.read.parquet(design), ids
 
 
 def dosage_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net regression of affected status on all bi-allelic dosages."""
     rows, ids = labeled_design(spark, tables_dir)
-    mom = reg.moments(rows, "vec", "label", len(ids))
-    if mom.n < 2:
+    if rows.count() < 2:
         raise ValueError("the dosage regression needs at least 2 labeled samples")
-    model = reg.solve_elastic_net(mom)
+    model = reg.fit_screened(rows, len(ids), "vec", "label")
     terms = [("intercept", float(model.intercept))]
     terms += [(v, float(w)) for v, w in zip(ids, model.coefficients)]
     return spark.createDataFrame(terms, reg.TERMS_SCHEMA)
