@@ -118,3 +118,14 @@ def test_hourly_counts_follow_an_earlier_copy_arriving_last(spark, scratch):
     got = {(r["device_id"], r["fixes"], r["late"])
            for r in st.closed_hours(spark, counts_t, final=True).collect()}
     assert got == {("a", 1, 0), ("b", 1, 0)}
+
+
+def test_lines_of_one_landed_file_are_parsed_by_many_tasks(spark):
+    lines = spark.range(2000).coalesce(1).selectExpr("'a' AS file_path", "id AS line_no", "'1 1:2' AS line")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert st._classified(lines).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(setting, before)

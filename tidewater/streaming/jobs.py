@@ -36,6 +36,15 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def _classified(lines: DataFrame) -> DataFrame:
+    """Classify landing LIBSVM lines on all cores.
+
+    Parsing a line takes far longer than moving it, and one landed file may be a
+    single task, so the lines are dealt out first.
+    """
+    return libsvm.classify(lines.repartition("file_path", "line_no"))
+
+
 # ----------------------------------------------------------- keyed tables
 
 def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> int | None:
@@ -126,7 +135,7 @@ def file_profile_stream(spark: SparkSession, source: str, schema: T.StructType,
     Each landed row is classified on its own; the running totals live in
     the streaming state and every batch upserts the files it changed.
     """
-    rows = libsvm.classify(_source(spark, source, schema, max_files))
+    rows = _classified(_source(spark, source, schema, max_files))
     totals = rows.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == libsvm.SKIPPED).alias("skipped"),
@@ -153,7 +162,7 @@ def scoring_stream(spark: SparkSession, source: str, schema: T.StructType, model
     whole if the batch is replayed.
     """
     width = int(model["num_features"])
-    rows = libsvm.classify(_source(spark, source, schema, max_files))
+    rows = _classified(_source(spark, source, schema, max_files))
     too_wide = F.coalesce(F.array_max("indices") > F.lit(width), F.lit(False))
     rows = rows.withColumn("reason", F.when(F.col("status") == libsvm.VALID,
                                             F.when(too_wide, F.lit("width")))
