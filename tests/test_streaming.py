@@ -129,3 +129,19 @@ def test_lines_of_one_landed_file_are_parsed_by_many_tasks(spark):
         assert st._classified(lines).select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set(setting, before)
+
+
+def test_scoring_stream_scores_or_quarantines_every_line_once(spark, scratch):
+    day = datetime(2026, 3, 1)
+    lines = ["2 1:2 3:0.5", "1", "# c", "x 1:1", "1 4:0", "3 2:7", "3 2:7", "1 2:1 1:1"]
+    df = spark.createDataFrame([("a", i, x, day) for i, x in enumerate(lines)],
+                               "file_path string, line_no long, line string, landed_at timestamp")
+    model = {"num_features": 3, "intercept": 0.5, "coefficients": [2.0, 0.0, -1.0]}
+    out, bad, cp = (os.path.join(scratch, x) for x in ("out", "bad", "cp"))
+    _run_twice(spark, df, scratch, "line_no",
+               lambda landing: st.scoring_stream(spark, landing, df.schema, model, out, bad, cp, 1))
+    scored = st.read_batches(spark, out, "line_no long, label double, prediction double").collect()
+    assert sorted(map(tuple, scored)) == [(0, 2.0, 4.0), (1, 1.0, 0.5), (5, 3.0, 0.5), (6, 3.0, 0.5)]
+    wrong = st.read_batches(spark, bad, "line_no long, line string, reason string").collect()
+    assert sorted(map(tuple, wrong)) == [
+        (3, "x 1:1", "label"), (4, "1 4:0", "width"), (7, "1 2:1 1:1", "order")]

@@ -76,12 +76,10 @@ def version_changes(saves: DataFrame) -> DataFrame:
 
 def predict_with(features: Column, intercept: float, coefficients: list[float]) -> Column:
     """Prediction of a saved model; features beyond its width are ignored."""
-    terms = [F.lit(float(c)) * F.try_element_at(features, F.lit(i + 1))
-             for i, c in enumerate(coefficients) if c != 0]
-    total = F.lit(float(intercept))
-    for t in terms:
-        total = total + F.coalesce(t, F.lit(0.0))
-    return total
+    weights = F.array(*[F.lit(float(c)) for c in coefficients]).cast("array<double>")
+    # A weight of zero adds nothing, whatever its feature holds. The features are named, and so computed, once.
+    terms = F.zip_with(weights, features, lambda w, x: F.when(w != 0, F.coalesce(w * x, F.lit(0.0))).otherwise(0.0))
+    return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
 
 
 def sparse_score(indices: Column, vals: Column, intercept: float, coefficients: list[float]) -> Column:

@@ -171,13 +171,20 @@ def scoring_stream(spark: SparkSession, source: str, schema: T.StructType, model
     features = libsvm.dense_features(F.col("indices"), F.col("vals"), width)
     prediction = predict_with(features, model["intercept"], list(model["coefficients"]))
 
+    place = ["file_path", "line_no", "landed_at"]
+    bad = F.col("reason").isNotNull()
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.where(ok).select("file_path", "line_no", "landed_at", "label",
-                                        prediction.alias("prediction"))
-        bad = batch.where(F.col("reason").isNotNull()).select(
-            "file_path", "line_no", "landed_at", "line", "reason")
-        scored.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        # Both outputs read the kept rows, so that every line is parsed once.
+        judged = batch.select(*place, "label", F.when(ok, prediction).alias("prediction"),
+                              F.when(bad, F.col("line")).alias("line"), "reason", ok.alias("ok")).persist()
+        try:
+            judged.where("ok").select(*place, "label", "prediction").write.mode("overwrite").parquet(
+                f"{output}/batch_id={batch_id}")
+            judged.where(bad).select(*place, "line", "reason").write.mode("overwrite").parquet(
+                f"{quarantine}/batch_id={batch_id}")
+        finally:
+            judged.unpersist()
 
     _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
