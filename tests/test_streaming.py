@@ -145,3 +145,10 @@ def test_scoring_stream_scores_or_quarantines_every_line_once(spark, scratch):
     wrong = st.read_batches(spark, bad, "line_no long, line string, reason string").collect()
     assert sorted(map(tuple, wrong)) == [
         (3, "x 1:1", "label"), (4, "1 4:0", "width"), (7, "1 2:1 1:1", "order")]
+
+
+def test_keyed_table_tells_what_a_merge_changed(spark, scratch):
+    for batch, rows in enumerate(([(1, "a", 5), (2, "b", 5)], [(1, "c", 9), (3, "d", 1)])):
+        st.merge_keyed(spark, scratch, spark.createDataFrame(rows, "k int, v string, n int"), batch, ["k"], F.col("n"))
+    changed = st.changed_rows(spark, scratch, 1).select("sign", "v").collect()
+    assert sorted(map(tuple, changed)) == [(-1, "a"), (1, "c"), (1, "d")]

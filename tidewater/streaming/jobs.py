@@ -69,26 +69,40 @@ def merge_keyed(spark: SparkSession, root: str, updates: DataFrame, batch_id: in
 
     For each key the row with the greatest ``order`` wins, so merging is
     idempotent and order-independent; a replayed batch reads the same
-    earlier version and rewrites the same result.
+    earlier version and rewrites the same result. Keys that the updates named
+    are marked and keep their earlier row, see :func:`changed_rows`.
     """
     cols = [c for c in updates.columns if c not in key]
-    incoming = updates.select(*key, F.struct(*cols).alias("_row"), order.alias("_order"))
+    incoming = updates.select(*key, F.struct(*cols).alias("_row"), order.alias("_order"), F.lit(True).alias("_updated"))
     prev = latest_committed(spark, root, below=batch_id)
     if prev is not None:
-        old = spark.read.parquet(loc.version_folder(root, prev))
-        incoming = old.unionByName(incoming)
-    merged = incoming.groupBy(*key).agg(F.max_by("_row", "_order").alias("_row"),
-                                        F.max("_order").alias("_order"))
+        old = spark.read.parquet(loc.version_folder(root, prev)).select(*key, "_row", "_order")
+        incoming = old.withColumn("_updated", F.lit(False)).unionByName(incoming)
+    before = F.first(F.when(~F.col("_updated"), F.col("_row")), ignorenulls=True)
+    merged = incoming.groupBy(*key).agg(
+        F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order"),
+        F.bool_or("_updated").alias("_updated"), F.when(F.bool_or("_updated"), before).alias("_before"))
     merged.write.mode("overwrite").parquet(loc.version_folder(root, batch_id))
 
 
+def changed_rows(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Rows that a batch's merge took out of a keyed table (``sign`` -1) and put in (1).
+
+    A key whose row stayed the same gives both.
+    """
+    merged = spark.read.parquet(loc.version_folder(root, batch_id)).where("_updated")
+    sides = F.array(F.struct(F.lit(-1).alias("sign"), F.col("_before").alias("row")),
+                    F.struct(F.lit(1).alias("sign"), F.col("_row").alias("row")))
+    return merged.select(F.inline(sides)).where(F.col("row").isNotNull()).select("sign", "row.*")
+
+
 def read_keyed(spark: SparkSession, root: str) -> DataFrame:
     """The current rows of a keyed table."""
     v = latest_committed(spark, root)
     if v is None:
         raise ValueError(f"no committed version under {root}")
     return spark.read.parquet(loc.version_folder(root, v)).select("*", "_row.*").drop(
-        "_row", "_order")
+        "_row", "_order", "_updated", "_before")
 
 
 # ------------------------------------------------------------ the jobs
@@ -209,45 +223,37 @@ def hourly_counts_stream(spark: SparkSession, source: str, schema: T.StructType,
     A fix is on time when it reached the backend at most two hours after
     its hour ended; the decision uses ``received_at`` only, never arrival
     order. Each batch keeps, per fix_id, the copy from the smallest
-    snapshot in a keyed table. The hours a batch can change are those of
-    its own copies and those where its fixes were counted before (a copy
-    from an earlier snapshot may move a fix to another device or hour);
-    their counts are recomputed from the keyed table and upserted, with
-    zero rows for hours left empty.
+    snapshot in a keyed table. A copy from an earlier snapshot may move a
+    fix to another device or hour, so each fix of the batch is taken out of
+    the hour where it was counted before and added to its hour now. These
+    differences are upserted into the counts, with zero rows for hours left
+    empty; fixes of earlier batches are not counted again.
     """
     rows = _source(spark, source, schema, max_files)
     start = F.unix_micros(fx.utc_hour_start("ts"))
     late = F.unix_micros("received_at") > start + F.lit(fx.MICROS_PER_HOUR + HOUR_CLOSE_DELAY_US)
 
-    def hours(df: DataFrame) -> DataFrame:
-        return df.select("device_id", fx.utc_hour_start("ts").alias("window_start"))
+    hour = ["device_id", "window_start"]
+
+    def signed(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("sign")).otherwise(0))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         firsts = fx.dedup_fixes(batch, ["fix_id", "snapshot", "device_id", "ts", "received_at"])
-        firsts = firsts.drop("copies")
-        touched = hours(firsts)
-        before = latest_committed(spark, fixes_table, below=batch_id)
-        if before is not None:
-            old = spark.read.parquet(loc.version_folder(fixes_table, before)).select(
-                "fix_id", "_row.*")
-            moved = old.join(firsts.select("fix_id"), "fix_id", "left_semi")
-            touched = touched.unionByName(hours(moved))
-        touched = touched.distinct()
-        merge_keyed(spark, fixes_table, firsts, batch_id, ["fix_id"],
+        merge_keyed(spark, fixes_table, firsts.drop("copies"), batch_id, ["fix_id"],
                     F.struct((-fx.snapshot_number("snapshot")).alias("s"),
                              F.col("received_at")))
-        current = (read_keyed(spark, fixes_table)
-                   .withColumn("window_start", fx.utc_hour_start("ts")))
-        counts = (current.join(touched, ["device_id", "window_start"], "left_semi")
-                  .groupBy("device_id", "window_start").agg(
-                      F.count_if(~late).alias("fixes"), F.count_if(late).alias("late"),
-                      F.max("received_at").alias("clock")))
-        counts = touched.join(counts, ["device_id", "window_start"], "left").select(
-            "device_id", "window_start",
-            F.coalesce(F.col("fixes"), F.lit(0)).alias("fixes"),
-            F.coalesce(F.col("late"), F.lit(0)).alias("late"), "clock")
-        merge_keyed(spark, counts_table, counts, batch_id, ["device_id", "window_start"],
-                    F.lit(batch_id))
+        counts = (changed_rows(spark, fixes_table, batch_id)
+                  .withColumn("window_start", fx.utc_hour_start("ts")).dropna(subset=hour)
+                  .groupBy(*hour).agg(signed(~late).alias("fixes"), signed(late).alias("late"),
+                                      F.max("received_at").alias("clock")))
+        before = latest_committed(spark, counts_table, below=batch_id)
+        if before is not None:
+            old = spark.read.parquet(loc.version_folder(counts_table, before)).select(*hour, F.col("_row").alias("old"))
+            counts = counts.join(old, hour, "left").select(
+                *hour, *[(F.col(c) + F.coalesce(f"old.{c}", F.lit(0))).alias(c) for c in ("fixes", "late")],
+                F.greatest("clock", "old.clock").alias("clock"))
+        merge_keyed(spark, counts_table, counts, batch_id, hour, F.lit(batch_id))
 
     _run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
 
