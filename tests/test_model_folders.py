@@ -92,3 +92,13 @@ def test_exchange_keeps_every_value(spark, tables, tmp_path):
         assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
         aside = spark.read.parquet(str(tmp_path / sf / "set_aside"))
         assert aside.count() + found.count() == current.count()
+
+
+def test_export_writes_its_folders_in_many_tasks(spark, tmp_path):
+    good = ([1.0, 0.1], 2, 10, 0.3, 0.8, 1e-6, True, False)
+    many = _models(spark, [(f"m{k}", float(k), *good) for k in range(30)]).coalesce(1)
+    folder = model_store.export_folders(many, str(tmp_path))
+    # A file's name starts with the number of the task that wrote it.
+    assert len({p.name.split("-")[1] for p in tmp_path.glob("v=0/*/data/part-*")}) > 1
+    assert {r.model_path: r.intercept for r in model_store.read_folders(spark, folder + "/*").collect()} == {
+        f"m{k}": float(k) for k in range(30)}

@@ -8,6 +8,7 @@ happens before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -96,6 +97,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def mover(spark: SparkSession, root: str) -> Callable[[list[tuple[str, str]], str], None]:
+    """A function that renames many things below ``root`` into new folders, with few calls for each."""
+    path, (_, fs) = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _fs(spark, root)
+
+    def move_into(pairs: list[tuple[str, str]], folder: str) -> None:
+        fs.mkdirs(path(folder))
+        for source, target in pairs:
+            if not fs.rename(path(source), path(target)):
+                raise OSError(f"could not move {source} to {target}")
+
+    return move_into
+
+
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file; fails if the path exists."""
     p, fs = _fs(spark, path)

@@ -37,6 +37,8 @@ _DATA_SCHEMA = T.StructType([
     T.StructField("intercept", T.DoubleType()), T.StructField("coefficients", VectorUDT()),
     T.StructField("scale", T.DoubleType())])
 _RENAMES_AT_ONCE = 16
+# Tasks put their own files in place, not the driver one by one. An export is invisible until its end anyway.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def fits_format(models: DataFrame) -> Column:
@@ -90,9 +92,18 @@ def read_folders(spark: SparkSession, pattern: str) -> DataFrame:
 
     params = "struct<" + ",".join(f"{param}:{kind}" for param, (_, kind) in PARAMS.items()) + ">"
     found = F.from_json("value", f"class string, modelPath string, paramMap {params}, defaultParamMap {params}")
-    metadata = spark.read.text(pattern + "/metadata").select(folder("metadata"), found.alias("m")).where(
+    # Spark lists folders in one task each unless told otherwise, and there may be very many.
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing)
+    spark.conf.set(listing, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        texts = spark.read.text(pattern + "/metadata")
+        weights = spark.read.schema(_DATA_SCHEMA).parquet(pattern + "/data")
+    finally:
+        spark.conf.set(listing, before)
+    metadata = texts.select(folder("metadata"), found.alias("m")).where(
         F.col("m.class") == MODEL_CLASS)
-    data = spark.read.schema(_DATA_SCHEMA).parquet(pattern + "/data").select(
+    data = weights.select(
         folder("data"), "intercept", vector_to_array("coefficients").alias("coefficients"))
     values = {column: F.coalesce(f"m.paramMap.{param}", f"m.defaultParamMap.{param}").alias(column)
               for param, (column, _) in PARAMS.items()}
@@ -125,26 +136,32 @@ def export_folders(models: DataFrame, root: str) -> str:
     at the end, and replaces the one before for all readers of
     :func:`exported_folder`. A stopped export stays invisible.
 
-    Spark writes all weights and all metadata in two jobs. The driver then
-    moves each model's two parts into place, which moves no data on file
-    systems with real folders.
+    Spark writes all weights and all metadata in two jobs, on all cores: files
+    take the time here, not their few bytes. The driver then moves each model's
+    two parts into place, which moves no data on file systems with real folders.
     """
     spark = models.sparkSession
     target = loc.version_folder(root, loc.next_version(spark, root))
-    named = models.withColumn("model", F.sha2("model_path", 256))
+    # Written once, as both jobs read them; a number of partitions keeps Spark from joining small ones.
+    named = models.withColumn("model", F.sha2("model_path", 256)).repartition(
+        4 * spark.sparkContext.defaultParallelism, "model").persist()
     uid = F.concat(F.lit("LinearRegression_"), F.substring("model", 1, 12))
-    named.select("model", *_data()).write.partitionBy("model").parquet(target + "/_parts/data")
-    named.select("model", _metadata(spark, uid, F.col("model_path"))).write.partitionBy("model").text(
-        target + "/_parts/metadata")
-
-    def place(part: str) -> None:
-        kind, name = part.split("/")
-        loc.move(spark, f"{target}/_parts/{part}", f"{target}/{name.removeprefix('model=')}/{kind}")
-
-    parts = [f"{kind}/{name}" for kind in ("data", "metadata")
-             for name in loc.children(spark, f"{target}/_parts/{kind}") if name.startswith("model=")]
+    try:
+        named.select("model", *_data()).write.options(**_TASKS_COMMIT).partitionBy("model").parquet(
+            target + "/_parts/data")
+        named.select("model", _metadata(spark, uid, F.col("model_path"))).write.options(**_TASKS_COMMIT).partitionBy(
+            "model").text(target + "/_parts/metadata")
+    finally:
+        named.unpersist()
+    move = loc.mover(spark, target)
+
+    def place(name: str) -> None:
+        folder = f"{target}/{name.removeprefix('model=')}"
+        move([(f"{target}/_parts/{kind}/{name}", f"{folder}/{kind}") for kind in ("data", "metadata")], folder)
+
+    names = [name for name in loc.children(spark, target + "/_parts/data") if name.startswith("model=")]
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(place, parts))
+        list(pool.map(place, names))
     loc.create(spark, target + "/_SUCCESS")
     return target
 
