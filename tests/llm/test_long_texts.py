@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from tidewater.llm import quality, repeated_text, shingle_join
 
@@ -47,3 +48,11 @@ def test_grams_of_a_text_do_not_depend_on_its_neighbours():
     for text, part in zip(texts, parts, strict=True):
         alone, _ = quality._gram_buckets([text])
         assert part.tolist() == alone.tolist() and len(part) == len(text) + 4 - quality.GRAM_BYTES + 1
+
+
+def test_shares_of_suffixes_hold_each_suffix_once():
+    text = "".join(chr(97 + k * k % 23) for k in range(900))
+    batch = pd.DataFrame({"doc_id": [5], "text": [text], "spans": [[{"low": 10, "high": 609, "times": 1}]]})
+    shares = [pd.concat(repeated_text._suffixes(iter([batch]), k)) for k in range(repeated_text.SHARES)]
+    assert sorted(pd.concat(shares)["at"]) == list(range(10, 610))
+    assert not set(shares[0].suffix) & set(shares[1].suffix)

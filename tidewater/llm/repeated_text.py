@@ -19,6 +19,7 @@ returns the suffixes that occur once, so no group is ever gathered.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ REPEAT_BYTES = 200
 GRAM_BYTES = 32
 # Bytes that are fingerprinted at once; the working memory is about 50 times that.
 CHUNK_BYTES = 500_000
+# Suffixes are compared in so many shares, one after the other, so that only one lies on disk at a time.
+SHARES = 2
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -105,8 +108,8 @@ def _intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fingerprint of each suffix in the given intervals of each document."""
+def _suffixes(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFrame]:
+    """Fingerprints of the suffixes in the given intervals of each document, those of one share."""
     def joined() -> pd.DataFrame:
         return pd.DataFrame(dict(zip(("suffix", "doc_id", "at", "times"), map(np.concatenate, zip(*made, strict=True)),
                                      strict=True)))
@@ -126,8 +129,11 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 n = last[inside] - place - low + 1
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 at = np.repeat(low, n) + step
-                made.append((prints.of(at, at + REPEAT_BYTES).view(np.int64), np.full(len(at), doc_id),
-                             (at + place).astype(np.int32), np.repeat(times[inside], n)))
+                suffix = prints.of(at, at + REPEAT_BYTES)
+                ours = suffix % np.uint64(SHARES) == share
+                at = at[ours]
+                made.append((suffix[ours].view(np.int64), np.full(len(at), doc_id),
+                             (at + place).astype(np.int32), np.repeat(times[inside], n)[ours]))
                 size += len(at)
                 if size >= CHUNK_BYTES:
                     yield joined()
@@ -198,11 +204,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.count("*").alias("times"), F.min(F.struct("doc_id", "low", "high")).alias("first")
     ).groupBy("first.doc_id").agg(F.collect_list(F.struct("first.low", "first.high", "times")).alias("spans")),
         "interval-contents")
-    suffixes = docs.join(spans, "doc_id").select("doc_id", "text", "spans").mapInPandas(
-        _suffixes, "suffix long, doc_id long, at int, times long")
-    once = suffixes.groupBy("suffix").agg(
-        F.sum("times").alias("times"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at")).where("times = 1")
-    single = written(once.groupBy("doc_id").agg(F.collect_list("at").alias("single")), "single-suffixes")
+    spread = docs.join(spans, "doc_id").select("doc_id", "text", "spans")
+
+    def single_suffixes(share: int) -> DataFrame:
+        suffixes = spread.mapInPandas(
+            lambda batches: _suffixes(batches, share), "suffix long, doc_id long, at int, times long")
+        once = suffixes.groupBy("suffix").agg(
+            F.sum("times").alias("times"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at")).where("times = 1")
+        return written(once.groupBy("doc_id").agg(F.collect_list("at").alias("single")), "single-suffixes")
+
+    single = functools.reduce(DataFrame.unionByName, map(single_suffixes, range(SHARES))).groupBy("doc_id").agg(
+        F.flatten(F.collect_list("single")).alias("single"))
     ranges = live.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     return docs.join(ranges.join(single, "doc_id", "left"), "doc_id", "left").select(
         "doc_id", "text", "spans", "single").mapInPandas(
