@@ -6,7 +6,9 @@ each other agree in at least one segment when the shorter is split into
 segments of every line are indexed by length, number and content, every line
 probes the index with the few substrings that can match, and candidates are
 compared in full with a bit-parallel edit distance. Short lines may differ in
-one edit only, as two could change their meaning.
+one edit only, as two could change their meaning. Lines that share a segment
+with very many others are linked with each other by ``line_templates`` instead,
+as their candidates would grow with the square of their number.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.fingerprints import Fingerprints
+from tidewater.llm.line_templates import template_links
 from tidewater.llm.tables import written
 from tidewater.session import read_table
 
@@ -27,6 +30,8 @@ EDITS = 2
 # Lines with fewer characters are near duplicates only within one edit, and the shortest only if equal.
 SHORT_CHARS = 20
 SHORTEST_CHARS = 3
+# Lines that share a third of their text with more lines than this come from a common template.
+TEMPLATE_LINES = 100
 
 
 def edit_limit(length: np.ndarray, edits: int) -> np.ndarray:
@@ -118,6 +123,19 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return score <= limit
 
 
+def template_lines(texts: DataFrame) -> DataFrame:
+    """Lines that share their beginning, middle or end with more than ``TEMPLATE_LINES`` lines."""
+    size = F.char_length("line")
+    cuts = [F.floor(size * k / 3).cast("int") for k in range(4)]
+    thirds = texts.select("line_id", "line", F.explode(F.array(*(
+        F.xxhash64(F.lit(k), F.substring("line", cuts[k] + 1, cuts[k + 1] - cuts[k])) for k in range(3)))).alias("third"))
+    common = written(thirds.groupBy("third").count().where(F.col("count") > TEMPLATE_LINES).select("third"),
+                     "common-thirds")
+    if common.isEmpty():
+        return texts.limit(0)
+    return written(thirds.join(common, "third").select("line_id", "line").distinct(), "template-lines")
+
+
 def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Group the lines of all documents that lie within ``edits`` edits.
 
@@ -132,7 +150,7 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     holds for that first place only.
     """
     places = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(
-        F.split("text", "\n")).alias("line_no", "line")).where(F.trim(F.translate("line", "\t\r\x0b\f", "")) != "")
+        F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"[^ \t\r\x0B\f]"))
     places = places.withColumn("content", F.sha2("line", 256))
     # Written once, so that the numbers of the lines stay the same.
     lines = written(places.groupBy("content").agg(
@@ -141,15 +159,25 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         F.char_length("first.line").alias("n_chars")), "distinct-lines")
     texts = lines.where(F.col("n_chars") >= SHORTEST_CHARS).select("line_id", "line")
 
-    def keys(probe: bool) -> DataFrame:
+    def keys(texts: DataFrame, probe: bool) -> DataFrame:
         def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield from line_keys(batch.line_id.to_numpy(), batch.line.tolist(), edits, probe)
 
         return texts.mapInPandas(split, "key long, line_id long")
 
-    pairs = keys(True).withColumnRenamed("line_id", "a").join(
-        keys(False).withColumnRenamed("line_id", "b"), "key").where("a != b")
+    def sharing(probes: DataFrame, index: DataFrame) -> DataFrame:
+        return keys(probes, True).withColumnRenamed("line_id", "a").join(
+            keys(index, False).withColumnRenamed("line_id", "b"), "key").where("a != b").select("a", "b")
+
+    alike = template_lines(texts) if edits <= 2 else texts.limit(0)
+    if alike.isEmpty():
+        pairs, links = sharing(texts, texts), None
+    else:
+        # Every pair but those of two template lines, whose links need no pairs.
+        others = texts.join(alike.select("line_id"), "line_id", "left_anti")
+        candidates, links = template_links(alike, lambda size: int(edit_limit(np.array(size), edits)))
+        pairs = sharing(others, texts).union(sharing(alike, others)).union(candidates)
     # Once written, their size tells Spark whether the texts have to be shuffled to them.
     pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                     "line-pairs")
@@ -163,7 +191,7 @@ def duplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     near = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").mapInPandas(
         compare, "a long, b long")
-    roots = connected_components(near)
+    roots = connected_components(near.union(links) if links else near)
     # The first place of any line of a group names the group.
     member = lines.join(roots, lines.line_id == roots.node, "left").select(
         "content", "n_places", "n_chars", F.coalesce("root", "line_id").alias("root"),
